@@ -53,3 +53,21 @@ def assert_same_rows(spark_df, folder: str, sql: str, digits: int = 9) -> None:
     missing = b - a
     extra = a - b
     assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+
+
+def assert_close_by_key(spark_df, folder: str, sql: str, key: list[str], tol: float = 1e-9) -> None:
+    """Rows matched by ``key``; floats equal within ``tol``, other values exactly."""
+    cols, expected = duck_rows(folder, sql)
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    idx = [cols.index(k) for k in key]
+    exp = {tuple(r[i] for i in idx): r for r in expected}
+    got = {tuple(r[i] for i in idx): tuple(r) for r in spark_df.collect()}
+    assert len(exp) == len(expected) and len(got) == spark_df.count()
+    assert set(exp) == set(got), (list(set(exp) - set(got))[:5], list(set(got) - set(exp))[:5])
+    for k, e in exp.items():
+        g = got[k]
+        for c, a, b in zip(cols, g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                assert a == b or abs(a - b) <= tol, (k, c, a, b)
+            else:
+                assert a == b, (k, c, a, b)
