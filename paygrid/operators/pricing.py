@@ -18,119 +18,169 @@ for every grid point come from one aggregate over the threshold bands.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.functions import round_decimals, to_whole
 from paygrid.operators import redistribute as rd
 from paygrid.operators.quantiles import (
+    GRID_POINTS,
     adoption_grid,
     band_totals,
-    grid_thresholds,
+    collect_grid_thresholds,
     histogram,
     quantiles,
 )
 from paygrid.operators.ranking import Cumulative, cumulative_histogram
-from paygrid.sources.tables import ExtractSpec
+from paygrid.operators.sampling import DEFAULT_SEED, sample_size, sample_sums
+from paygrid.sources.tables import ROW_KEY, ExtractSpec
 
 V = rd.ADJUSTED
 
+# Probability columns of the adoption grid that the models take thresholds at.
+GRID_PROBS = ("p_top", "p_half")
+
 
-@dataclass(frozen=True)
 class PricingBase:
-    """Everything the pricing models need from one extract, built once.
+    """Everything the pricing models need from one extract, built once and shared.
 
-    ``adjusted``: complete rows with adjusted revenue.  ``hist``: one row per
-    adjusted value with ``n``, ``n_digital`` and ``n_print``.  ``key_values``:
+    ``adjusted``: complete rows with adjusted revenue (plus ``_row_key`` if
+    the input has it).  ``hist``: one row per adjusted value with ``n``,
+    ``n_digital`` and ``n_print``; it is persisted, since every model reads
+    it several times and it is far smaller than the rows.  ``key_values``:
     one row with n_digital, print_total, digital_total.  ``moved_hist``:
     histogram of Digital values after Print revenue is moved onto them.
+    Grid thresholds are computed once per kind and kept as plain numbers.
     """
 
-    spark: SparkSession
-    spec: ExtractSpec
-    adjusted: DataFrame
-    hist: DataFrame
-    key_values: DataFrame
-    moved_hist: DataFrame
-
-    def cumulative(self) -> Cumulative:
-        return cumulative_histogram(self.hist.select(V, "n"), V, "n")
-
-    def moved_cumulative(self) -> Cumulative:
-        return cumulative_histogram(self.moved_hist, V, "n")
+    def __init__(self, spark: SparkSession, df: DataFrame, spec: ExtractSpec):
+        self.spark = spark
+        self.spec = spec
+        carry = (ROW_KEY,) if ROW_KEY in df.columns else ()
+        totals = rd.revenue_totals(df, spec).first()
+        self.tracked, self.untracked = int(totals["_tracked"]), int(totals["_untracked"])
+        self.adjusted = rd.adjusted_rows_given(df, spec, self.tracked, self.untracked, carry=carry)
+        seg = F.col(spec.segment_col)
+        self.hist = histogram(self.adjusted, V, {"n_digital": seg == rd.DIGITAL, "n_print": seg == rd.PRINT}) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.key_values = self.hist.agg(
+            F.coalesce(F.sum("n_digital"), F.lit(0)).cast("bigint").alias("n_digital"),
+            F.coalesce(F.sum(F.col(V) * F.col("n_print")), F.lit(0)).cast("bigint").alias("print_total"),
+            F.coalesce(F.sum(F.col(V) * F.col("n_digital")), F.lit(0)).cast("bigint").alias("digital_total"),
+        )
+        self._kv = None
+        self._moved = None
+        self._cums: dict[str, Cumulative] = {}
+        self._ths: dict[tuple[str, str], list] = {}
+
+    def kv(self) -> dict:
+        """Row count, Digital row count and Print / Digital totals as numbers."""
+        if self._kv is None:
+            r = self.hist.agg(
+                F.count(F.lit(1)).alias("values"),
+                F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                F.coalesce(F.sum("n_digital"), F.lit(0)).alias("n_digital"),
+                F.coalesce(F.sum(F.col(V) * F.col("n_print")), F.lit(0)).alias("print_total"),
+                F.coalesce(F.sum(F.col(V) * F.col("n_digital")), F.lit(0)).alias("digital_total"),
+            ).first()
+            self._kv = r.asDict()
+        return self._kv
+
+    @property
+    def moved_hist(self) -> DataFrame:
+        """Histogram of the Digital values with Print revenue moved onto them (persisted)."""
+        if self._moved is None:
+            kv = self.kv()
+            self._moved = (
+                self.hist.where(F.col("n_digital") > 0)
+                .select(rd.moved_value(F.col(V), F.lit(kv["digital_total"]), F.lit(kv["print_total"])).alias(V),
+                        F.col("n_digital").alias("n"))
+                .where(F.col(V).isNotNull())
+                .groupBy(V).agg(F.sum("n").alias("n"))
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+        return self._moved
+
+    def values(self, kind: str) -> DataFrame:
+        return self.hist.select(V, "n") if kind == "all" else self.moved_hist
+
+    def cumulative(self, kind: str = "all") -> Cumulative:
+        if kind not in self._cums:
+            distinct = self.kv()["values"] if kind == "all" else None
+            self._cums[kind] = cumulative_histogram(self.values(kind), V, "n", n_rows=distinct)
+        return self._cums[kind]
+
+    def thresholds(self, kind: str, prob_col: str) -> list:
+        """Grid thresholds q(prob) over ``all`` values or the ``moved`` Digital values.
+
+        Both grid probabilities (1 - p and 1 - p/2) of a kind are looked up in
+        one pass and kept.
+        """
+        key = (kind, prob_col)
+        if key not in self._ths:
+            found = collect_grid_thresholds(self.cumulative(kind), self.grid(), GRID_PROBS)
+            for col, values in found.items():
+                self._ths[(kind, col)] = values
+        return self._ths[key]
 
     def grid(self) -> DataFrame:
         return adoption_grid(self.spark)
 
+    def release(self) -> None:
+        """Drop the persisted histograms."""
+        self.hist.unpersist()
+        if self._moved is not None:
+            self._moved.unpersist()
+
 
 def pricing_base(spark: SparkSession, df: DataFrame, spec: ExtractSpec) -> PricingBase:
-    """Redistribute, then build histogram and key values of an extract."""
-    adjusted = rd.adjusted_rows(df, spec)
-    seg = F.col(spec.segment_col)
-    hist = histogram(adjusted, V, {"n_digital": seg == rd.DIGITAL, "n_print": seg == rd.PRINT})
-    kv = hist.agg(
-        F.coalesce(F.sum("n_digital"), F.lit(0)).cast("bigint").alias("n_digital"),
-        F.coalesce(F.sum(F.col(V) * F.col("n_print")), F.lit(0)).cast("bigint").alias("print_total"),
-        F.coalesce(F.sum(F.col(V) * F.col("n_digital")), F.lit(0)).cast("bigint").alias("digital_total"),
-    )
-    moved = (
-        hist.where(F.col("n_digital") > 0)
-        .crossJoin(F.broadcast(kv.select("digital_total", "print_total")))
-        .select(rd.moved_value(F.col(V), F.col("digital_total"), F.col("print_total")).alias(V),
-                F.col("n_digital").alias("n"))
-        .where(F.col(V).isNotNull())
-        .groupBy(V).agg(F.sum("n").alias("n"))
-    )
-    return PricingBase(spark=spark, spec=spec, adjusted=adjusted, hist=hist, key_values=kv, moved_hist=moved)
+    """Redistribute, then build histogram and key values of an extract.
+
+    A ``_row_key`` column of ``df`` (a unique row identity) is carried along
+    for the random model.
+    """
+    return PricingBase(spark, df, spec)
 
 
 def _mean_price(total: str, count: str):
     return F.when(F.col(count) > 0, to_whole(F.col(total).cast("double") / F.col(count).cast("double")))
 
 
-def top_totals(hist: DataFrame, cum: Cumulative, grid: DataFrame, prob_col: str,
-               sums: dict[str, object], side: str = "top") -> DataFrame:
-    """Per grid point: thresholds q(prob) and totals above (or below) them."""
-    ths = grid_thresholds(cum, grid, prob_col)
-    return band_totals(hist, V, ths, sums, grid, side=side).join(ths, on="k")
-
-
 def subscribers_per_percentile(base: PricingBase) -> DataFrame:
     """Rows at or above q(1 - p) for every grid point."""
     grid = base.grid()
-    t = top_totals(base.hist, base.cumulative(), grid, "p_top", {"subscribers": F.col("n")})
+    t = band_totals(base.hist, V, base.thresholds("all", "p_top"), {"subscribers": F.col("n")}, grid)
     return grid.join(t, on="k").select("percentile", "subscribers")
 
 
 def breakeven_everyone(base: PricingBase) -> DataFrame:
     """Mean adjusted revenue of the top share p of all rows, per grid point."""
     grid = base.grid()
-    t = top_totals(base.hist, base.cumulative(), grid, "p_top",
-                   {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")})
+    t = band_totals(base.hist, V, base.thresholds("all", "p_top"),
+                    {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")}, grid)
     return grid.join(t, on="k").select("percentile", _mean_price("_sum", "_cnt").alias("price"))
 
 
 def breakeven_matching_print(base: PricingBase) -> DataFrame:
     """Mean of the top share p of Digital values after Print revenue is moved onto them."""
     grid = base.grid()
-    t = top_totals(base.moved_hist, base.moved_cumulative(), grid, "p_top",
-                   {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")})
+    t = band_totals(base.moved_hist, V, base.thresholds("moved", "p_top"),
+                    {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")}, grid)
     return grid.join(t, on="k").select("percentile", _mean_price("_sum", "_cnt").alias("price"))
 
 
 def breakeven_all_print(base: PricingBase) -> DataFrame:
     """Digital rows above the all-rows threshold pay their mean plus all Print revenue per adopter."""
     grid = base.grid()
-    t = top_totals(base.hist, base.cumulative(), grid, "p_top",
-                   {"_cnt": F.col("n_digital"), "_sum": F.col(V) * F.col("n_digital")})
-    kv = base.key_values
+    t = band_totals(base.hist, V, base.thresholds("all", "p_top"),
+                    {"_cnt": F.col("n_digital"), "_sum": F.col(V) * F.col("n_digital")}, grid)
+    kv = base.kv()
     p = F.col("percentile")
-    adopters = F.when(p != 0.0, F.col("n_digital").cast("double") * p).otherwise(F.lit(1.0))
+    adopters = F.when(p != 0.0, F.lit(float(kv["n_digital"])) * p).otherwise(F.lit(1.0))
     mean = F.col("_sum").cast("double") / F.col("_cnt").cast("double")
-    price = F.when(F.col("_cnt") > 0, to_whole(mean + F.col("print_total").cast("double") / adopters))
-    return grid.join(t, on="k").crossJoin(F.broadcast(kv)).select("percentile", price.alias("price"))
+    price = F.when(F.col("_cnt") > 0, to_whole(mean + F.lit(float(kv["print_total"])) / adopters))
+    return grid.join(t, on="k").select("percentile", price.alias("price"))
 
 
 def revenue_quantiles(base: PricingBase) -> DataFrame:
@@ -177,12 +227,79 @@ def share_of_revenue(base: PricingBase, percentiles: tuple[float, ...] = SHARE_P
     return per.select(F.col("prob").alias("percentile"), share.alias("share"))
 
 
+def quantile_value(base: PricingBase, prob: float) -> float | None:
+    """One type-7 quantile of all adjusted values, as a number."""
+    probs = base.spark.createDataFrame([(0, float(prob))], "k int, prob double")
+    row = quantiles(base.cumulative(), probs, out="threshold").first()
+    return None if row is None else row["threshold"]
+
+
 def fraction_rows(base: PricingBase, prob: float, side: str) -> DataFrame:
-    """Rows with adjusted revenue >= q(prob) (``top``) or < q(prob) (``rest``)."""
-    spark = base.spark
-    probs = spark.createDataFrame([(0, float(prob))], "k int, prob double")
-    th = quantiles(base.cumulative(), probs, out="threshold").select("threshold")
+    """Rows with adjusted revenue >= q(prob) (``top``) or < q(prob) (``rest``); the filter reaches the rows."""
+    th = quantile_value(base, prob)
     spec = base.spec
-    rows = base.adjusted.crossJoin(F.broadcast(th))
-    cond = F.col(V) >= F.col("threshold") if side == "top" else F.col(V) < F.col("threshold")
-    return rows.where(cond).select(spec.id_col, spec.segment_col, V)
+    t = F.lit(th).cast("double")
+    cond = F.col(V) >= t if side == "top" else F.col(V) < t
+    return base.adjusted.where(cond).select(spec.id_col, spec.segment_col, V)
+
+
+def _random_model(base: PricingBase, rows: DataFrame, kind: str, seed: int) -> DataFrame:
+    """Top half of adopters from the top, the other half sampled from the rest, per grid point.
+
+    Returns k, percentile, top_mean, rest_rows, sample_size, sample_sum and price.
+    """
+    grid = base.grid()
+    hist = base.values(kind)
+    ths = base.thresholds(kind, "p_half")
+    totals = band_totals(hist, V, ths, {"_tc": F.col("n"), "_ts": F.col(V) * F.col("n")}, grid, side="top")
+    rest = band_totals(hist, V, ths, {"rest_rows": F.col("n")}, grid, side="rest")
+    g = grid.join(totals, on="k").join(rest, on="k").withColumn(
+        "sample_size", sample_size(F.col("rest_rows"), F.col("percentile"), F.col("p_half")))
+    got = {r["k"]: r["sample_size"] for r in g.select("k", "sample_size").collect()}
+    sizes = [int(got.get(k, 0)) for k in range(GRID_POINTS)]
+    n_rows = base.kv()["n"] if kind == "all" else base.kv()["n_digital"]
+    sums = sample_sums(rows, V, ROW_KEY, ths, sizes, n_rows=n_rows, seed=seed)
+    top_mean = _mean_price("_ts", "_tc")
+    sample_mean = F.when(F.col("sample_size") > 0,
+                         to_whole(F.col("sample_sum").cast("double") / F.col("sample_size").cast("double"))
+                         ).otherwise(F.lit(0).cast("bigint"))
+    out = g.join(sums, on="k").select("k", "percentile", top_mean.alias("top_mean"), "rest_rows",
+                                      "sample_size", "sample_sum", sample_mean.alias("_sample_mean"))
+    return out.withColumn(
+        "price", to_whole((F.col("top_mean") + F.col("_sample_mean")).cast("double") / F.lit(2.0)))
+
+
+def _keyed_rows(base: PricingBase) -> DataFrame:
+    if ROW_KEY not in base.adjusted.columns:
+        raise ValueError("the random model needs a _row_key column (see paygrid.sources.tables.with_row_key)")
+    return base.adjusted
+
+
+def random_everyone(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised model over all rows, with all per-grid-point parts."""
+    return _random_model(base, _keyed_rows(base).select(V, ROW_KEY), "all", seed)
+
+
+def random_matching_print(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised model over Digital rows after Print revenue is moved onto them."""
+    kv = base.kv()
+    moved = _keyed_rows(base).where(F.col(base.spec.segment_col) == rd.DIGITAL).select(
+        rd.moved_value(F.col(V), F.lit(kv["digital_total"]), F.lit(kv["print_total"])).alias(V), ROW_KEY
+    ).where(F.col(V).isNotNull())
+    return _random_model(base, moved, "moved", seed)
+
+
+def breakeven_random_everyone(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised break-even price over all rows."""
+    return random_everyone(base, seed).select("percentile", "top_mean", "rest_rows", "sample_size", "price")
+
+
+def breakeven_random_matching_print(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised break-even price over Digital rows after Print revenue is moved onto them."""
+    return random_matching_print(base, seed).select("percentile", "top_mean", "rest_rows", "sample_size", "price")
+
+
+def sample_exact_rest(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per grid point: rest rows, sample size and the sampled revenue of the random model."""
+    return random_everyone(base, seed).select("percentile", "rest_rows", "sample_size",
+                                              F.col("sample_sum").alias("sample_revenue"))

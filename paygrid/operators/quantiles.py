@@ -82,36 +82,63 @@ def quantiles(cum: Cumulative, probs: DataFrame, prob_col: str = "prob",
     )
 
 
-def threshold_array(thresholds: DataFrame, value: str = "threshold",
-                    groups: tuple[str, ...] = ()) -> DataFrame:
-    """Collapse thresholds per grid point into one array per group, ordered by k."""
-    agg = F.transform(F.sort_array(F.collect_list(F.struct("k", value))), lambda s: s[value]).alias("_ths")
-    return thresholds.groupBy(*groups).agg(agg) if groups else thresholds.agg(agg)
+def literal_band(value_col: str, thresholds: list) -> object:
+    """k0 = number of the given grid thresholds (plain numbers, in k order) that the value is below.
+
+    Grid thresholds do not increase with k, so the thresholds a value is
+    below form a prefix and k0 is found by a binary search written as nested
+    CASE WHEN on literals (depth log2(101)), which whole-stage code
+    generation compiles.  Thresholds out of that order fall back to counting
+    with an array filter.
+    """
+    v = F.col(value_col).cast("double")
+    ths = [None if t is None else float(t) for t in thresholds]
+    known = [t for t in ths if t is not None]
+    ordered = len(known) == len(ths) and all(a >= b for a, b in zip(known, known[1:]))
+    if not ordered:
+        arr = F.array(*[F.lit(t).cast("double") for t in ths])
+        return F.size(F.filter(arr, lambda t: v < t))
 
+    def search(lo: int, hi: int):
+        # answer lies in [lo, hi]: v < t_j for j < answer, v >= t_j from answer on
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(v < F.lit(ths[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
 
-def band_of(value_col: str) -> object:
-    """k0 = number of grid thresholds the value is below."""
-    v = F.col(value_col).cast("double")
-    return F.size(F.filter(F.col("_ths"), lambda t: v < t))
+    return F.when(v.isNull(), F.lit(None).cast("int")).otherwise(search(0, len(ths)))
 
 
-def with_band(df: DataFrame, value: str, thresholds: DataFrame,
-              groups: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``_band`` = k0 of each row against the grid thresholds (broadcast, 101 values per group)."""
-    arr = threshold_array(thresholds, groups=groups)
-    joined = df.join(F.broadcast(arr), on=list(groups), how="inner") if groups else \
-        df.crossJoin(F.broadcast(arr))
-    return joined.withColumn("_band", band_of(value)).drop("_ths")
+def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:
+    """The 101 grid thresholds q(prob) as plain numbers, in k order (NULL for an empty histogram).
+
+    They are a fixed-size result, so they travel to the driver and back into
+    the plans as literals; every later pass then compares against the same
+    numbers without recomputing the quantiles.
+    """
+    got = {r["k"]: r["threshold"] for r in grid_thresholds(cum, grid, prob_col).collect()}
+    return [got.get(k) for k in range(GRID_POINTS)]
+
+
+def collect_grid_thresholds(cum: Cumulative, grid: DataFrame, prob_cols: tuple[str, ...]) -> dict[str, list]:
+    """Thresholds for several probability columns of the grid in one lookup: {column: 101 numbers}."""
+    probs = None
+    for i, c in enumerate(prob_cols):
+        part = grid.select(F.lit(i).alias("_family"), "k", F.col(c).alias("prob"))
+        probs = part if probs is None else probs.unionByName(part)
+    got = {(r["_family"], r["k"]): r["threshold"] for r in quantiles(cum, probs, out="threshold").collect()}
+    return {c: [got.get((i, k)) for k in range(GRID_POINTS)] for i, c in enumerate(prob_cols)}
 
 
-def band_totals(hist: DataFrame, value: str, thresholds: DataFrame, sums: dict[str, object],
+def band_totals(hist: DataFrame, value: str, thresholds: list, sums: dict[str, object],
                 grid: DataFrame, side: str = "top") -> DataFrame:
     """Per grid point k: totals over histogram rows with value >= t_k (``top``) or < t_k (``rest``).
 
+    ``thresholds`` are the grid thresholds in k order, non-increasing in k.
     ``sums`` maps output names to Columns over the histogram rows (such as
     ``n`` or ``value * n``).  Returns one row per k of ``grid`` (missing totals 0).
     """
-    banded = with_band(hist, value, thresholds)
+    banded = hist.withColumn("_band", literal_band(value, thresholds))
     per_band = banded.groupBy("_band").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
     cond = (F.col("_band") <= F.col("k")) if side == "top" else (F.col("_band") > F.col("k"))
     joined = grid.select("k").join(F.broadcast(per_band), cond, how="left")

@@ -59,16 +59,8 @@ def _literal_struct(values: tuple, types: list, names: list[str]) -> Column:
     return F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)])
 
 
-@dataclass(frozen=True)
-class RangeSplit:
-    """Key ranges of a total order: ``ranges`` has one row per range with its offset."""
-
-    rows: DataFrame
-    ranges: DataFrame
-
-
-def split_ranges(df: DataFrame, order: list[Column], weight: str | None = None,
-                 groups: tuple[str, ...] = ()) -> tuple[DataFrame, Column, int]:
+def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (),
+                 n_rows: int | None = None) -> tuple[DataFrame, Column, int]:
     """Assign every row of ``df`` a key range of the order ``order`` (ascending).
 
     Returns the frame with column ``_range``, the sort-key struct, and the
@@ -79,7 +71,8 @@ def split_ranges(df: DataFrame, order: list[Column], weight: str | None = None,
     key_cols = [F.col(g) for g in groups] + list(order)
     key = F.struct(*[c.alias(n) for c, n in zip(key_cols, names)])
     keyed = df.withColumn("_key", key)
-    n_rows = keyed.count()
+    if n_rows is None:
+        n_rows = keyed.count()
     n_ranges = int(min(MAX_RANGES, max(1, math.ceil(n_rows / ROWS_PER_RANGE))))
     if n_ranges <= 1:
         return keyed.withColumn(RANGE, F.lit(0)).drop("_key"), key, 1
@@ -169,14 +162,14 @@ class Cumulative:
 
 
 def cumulative_histogram(hist: DataFrame, value: str, count: str,
-                         groups: tuple[str, ...] = ()) -> Cumulative:
+                         groups: tuple[str, ...] = (), n_rows: int | None = None) -> Cumulative:
     """Running counts over a histogram (one row per group and distinct value).
 
     The histogram is much smaller than the data when values are whole money
     amounts, but it is still split into value ranges so that no task sorts
     all of it.
     """
-    ranged, _, _ = split_ranges(hist, [F.col(value)], groups=groups)
+    ranged, _, _ = split_ranges(hist, [F.col(value)], groups=groups, n_rows=n_rows)
     per_range = ranged.groupBy(*groups, RANGE).agg(F.sum(count).alias("_size"))
     w_range = Window.partitionBy(*groups).orderBy(RANGE)
     per_range = per_range.select(*groups, RANGE, "_size",

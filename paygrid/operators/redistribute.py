@@ -39,9 +39,9 @@ def is_complete(spec: ExtractSpec) -> Column:
     return cond
 
 
-def clean_rows(df: DataFrame, spec: ExtractSpec) -> DataFrame:
-    """Rows with all declared columns set, values unchanged, repeats kept."""
-    return df.where(is_complete(spec)).select(*spec.columns)
+def clean_rows(df: DataFrame, spec: ExtractSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with all declared columns set, values unchanged, repeats kept (plus ``carry`` columns)."""
+    return df.where(is_complete(spec)).select(*spec.columns, *carry)
 
 
 def untracked_revenue(df: DataFrame, spec: ExtractSpec) -> DataFrame:
@@ -77,7 +77,8 @@ def adjusted_value(rev: Column, tracked: Column, untracked: Column) -> Column:
     )
 
 
-def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool = True) -> DataFrame:
+def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool = True,
+                            carry: tuple[str, ...] = ()) -> DataFrame:
     """Complete rows with ``share_of_rev`` = r/T and ``adjusted_total_revenue``.
 
     The one-row totals are broadcast to the complete rows, so the rows are not
@@ -85,7 +86,7 @@ def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool =
     """
     totals = revenue_totals(df, spec).select("_tracked", "_untracked")
     rev = F.col(spec.revenue_col)
-    out = clean_rows(df, spec).crossJoin(F.broadcast(totals))
+    out = clean_rows(df, spec, carry).crossJoin(F.broadcast(totals))
     cols = [F.col(c) for c in spec.columns]
     if keep_share:
         cols.append(
@@ -94,12 +95,24 @@ def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool =
             .alias("share_of_rev")
         )
     cols.append(adjusted_value(rev, F.col("_tracked"), F.col("_untracked")).alias(ADJUSTED))
+    cols.extend(F.col(c) for c in carry)
     return out.select(*cols)
 
 
-def adjusted_rows(df: DataFrame, spec: ExtractSpec) -> DataFrame:
+def adjusted_rows(df: DataFrame, spec: ExtractSpec, carry: tuple[str, ...] = ()) -> DataFrame:
     """Complete rows with their adjusted revenue, without the share column."""
-    return distribute_null_revenue(df, spec, keep_share=False)
+    return distribute_null_revenue(df, spec, keep_share=False, carry=carry)
+
+
+def adjusted_rows_given(df: DataFrame, spec: ExtractSpec, tracked: int, untracked: int,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """Complete rows with adjusted revenue for totals already known (a projection of the scan)."""
+    rev = F.col(spec.revenue_col)
+    return clean_rows(df, spec, carry).select(
+        *[F.col(c) for c in spec.columns],
+        adjusted_value(rev, F.lit(int(tracked)).cast("bigint"), F.lit(int(untracked)).cast("bigint")).alias(ADJUSTED),
+        *[F.col(c) for c in carry],
+    )
 
 
 def key_values(adjusted: DataFrame, spec: ExtractSpec) -> DataFrame:

@@ -18,12 +18,32 @@ from paygrid.sources.tables import (
     SUBSCRIPTION_TABLE,
     SUBSCRIPTIONS,
     read_extract_table,
+    read_keyed_table,
 )
+from paygrid.operators.sampling import DEFAULT_SEED
 
 
-def subscription_base(spark: SparkSession, data_dir: str, table: str = SUBSCRIPTION_TABLE) -> pr.PricingBase:
-    """Pricing inputs of one subscription extract of ``data_dir``."""
-    return pr.pricing_base(spark, read_extract_table(spark, data_dir, table), SUBSCRIPTIONS)
+def subscription_base(spark: SparkSession, data_dir: str, table: str = SUBSCRIPTION_TABLE,
+                      keyed: bool = False) -> pr.PricingBase:
+    """Pricing inputs of one subscription extract of ``data_dir`` (with row keys for sampling if ``keyed``)."""
+    read = read_keyed_table if keyed else read_extract_table
+    return pr.pricing_base(spark, read(spark, data_dir, table), SUBSCRIPTIONS)
+
+
+def breakeven_random_everyone_query(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised everyone-pays price: half the adopters from the top, half sampled from the rest."""
+    return pr.breakeven_random_everyone(subscription_base(spark, data_dir, keyed=True), seed)
+
+
+def breakeven_random_matching_print_query(spark: SparkSession, data_dir: str,
+                                          seed: int = DEFAULT_SEED) -> DataFrame:
+    """Randomised Digital price after Print revenue is moved onto Digital rows."""
+    return pr.breakeven_random_matching_print(subscription_base(spark, data_dir, keyed=True), seed)
+
+
+def sample_exact_rest_query(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exact-size sample of the below-threshold rows for every adoption level."""
+    return pr.sample_exact_rest(subscription_base(spark, data_dir, keyed=True), seed)
 
 
 def subscribers_per_percentile_query(spark: SparkSession, data_dir: str) -> DataFrame:

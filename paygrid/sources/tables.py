@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -62,3 +63,22 @@ def table_path(data_dir: str, name: str) -> str:
 def read_extract_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one parquet table of ``data_dir``; Spark prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+ROW_KEY = "_row_key"
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``_row_key``, a stable identity of each physical parquet row (file name and row index).
+
+    Exact copies of a row get different keys, so a sample can take some
+    copies and not others.  The key stays the same across reruns over the
+    same files.
+    """
+    return df.withColumn(ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
+                                              F.col("_metadata.row_index").cast("string")))
+
+
+def read_keyed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a parquet table with its ``_row_key`` column."""
+    return with_row_key(read_extract_table(spark, data_dir, name))
