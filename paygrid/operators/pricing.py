@@ -303,3 +303,29 @@ def sample_exact_rest(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per grid point: rest rows, sample size and the sampled revenue of the random model."""
     return random_everyone(base, seed).select("percentile", "rest_rows", "sample_size",
                                               F.col("sample_sum").alias("sample_revenue"))
+
+
+def scenario_grid(full: PricingBase, excl: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Wide scenario table: subscribers and the eight model prices for each of the 101 adoption levels.
+
+    Models 1 and 3 run on the full extract, model 2 on the extract without
+    organisation accounts.  Every part is keyed by the grid point and joined
+    on it; key values and thresholds of each extract are computed once.
+    """
+    grid = full.grid()
+    parts = [
+        (subscribers_per_percentile(full), "subscribers"),
+        (breakeven_everyone(full), "m1_everyone_pays"),
+        (breakeven_matching_print(full), "m1_digital_pays_corresponding_print"),
+        (breakeven_all_print(full), "m1_digital_pays_all_print"),
+        (breakeven_everyone(excl), "m2_everyone_pays"),
+        (breakeven_matching_print(excl), "m2_digital_pays_corresponding_print"),
+        (breakeven_all_print(excl), "m2_digital_pays_all_print"),
+        (breakeven_random_everyone(full, seed), "m3_everyone_pays"),
+        (breakeven_random_matching_print(full, seed), "m3_digital_pays_corresponding_print"),
+    ]
+    out = grid.select("percentile")
+    for df, name in parts:
+        col = "subscribers" if name == "subscribers" else "price"
+        out = out.join(df.select("percentile", F.col(col).alias(name)), on="percentile", how="left")
+    return out.select("percentile", *[name for _, name in parts])

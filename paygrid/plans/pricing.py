@@ -20,6 +20,7 @@ from paygrid.sources.tables import (
     read_extract_table,
     read_keyed_table,
 )
+from paygrid.operators.reshape import scenario_long
 from paygrid.operators.sampling import DEFAULT_SEED
 
 
@@ -46,6 +47,18 @@ def sample_exact_rest_query(spark: SparkSession, data_dir: str, seed: int = DEFA
     return pr.sample_exact_rest(subscription_base(spark, data_dir, keyed=True), seed)
 
 
+def scenario_grid_query(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Wide break-even scenario table over both subscription extracts."""
+    full = subscription_base(spark, data_dir, keyed=True)
+    excl = subscription_base(spark, data_dir, SUBSCRIPTION_EXCL_TABLE)
+    return pr.scenario_grid(full, excl, seed)
+
+
+def scenario_long_query(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Long form of the scenario table for charting (800 rows)."""
+    return scenario_long(scenario_grid_query(spark, data_dir, seed))
+
+
 def subscribers_per_percentile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers at or above the adoption threshold for each grid point."""
     return pr.subscribers_per_percentile(subscription_base(spark, data_dir))
