@@ -28,12 +28,13 @@ from paygrid.operators.quantiles import (
     GRID_POINTS,
     adoption_grid,
     band_totals,
-    collect_grid_thresholds,
+    exact_quantiles,
+    grid_probabilities,
     histogram,
-    quantiles,
+    value_bands,
 )
 from paygrid.operators.ranking import Cumulative, cumulative_histogram
-from paygrid.operators.sampling import DEFAULT_SEED, sample_size, sample_sums
+from paygrid.operators.sampling import DEFAULT_SEED, sample_sums
 from paygrid.sources.tables import ROW_KEY, ExtractSpec
 
 V = rd.ADJUSTED
@@ -73,6 +74,7 @@ class PricingBase:
         self._moved = None
         self._cums: dict[str, Cumulative] = {}
         self._ths: dict[tuple[str, str], list] = {}
+        self._below: dict[tuple[str, str], list] = {}
 
     def kv(self) -> dict:
         """Row count, Digital row count and Print / Digital totals as numbers."""
@@ -111,18 +113,38 @@ class PricingBase:
             self._cums[kind] = cumulative_histogram(self.values(kind), V, "n", n_rows=distinct)
         return self._cums[kind]
 
+    def count(self, kind: str) -> int:
+        """Number of values of ``all`` rows or of the ``moved`` Digital rows."""
+        kv = self.kv()
+        if kind == "all":
+            return int(kv["n"])
+        return int(kv["n_digital"]) if kv["digital_total"] != 0 else 0
+
+    def _grid_quantiles(self, kind: str) -> None:
+        probs = grid_probabilities()
+        cols = list(GRID_PROBS)
+        flat = [p for c in cols for p in probs[c]]
+        got = exact_quantiles(self.cumulative(kind), self.count(kind), flat)
+        for i, c in enumerate(cols):
+            part = got[i * GRID_POINTS:(i + 1) * GRID_POINTS]
+            self._ths[(kind, c)] = [q for q, _ in part]
+            self._below[(kind, c)] = [b for _, b in part]
+
     def thresholds(self, kind: str, prob_col: str) -> list:
         """Grid thresholds q(prob) over ``all`` values or the ``moved`` Digital values.
 
         Both grid probabilities (1 - p and 1 - p/2) of a kind are looked up in
         one pass and kept.
         """
-        key = (kind, prob_col)
-        if key not in self._ths:
-            found = collect_grid_thresholds(self.cumulative(kind), self.grid(), GRID_PROBS)
-            for col, values in found.items():
-                self._ths[(kind, col)] = values
-        return self._ths[key]
+        if (kind, prob_col) not in self._ths:
+            self._grid_quantiles(kind)
+        return self._ths[(kind, prob_col)]
+
+    def below(self, kind: str, prob_col: str) -> list[int]:
+        """Per grid point, the number of values strictly below the threshold."""
+        if (kind, prob_col) not in self._below:
+            self._grid_quantiles(kind)
+        return self._below[(kind, prob_col)]
 
     def grid(self) -> DataFrame:
         return adoption_grid(self.spark)
@@ -185,10 +207,12 @@ def breakeven_all_print(base: PricingBase) -> DataFrame:
 
 def revenue_quantiles(base: PricingBase) -> DataFrame:
     """101-point type-7 quantile table labelled 0% .. 100%."""
-    grid = base.grid()
-    probs = grid.select("k", F.col("percentile").alias("prob"))
-    q = quantiles(base.cumulative(), probs)
-    return q.select(F.concat(F.col("k").cast("string"), F.lit("%")).alias("label"), "prob", "value")
+    probs = grid_probabilities()["percentile"]
+    values = [q for q, _ in exact_quantiles(base.cumulative(), base.count("all"), probs)]
+    lits = F.array(*[F.lit(v).cast("double") for v in values])
+    return base.grid().select(F.concat(F.col("k").cast("string"), F.lit("%")).alias("label"),
+                              F.col("percentile").alias("prob"),
+                              F.element_at(lits, F.col("k") + 1).alias("value"))
 
 
 def revenue_quantiles_approx(base: PricingBase, accuracy: int = 10_000) -> DataFrame:
@@ -212,26 +236,29 @@ SHARE_PERCENTILES = (0.99, 0.95, 0.5)
 
 
 def share_of_revenue(base: PricingBase, percentiles: tuple[float, ...] = SHARE_PERCENTILES) -> DataFrame:
-    """Share of all adjusted revenue held by rows at or above q(percentile), to 2 decimals."""
-    spark = base.spark
-    probs = spark.createDataFrame([(i, float(q)) for i, q in enumerate(percentiles)], "k int, prob double")
-    ths = quantiles(base.cumulative(), probs, out="threshold")
-    hist = base.hist.select(V, "n")
-    joined = hist.crossJoin(F.broadcast(ths))
-    per = joined.groupBy("k", "prob").agg(
-        F.coalesce(F.sum(F.when(F.col(V) >= F.col("threshold"), F.col(V) * F.col("n"))), F.lit(0))
-        .alias("_top"),
-        F.sum(F.col(V) * F.col("n")).alias("_all"),
-    )
+    """Share of all adjusted revenue held by rows at or above q(percentile), to 2 decimals.
+
+    The thresholds are the quantile at the percentile itself (not 1 - it);
+    one aggregate over the histogram gives all shares.
+    """
+    ths = [q for q, _ in exact_quantiles(base.cumulative(), base.count("all"), list(percentiles))]
+    v, n = F.col(V), F.col("n")
+    aggs = [F.sum(v * n).alias("_all")]
+    for i, t in enumerate(ths):
+        aggs.append(F.coalesce(F.sum(F.when(v.cast("double") >= F.lit(t), v * n)), F.lit(0)).alias(f"_top{i}"))
+    totals = base.hist.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(float(p)).alias("percentile"), F.col(f"_top{i}").alias("_top"))
+        for i, p in enumerate(percentiles)
+    ]))
+    per = totals.select("_all", rows.alias("_r")).select("_all", "_r.percentile", "_r._top")
     share = F.when(F.col("_all") != 0, round_decimals(F.col("_top").cast("double") / F.col("_all").cast("double"), 2))
-    return per.select(F.col("prob").alias("percentile"), share.alias("share"))
+    return per.select("percentile", share.alias("share"))
 
 
 def quantile_value(base: PricingBase, prob: float) -> float | None:
     """One type-7 quantile of all adjusted values, as a number."""
-    probs = base.spark.createDataFrame([(0, float(prob))], "k int, prob double")
-    row = quantiles(base.cumulative(), probs, out="threshold").first()
-    return None if row is None else row["threshold"]
+    return exact_quantiles(base.cumulative(), base.count("all"), [prob])[0][0]
 
 
 def fraction_rows(base: PricingBase, prob: float, side: str) -> DataFrame:
@@ -253,12 +280,13 @@ def _random_model(base: PricingBase, rows: DataFrame, kind: str, seed: int) -> D
     ths = base.thresholds(kind, "p_half")
     totals = band_totals(hist, V, ths, {"_tc": F.col("n"), "_ts": F.col(V) * F.col("n")}, grid, side="top")
     rest = band_totals(hist, V, ths, {"rest_rows": F.col("n")}, grid, side="rest")
-    g = grid.join(totals, on="k").join(rest, on="k").withColumn(
-        "sample_size", sample_size(F.col("rest_rows"), F.col("percentile"), F.col("p_half")))
-    got = {r["k"]: r["sample_size"] for r in g.select("k", "sample_size").collect()}
-    sizes = [int(got.get(k, 0)) for k in range(GRID_POINTS)]
-    n_rows = base.kv()["n"] if kind == "all" else base.kv()["n_digital"]
-    sums = sample_sums(rows, V, ROW_KEY, ths, sizes, n_rows=n_rows, seed=seed)
+    probs = grid_probabilities()
+    sizes = [round(float(r) * ((p / 2.0) / ph))
+             for r, p, ph in zip(base.below(kind, "p_half"), probs["percentile"], probs["p_half"])]
+    size_of_k = F.element_at(F.array(*[F.lit(int(x)).cast("bigint") for x in sizes]), F.col("k") + 1)
+    g = grid.join(totals, on="k").join(rest, on="k").withColumn("sample_size", size_of_k)
+    n_rows = base.count(kind)
+    sums = sample_sums(rows, V, ROW_KEY, value_bands(hist, V, ths), sizes, n_rows=n_rows, seed=seed)
     top_mean = _mean_price("_ts", "_tc")
     sample_mean = F.when(F.col("sample_size") > 0,
                          to_whole(F.col("sample_sum").cast("double") / F.col("sample_size").cast("double"))

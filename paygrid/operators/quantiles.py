@@ -15,6 +15,9 @@ filter pass per grid point.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,28 +88,17 @@ def quantiles(cum: Cumulative, probs: DataFrame, prob_col: str = "prob",
 def literal_band(value_col: str, thresholds: list) -> object:
     """k0 = number of the given grid thresholds (plain numbers, in k order) that the value is below.
 
-    Grid thresholds do not increase with k, so the thresholds a value is
-    below form a prefix and k0 is found by a binary search written as nested
-    CASE WHEN on literals (depth log2(101)), which whole-stage code
-    generation compiles.  Thresholds out of that order fall back to counting
-    with an array filter.
+    Evaluated on histogram rows (one per distinct value), never per data
+    row; data rows take their band by joining on the value.
     """
     v = F.col(value_col).cast("double")
-    ths = [None if t is None else float(t) for t in thresholds]
-    known = [t for t in ths if t is not None]
-    ordered = len(known) == len(ths) and all(a >= b for a, b in zip(known, known[1:]))
-    if not ordered:
-        arr = F.array(*[F.lit(t).cast("double") for t in ths])
-        return F.size(F.filter(arr, lambda t: v < t))
+    arr = F.array(*[F.lit(None if t is None else float(t)).cast("double") for t in thresholds])
+    return F.size(F.filter(arr, lambda t: v < t))
 
-    def search(lo: int, hi: int):
-        # answer lies in [lo, hi]: v < t_j for j < answer, v >= t_j from answer on
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(v < F.lit(ths[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
 
-    return F.when(v.isNull(), F.lit(None).cast("int")).otherwise(search(0, len(ths)))
+def value_bands(hist: DataFrame, value: str, thresholds: list) -> DataFrame:
+    """One row per distinct value with its band against the grid thresholds."""
+    return hist.select(value, literal_band(value, thresholds).alias("_band"))
 
 
 def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:
@@ -120,6 +112,65 @@ def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:
     return [got.get(k) for k in range(GRID_POINTS)]
 
 
+@dataclass(frozen=True)
+class RankedValue:
+    """The histogram row holding a requested rank: its value and the ranks it spans."""
+
+    value: float
+    before: int
+    count: int
+
+
+def ranked_values(cum: Cumulative, ranks: list[int]) -> dict[int, RankedValue]:
+    """For each requested rank (1-based), the histogram row that holds it.
+
+    The requests are a few hundred numbers, joined as a broadcast table to the
+    histogram's running counts; only the matching rows (at most one per
+    request) come back.
+    """
+    spark = cum.rows.sparkSession
+    wanted = sorted({int(r) for r in ranks})
+    if not wanted:
+        return {}
+    req = spark.createDataFrame([(r,) for r in wanted], "_rank long")
+    before, n = F.col("_before"), F.col(cum.count)
+    hit = cum.rows.join(F.broadcast(req), (before < F.col("_rank")) & (F.col("_rank") <= before + n))
+    out = {}
+    for r in hit.select("_rank", cum.value, "_before", cum.count).collect():
+        out[r["_rank"]] = RankedValue(float(r[cum.value]), int(r["_before"]), int(r[cum.count]))
+    return out
+
+
+def exact_quantiles(cum: Cumulative, n: int, probs: list[float]) -> list[tuple[float | None, int]]:
+    """Type-7 quantile q(P) of a histogram of ``n`` values for each P, with the number of values below it.
+
+    Positions h = 1 + (n - 1) * P are plain doubles (the same IEEE arithmetic
+    as a Spark column), so only the order statistics at floor(h) and ceil(h)
+    are looked up in Spark.  Returns (quantile, count of values < quantile).
+    """
+    if n <= 0:
+        return [(None, 0) for _ in probs]
+    hs = [1.0 + (float(n) - 1.0) * float(p) for p in probs]
+    need = [math.floor(h) for h in hs] + [math.ceil(h) for h in hs]
+    found = ranked_values(cum, need)
+    out = []
+    for h in hs:
+        lo, hi = found[math.floor(h)], found[math.ceil(h)]
+        if lo.value == hi.value:
+            q = lo.value
+        else:
+            q = lo.value + (h - float(math.floor(h))) * (hi.value - lo.value)
+        below = lo.before if q <= lo.value else lo.before + lo.count
+        out.append((q, below))
+    return out
+
+
+def grid_probabilities() -> dict[str, list[float]]:
+    """The grid's probabilities 1 - p and 1 - p/2 with p = k * 0.01, in double arithmetic."""
+    ps = [k * GRID_STEP for k in range(GRID_POINTS)]
+    return {"percentile": ps, "p_top": [1.0 - p for p in ps], "p_half": [1.0 - p / 2.0 for p in ps]}
+
+
 def collect_grid_thresholds(cum: Cumulative, grid: DataFrame, prob_cols: tuple[str, ...]) -> dict[str, list]:
     """Thresholds for several probability columns of the grid in one lookup: {column: 101 numbers}."""
     probs = None
