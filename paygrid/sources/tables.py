@@ -82,3 +82,12 @@ def with_row_key(df: DataFrame) -> DataFrame:
 def read_keyed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a parquet table with its ``_row_key`` column."""
     return with_row_key(read_extract_table(spark, data_dir, name))
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A file-stream source path for table ``name`` of ``data_dir``.
+
+    A file stream watches a folder or a glob; the glob matches exactly this
+    table's file, so other tables in the folder are not picked up.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"

@@ -1,0 +1 @@
+"""Structured Streaming versions of the rollups and loaders, restartable from their checkpoints."""
