@@ -56,7 +56,9 @@ def test_reproducible_for_a_seed(spark, small_dir):
     a = q.sample_exact_rest_query(spark, small_dir, seed=11).collect()
     b = q.sample_exact_rest_query(spark, small_dir, seed=11).collect()
     c = q.sample_exact_rest_query(spark, small_dir, seed=12).collect()
-    key = lambda r: r.percentile
+    def key(r):
+        return r.percentile
+
     assert sorted(a, key=key) == sorted(b, key=key)
     assert sorted(a, key=key) != sorted(c, key=key)
 
