@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.functions.quantile import type7_combine, type7_position
@@ -85,20 +85,31 @@ def quantiles(cum: Cumulative, probs: DataFrame, prob_col: str = "prob",
     )
 
 
-def literal_band(value_col: str, thresholds: list) -> object:
+def literal_band(value_col: str, thresholds: list) -> Column:
     """k0 = number of the given grid thresholds (plain numbers, in k order) that the value is below.
 
-    Evaluated on histogram rows (one per distinct value), never per data
-    row; data rows take their band by joining on the value.
+    Grid thresholds do not rise with k, so ``v < t_j`` holds exactly for the
+    j before the first threshold at or below v: k0 is that first j, one flat
+    CASE over the literal thresholds.  Spark compiles a flat CASE into the
+    stage's generated code (splitting long branch lists into methods), so it
+    is cheap enough for every data row and rows take their band directly
+    instead of joining a table of bands.  A NULL value is below no threshold
+    (band 0); an empty histogram has NULL thresholds and every band is 0.
+    Thresholds out of order (not produced by the grid) are counted one by one.
     """
     v = F.col(value_col).cast("double")
-    arr = F.array(*[F.lit(None if t is None else float(t)).cast("double") for t in thresholds])
-    return F.size(F.filter(arr, lambda t: v < t))
-
-
-def value_bands(hist: DataFrame, value: str, thresholds: list) -> DataFrame:
-    """One row per distinct value with its band against the grid thresholds."""
-    return hist.select(value, literal_band(value, thresholds).alias("_band"))
+    ts = [None if t is None else float(t) for t in thresholds]
+    if not ts or any(t is None for t in ts):
+        return F.lit(0)
+    if any(a < b for a, b in zip(ts, ts[1:])):
+        total = F.lit(0)
+        for t in ts:
+            total = total + F.when(v < F.lit(t), 1).otherwise(0)
+        return total
+    band = F.when(v.isNull(), F.lit(0))
+    for j, t in enumerate(ts):
+        band = band.when(v >= F.lit(t), F.lit(j))
+    return band.otherwise(F.lit(len(ts)))
 
 
 def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paygrid.functions import to_whole
+from paygrid.operators.quantiles import literal_band
 
 
 DEFAULT_SEED = 20240601
@@ -54,22 +55,29 @@ def _bucket(u: Column, bits: int) -> Column:
     return (F.shiftright(u, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
 
 
-def sample_sums(rows: DataFrame, value: str, key: str, bands: DataFrame, sizes: list[int],
+def sample_sums(rows: DataFrame, value: str, key: str, thresholds: list, sizes: list[int],
                 n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per grid point k: sum of ``value`` over the ``size_k`` lowest-priority rows with value < t_k.
 
     ``rows`` has ``value`` and a unique row ``key`` (``n_rows`` rows);
-    ``bands`` maps each distinct value to its band (see
-    :func:`paygrid.operators.quantiles.value_bands`); ``sizes`` are per grid
-    point, in k order.  Returns (k, sample_sum) for every k; 0 where the
+    ``thresholds`` are the grid thresholds t_k and ``sizes`` the sample
+    sizes, both in k order.  Returns (k, sample_sum) for every k; 0 where the
     size is 0.
     """
     spark = rows.sparkSession
     bits = bucket_bits(n_rows)
     prio = rows.select(F.col(value).alias("_v"), priority(seed, F.col(key)).alias("_u"), F.col(key).alias("_key"))
-    prio = prio.withColumn("_ub", _bucket(F.col("_u"), bits))
-    # the value-to-band table has one row per distinct value; Spark broadcasts it when small
-    banded = prio.join(bands.where(F.col("_band") > 0).withColumnRenamed(value, "_v"), on="_v")
+    # Rows in the rest of some grid point are those below the largest threshold t_0 (band > 0).
+    # The filter is stated on the value itself: a filter on the band would be pushed below the
+    # projection with the value's expression copied into every branch of the band's CASE.
+    top = thresholds[0] if thresholds else None
+    if top is None:
+        prio = prio.where(F.lit(False))
+    else:
+        prio = prio.where(F.col("_v").cast("double") < F.lit(float(top)))
+    # each row takes its band from the literal thresholds inside the scan's codegen stage: no join
+    banded = prio.select("_v", "_u", "_key", _bucket(F.col("_u"), bits).alias("_ub"),
+                         literal_band("_v", thresholds).alias("_band"))
 
     cells = banded.groupBy("_band", "_ub").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"))
     w_down = Window.partitionBy("_ub").orderBy(F.col("_band").desc())
