@@ -25,6 +25,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 RANGE = "_range"
@@ -36,27 +37,76 @@ SAMPLE_PER_RANGE = 24
 SAMPLE_SEED = 17
 
 
-def _lower_bound(bounds: Column, key: Column, size: int) -> Column:
-    """Number of array elements strictly below ``key`` (the array is sorted ascending)."""
+def _with_lower_bound(df: DataFrame, bounds: Column, key: str, size: int, out: str) -> DataFrame:
+    """Add ``out``: the number of elements of the sorted literal array ``bounds`` strictly below column ``key``.
+
+    A binary search unrolled into one projection per step (about 13 for the
+    largest number of ranges): each step tries to advance the position by a
+    power of two.  Every step is a plain expression over the previous
+    position, so the search runs inside the scan's generated code; a lambda
+    over the array would be interpreted row by row.
+    """
     if size == 0:
-        return F.lit(0)
+        return df.withColumn(out, F.lit(0))
     steps = max(1, math.ceil(math.log2(size + 1)))
-    start = F.struct(F.lit(0).alias("lo"), F.lit(size).alias("hi"))
-
-    def step(acc: Column, _: Column) -> Column:
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        below = F.element_at(bounds, mid + 1) < key
-        return F.when(lo >= hi, acc).otherwise(
-            F.struct(F.when(below, mid + 1).otherwise(lo).alias("lo"),
-                     F.when(below, hi).otherwise(mid).alias("hi"))
-        )
+    cols = [c for c in df.columns if c not in (out, "_bounds")]
+    # the literal is analysed once, here; the steps refer to it by name
+    cur = df.select(*cols, bounds.alias("_bounds"), F.lit(0).alias(out))
+    for i in reversed(range(steps)):
+        cand = F.col(out) + F.lit(1 << i)
+        advance = (cand <= F.lit(size)) & (F.try_element_at(F.col("_bounds"), cand) < F.col(key))
+        cur = cur.select(*cols, "_bounds", F.when(advance, cand).otherwise(F.col(out)).alias(out))
+    return cur.drop("_bounds")
+
+
+def _sql_literal(value: object, data_type: T.DataType) -> str:
+    """``value`` as a typed SQL literal of ``data_type``."""
+    name = data_type.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {name})"
+    if isinstance(data_type, T.StringType):
+        text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+    if isinstance(data_type, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return f"CAST('{float(value)!r}' AS {name})"
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)):
+        return f"CAST('{value}' AS {name})"
+    return f"CAST('{value}' AS {name})"
+
+
+def _literal_bounds(bounds: list[tuple], types: list[T.DataType], names: list[str]) -> Column:
+    """The sorted range bounds as one literal array of structs.
+
+    It is written as a single SQL expression, so building it costs one call
+    into the JVM whatever the number of bounds; Catalyst folds it into a
+    constant that every row's search reads.
+    """
+    items = []
+    for b in bounds:
+        fields = ", ".join(f"'{n}', {_sql_literal(v, t)}" for v, t, n in zip(b, types, names))
+        items.append(f"named_struct({fields})")
+    return F.expr(f"array({', '.join(items)})")
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
 
+def _sample_bounds(keyed: DataFrame, frac: float, n_ranges: int) -> list:
+    """The ``n_ranges - 1`` evenly spaced keys of a random sample of ``_key``, in order.
 
-def _literal_struct(values: tuple, types: list, names: list[str]) -> Column:
-    return F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(values, types, names)])
+    The sample holds about ``n_ranges * SAMPLE_PER_RANGE`` keys (bounded by
+    ``MAX_RANGES``), so ranking it in one task is cheap; only the chosen
+    bounds reach the driver.  Bound i is the sample's key at 0-based
+    position floor(i * m / n_ranges) of its m keys.
+    """
+    sample = keyed.select("_key").sample(withReplacement=False, fraction=frac, seed=SAMPLE_SEED)
+    whole = Window.partitionBy()
+    ranked = sample.select("_key", (F.row_number().over(whole.orderBy("_key")) - 1).alias("_i"),
+                           F.count(F.lit(1)).over(whole).alias("_m"))
+    n = F.lit(n_ranges).cast("bigint")
+    # the smallest bound number i with floor(i * m / n) >= _i; the key is bound i if that floor is _i
+    first_i = F.floor((F.col("_i") * n + F.col("_m") - 1) / F.col("_m")).cast("bigint")
+    picked = ranked.where((first_i >= 1) & (first_i <= n - 1) & (first_i * F.col("_m") < (F.col("_i") + 1) * n))
+    return picked.orderBy("_i").select("_key").collect()
 
 
 def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (),
@@ -77,20 +127,16 @@ def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (
     if n_ranges <= 1:
         return keyed.withColumn(RANGE, F.lit(0)).drop("_key"), key, 1
     frac = min(1.0, n_ranges * SAMPLE_PER_RANGE / max(1, n_rows))
-    sample = (keyed.select("_key").sample(withReplacement=False, fraction=frac, seed=SAMPLE_SEED)
-              .orderBy("_key").collect())
-    keys = [tuple(r["_key"]) for r in sample]
     bounds: list[tuple] = []
-    if keys:
-        for i in range(1, n_ranges):
-            b = keys[min(len(keys) - 1, (i * len(keys)) // n_ranges)]
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
+    for r in _sample_bounds(keyed, frac, n_ranges):
+        b = tuple(r["_key"])
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
     types = [f.dataType for f in keyed.schema["_key"].dataType.fields]
-    lits = F.array(*[_literal_struct(b, types, names) for b in bounds]) if bounds else None
+    lits = _literal_bounds(bounds, types, names) if bounds else None
     if lits is None:
         return keyed.withColumn(RANGE, F.lit(0)).drop("_key"), key, 1
-    out = keyed.withColumn(RANGE, _lower_bound(lits, F.col("_key"), len(bounds))).drop("_key")
+    out = _with_lower_bound(keyed, lits, "_key", len(bounds), RANGE).drop("_key")
     return out, key, len(bounds) + 1
 
 
