@@ -98,11 +98,19 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of a line: split on commas outside quotes, quotes removed, NULL tokens as NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
-    unq = F.transform(raw, _unquote)
-    return F.transform(unq, lambda f: F.when(f.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(f))
+def raw_fields(text: Column) -> Column:
+    """The fields of a line as written: split on commas outside quotes, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+
+
+def field_value(raw: Column) -> Column:
+    """One written field as its value: quotes removed, NULL tokens as NULL.
+
+    Applied to the few fields a format reads, one expression each, so it is
+    compiled with the scan instead of running as a lambda over every field.
+    """
+    f = _unquote(raw)
+    return F.when(f.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(f)
 
 
 def _trim_spaces(c: Column) -> Column:
@@ -119,12 +127,12 @@ def parse(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
     text = cleaned_text(F.col(LINE), F.col(LINE_NO))
     base = of_format(lines, fmt).select(*KEY, LINE, text.alias("_text"))
     base = base.withColumn("_fields", F.when((F.col("_text") != "") & (F.col("_text") != fmt.header),
-                                             split_fields(F.col("_text"))))
+                                             raw_fields(F.col("_text"))))
     n = len(fmt.columns)
     typed = []
     bad = F.lit(False)
     for i, (name, kind) in enumerate(fmt.columns):
-        f = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+        f = field_value(F.try_element_at(F.col("_fields"), F.lit(i + 1)))
         if kind == "number":
             trimmed = _trim_spaces(f)
             as_long = trimmed.try_cast("bigint")
