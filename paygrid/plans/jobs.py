@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime
 import random
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from paygrid.operators import redistribute as rd
 from paygrid.operators import segments as sg
 from paygrid.operators.reshape import scenario_long
 from paygrid.plans.concentration import SEGMENT_DIVIDER
-from paygrid.plans.storage import output_dir
+from paygrid.plans.storage import checkpoint_root, output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import (
     ACTIVITY,
@@ -149,12 +150,16 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat
     try:
         done = spark.read.parquet(ledger_path)
         todo = latest.join(done, on=[el.FILE, el.DELIVERED], how="left_anti")
-    except Exception:
+    except AnalysisException:
+        # no ledger yet: nothing was loaded before
         todo = latest
-    todo_rows = todo.collect()
-    if todo_rows:
-        todo_df = spark.createDataFrame(todo_rows, todo.schema)
-        new_lines = lines.join(F.broadcast(todo_df), on=[el.FILE, el.DELIVERED])
+    # The to-do list (one row per delivery) is frozen in the shared checkpoint folder, so the rows
+    # written and the ledger appended below describe the same deliveries; it stays distributed and
+    # Spark picks the join strategy from its real size.
+    checkpoint_root(spark)
+    todo_df = todo.checkpoint(eager=True)
+    if not todo_df.isEmpty():
+        new_lines = lines.join(todo_df, on=[el.FILE, el.DELIVERED])
         parsed = el.parse(new_lines, fmt)
         for status, name, cols in (("loaded", "rows", fmt.names), ("rejected", "quarantine", [el.LINE, "reason"])):
             part = parsed.where(F.col("status") == status).select(*el.KEY, *cols)
