@@ -113,6 +113,9 @@ def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (
                  n_rows: int | None = None) -> tuple[DataFrame, Column, int]:
     """Assign every row of ``df`` a key range of the order ``order`` (ascending).
 
+    ``order`` holds plain value expressions, compared ascending with NULL
+    first; a descending key is written negated.
+
     Returns the frame with column ``_range``, the sort-key struct, and the
     number of ranges.  ``groups`` are kept in front of the key so that ranges
     never mix groups.
