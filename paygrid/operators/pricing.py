@@ -21,8 +21,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paygrid.functions import round_decimals, to_whole
+from paygrid.functions.literals import literal_array
 from paygrid.operators import redistribute as rd
 from paygrid.operators.quantiles import (
     GRID_POINTS,
@@ -208,7 +210,7 @@ def revenue_quantiles(base: PricingBase) -> DataFrame:
     """101-point type-7 quantile table labelled 0% .. 100%."""
     probs = grid_probabilities()["percentile"]
     values = [q for q, _ in exact_quantiles(base.cumulative(), base.count("all"), probs)]
-    lits = F.array(*[F.lit(v).cast("double") for v in values])
+    lits = literal_array(values, T.DoubleType())
     return base.grid().select(F.concat(F.col("k").cast("string"), F.lit("%")).alias("label"),
                               F.col("percentile").alias("prob"),
                               F.element_at(lits, F.col("k") + 1).alias("value"))
@@ -282,7 +284,7 @@ def _random_model(base: PricingBase, rows: DataFrame, kind: str, seed: int) -> D
     probs = grid_probabilities()
     sizes = [round(float(r) * ((p / 2.0) / ph))
              for r, p, ph in zip(base.below(kind, "p_half"), probs["percentile"], probs["p_half"])]
-    size_of_k = F.element_at(F.array(*[F.lit(int(x)).cast("bigint") for x in sizes]), F.col("k") + 1)
+    size_of_k = F.element_at(literal_array([int(x) for x in sizes], T.LongType()), F.col("k") + 1)
     g = grid.join(totals, on="k").join(rest, on="k").withColumn("sample_size", size_of_k)
     n_rows = base.count(kind)
     sums = sample_sums(rows, V, ROW_KEY, ths, sizes, n_rows=n_rows, seed=seed)

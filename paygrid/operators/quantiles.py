@@ -20,7 +20,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from paygrid.functions.literals import column_ref, sql_literal
 from paygrid.functions.quantile import type7_combine, type7_position
 from paygrid.operators.ranking import Cumulative, cumulative_histogram, values_at_ranks
 
@@ -88,28 +90,23 @@ def quantiles(cum: Cumulative, probs: DataFrame, prob_col: str = "prob",
 def literal_band(value_col: str, thresholds: list) -> Column:
     """k0 = number of the given grid thresholds (plain numbers, in k order) that the value is below.
 
-    Grid thresholds do not rise with k, so ``v < t_j`` holds exactly for the
-    j before the first threshold at or below v: k0 is that first j, one flat
-    CASE over the literal thresholds.  Spark compiles a flat CASE into the
-    stage's generated code (splitting long branch lists into methods), so it
-    is cheap enough for every data row and rows take their band directly
-    instead of joining a table of bands.  A NULL value is below no threshold
-    (band 0); an empty histogram has NULL thresholds and every band is 0.
-    Thresholds out of order (not produced by the grid) are counted one by one.
+    The count does not depend on the thresholds' order, so they are sorted
+    falling: ``v < t_j`` then holds exactly for the j before the first
+    threshold at or below v, and k0 is that first j, one flat CASE over the
+    literal thresholds.  Spark compiles a flat CASE into the stage's
+    generated code (splitting long branch lists into methods), so it is cheap
+    enough for every data row and rows take their band directly instead of
+    joining a table of bands.  A NULL value is below no threshold (band 0);
+    an empty histogram has NULL thresholds and every band is 0.  The CASE is
+    written as one SQL expression, so building it costs one call into the JVM.
     """
-    v = F.col(value_col).cast("double")
     ts = [None if t is None else float(t) for t in thresholds]
     if not ts or any(t is None for t in ts):
         return F.lit(0)
-    if any(a < b for a, b in zip(ts, ts[1:])):
-        total = F.lit(0)
-        for t in ts:
-            total = total + F.when(v < F.lit(t), 1).otherwise(0)
-        return total
-    band = F.when(v.isNull(), F.lit(0))
-    for j, t in enumerate(ts):
-        band = band.when(v >= F.lit(t), F.lit(j))
-    return band.otherwise(F.lit(len(ts)))
+    ts.sort(reverse=True)
+    v = f"CAST({column_ref(value_col)} AS DOUBLE)"
+    branches = " ".join(f"WHEN {v} >= {sql_literal(t, T.DoubleType())} THEN {j}" for j, t in enumerate(ts))
+    return F.expr(f"CASE WHEN {v} IS NULL THEN 0 {branches} ELSE {len(ts)} END")
 
 
 def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:

@@ -25,8 +25,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import types as T
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from paygrid.functions.literals import sql_literal
 
 RANGE = "_range"
 
@@ -59,23 +61,6 @@ def _with_lower_bound(df: DataFrame, bounds: Column, key: str, size: int, out: s
     return cur.drop("_bounds")
 
 
-def _sql_literal(value: object, data_type: T.DataType) -> str:
-    """``value`` as a typed SQL literal of ``data_type``."""
-    name = data_type.simpleString()
-    if value is None:
-        return f"CAST(NULL AS {name})"
-    if isinstance(data_type, T.StringType):
-        text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{text}'"
-    if isinstance(data_type, T.BooleanType):
-        return "TRUE" if value else "FALSE"
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return f"CAST('{float(value)!r}' AS {name})"
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType)):
-        return f"CAST('{value}' AS {name})"
-    return f"CAST('{value}' AS {name})"
-
-
 def _literal_bounds(bounds: list[tuple], types: list[T.DataType], names: list[str]) -> Column:
     """The sorted range bounds as one literal array of structs.
 
@@ -85,7 +70,7 @@ def _literal_bounds(bounds: list[tuple], types: list[T.DataType], names: list[st
     """
     items = []
     for b in bounds:
-        fields = ", ".join(f"'{n}', {_sql_literal(v, t)}" for v, t, n in zip(b, types, names))
+        fields = ", ".join(f"'{n}', {sql_literal(v, t)}" for v, t, n in zip(b, types, names))
         items.append(f"named_struct({fields})")
     return F.expr(f"array({', '.join(items)})")
 

@@ -29,8 +29,10 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paygrid.functions import to_whole
+from paygrid.functions.literals import literal_array
 from paygrid.operators.quantiles import literal_band
 
 
@@ -67,10 +69,10 @@ def sample_sums(rows: DataFrame, value: str, key: str, thresholds: list, sizes:
     spark = rows.sparkSession
     bits = bucket_bits(n_rows)
     prio = rows.select(F.col(value).alias("_v"), priority(seed, F.col(key)).alias("_u"), F.col(key).alias("_key"))
-    # Rows in the rest of some grid point are those below the largest threshold t_0 (band > 0).
+    # Rows in the rest of some grid point are those below the largest threshold (band > 0).
     # The filter is stated on the value itself: a filter on the band would be pushed below the
     # projection with the value's expression copied into every branch of the band's CASE.
-    top = thresholds[0] if thresholds else None
+    top = None if not thresholds or any(t is None for t in thresholds) else max(thresholds)
     if top is None:
         prio = prio.where(F.lit(False))
     else:
@@ -93,7 +95,7 @@ def sample_sums(rows: DataFrame, value: str, key: str, thresholds: list, sizes:
     w_k = Window.partitionBy("k").orderBy("_ub").rowsBetween(Window.unboundedPreceding, 0)
     cum = dense.select("k", "_ub", "_rc", "_rs",
                        F.sum("_rc").over(w_k).alias("_cc"), F.sum("_rs").over(w_k).alias("_cs"))
-    size_of_k = F.element_at(F.array(*[F.lit(int(x)).cast("bigint") for x in sizes]), F.col("k") + 1)
+    size_of_k = F.element_at(literal_array([int(x) for x in sizes], T.LongType()), F.col("k") + 1)
     crossing = cum.withColumn("_size", size_of_k).where(
         (F.col("_size") > 0) & (F.col("_cc") - F.col("_rc") < F.col("_size")) & (F.col("_size") <= F.col("_cc"))
     ).select(
