@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paygrid.functions import to_whole
 from paygrid.operators import redistribute as rd
+from paygrid.operators.joins import bounded_small, join_small
 from paygrid.operators.quantiles import histogram, quantiles
 from paygrid.operators.ranking import cumulative_histogram
 from paygrid.sources.tables import ExtractSpec
@@ -76,6 +77,9 @@ def box_stats(values: DataFrame) -> DataFrame:
     hist = histogram(values, VALUE, groups=(SEGMENT,))
     v = F.col(VALUE)
     inside = (v >= F.col("_low_fence")) & (v <= F.col("_high_fence"))
+    fc, fits = bounded_small(fc)
+    if fits:
+        fc = F.broadcast(fc)
     stats = hist.join(fc, on=SEGMENT).groupBy(SEGMENT).agg(
         F.sum("n").alias("n"),
         F.min(F.when(v >= F.col("_low_fence"), v)).cast("bigint").alias("whisker_low"),
@@ -90,7 +94,7 @@ def outliers(values: DataFrame, id_col: str) -> DataFrame:
     """The values drawn as outlier points, with their ids; repeated values repeated."""
     fc = fences(values).select(SEGMENT, "_low_fence", "_high_fence")
     v = F.col(VALUE)
-    return values.join(fc, on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
+    return join_small(values, fc, on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
         .select(SEGMENT, id_col, VALUE)
 
 
