@@ -13,6 +13,7 @@ holding most of the rows never lands in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +33,10 @@ def rollup(adjusted: DataFrame, keys: list[str], value: str = rd.ADJUSTED) -> Da
     return adjusted.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def _quartiles(values: DataFrame, probs: dict[str, float]) -> DataFrame:
-    """One row per segment with the requested type-7 quantiles as columns."""
-    hist = histogram(values, VALUE, groups=(SEGMENT,))
+def _quartiles(values: DataFrame, probs: dict[str, float], hist: DataFrame | None = None) -> DataFrame:
+    """One row per segment with the requested type-7 quantiles as columns (``hist``: the values' histogram)."""
+    if hist is None:
+        hist = histogram(values, VALUE, groups=(SEGMENT,))
     cum = cumulative_histogram(hist, VALUE, "n", groups=(SEGMENT,))
     spark = values.sparkSession
     prob_rows = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "stat string, prob double")
@@ -60,9 +62,9 @@ def summary(values: DataFrame) -> DataFrame:
     )
 
 
-def fences(values: DataFrame) -> DataFrame:
+def fences(values: DataFrame, hist: DataFrame | None = None) -> DataFrame:
     """Per segment: n, q1, median, q3 and the whisker fences q1 - 1.5 IQR, q3 + 1.5 IQR."""
-    q = _quartiles(values, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = _quartiles(values, {"q1": 0.25, "median": 0.5, "q3": 0.75}, hist)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         SEGMENT, "q1", "median", "q3",
@@ -72,9 +74,14 @@ def fences(values: DataFrame) -> DataFrame:
 
 
 def box_stats(values: DataFrame) -> DataFrame:
-    """Box-plot statistics per segment: n, quartiles, whiskers and outlier count."""
-    fc = fences(values)
-    hist = histogram(values, VALUE, groups=(SEGMENT,))
+    """Box-plot statistics per segment: n, quartiles, whiskers and outlier count.
+
+    Quartiles and whiskers read the same per-segment histogram; it is kept
+    (memory, else disk) so the values are aggregated once, not once for the
+    fences and again for the whiskers.
+    """
+    hist = histogram(values, VALUE, groups=(SEGMENT,)).persist(StorageLevel.MEMORY_AND_DISK)
+    fc = fences(values, hist)
     v = F.col(VALUE)
     inside = (v >= F.col("_low_fence")) & (v <= F.col("_high_fence"))
     fc, fits = bounded_small(fc)
