@@ -110,7 +110,9 @@ class PricingBase:
 
     def cumulative(self, kind: str = "all") -> Cumulative:
         if kind not in self._cums:
-            distinct = self.kv()["values"] if kind == "all" else None
+            # The moved histogram has at most one value per Digital value of the full one, so the
+            # full histogram's size bounds both; it only sizes the key ranges, no count job needed.
+            distinct = self.kv()["values"]
             self._cums[kind] = cumulative_histogram(self.values(kind), V, "n", n_rows=distinct)
         return self._cums[kind]
 
