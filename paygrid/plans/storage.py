@@ -4,16 +4,24 @@ Jobs write their result tables below an output folder and streams keep their
 progress below a state folder; both must be shared storage that every
 executor and a restarted driver can reach.  The state folder is the
 cluster's ``spark.checkpoint.dir``; outputs go to ``paygrid.output.dir`` if
-set, else next to the state.  Only a local session without these settings
-gets a fresh temporary folder, so that tests and single-machine runs work.
+set, else next to the state.  A session without that setting is refused,
+unless driver and executors are one process on one machine: then a fresh
+temporary folder is as shared as any, and a warning says that a later
+session will not find it.
+
+``keep`` cuts a plan at an intermediate table: it is written once to the
+shared folder and read back, so a lost executor costs no earlier stage.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
+import uuid
+import warnings
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "paygrid.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -33,9 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = _conf(spark, CHECKPOINT_CONF) or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="paygrid-checkpoints-")
+    warnings.warn(f"{CHECKPOINT_CONF} is not set; state and outputs of this session go to {root}")
     sc.setCheckpointDir(root)
     return root
 
@@ -59,3 +68,14 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/paygrid-state/{job}/{tag(*inputs)}"
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """``df``, written to the shared folder and read back.
+
+    Later stages start from the written table.  Each call has a folder of its
+    own under the checkpoint folder, which is cleared like other checkpoints.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/paygrid-kept/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
