@@ -9,8 +9,11 @@ those bytes inside a longer character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.array([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D], dtype=np.uint8)
 
@@ -114,3 +117,19 @@ def windows(words: np.ndarray, at: np.ndarray, width: int, short: bool = True) -
             total[there] += words[at[few[there]] + k] * factor
         out[out_at[few]] = total
     return mix(out), out_at
+
+
+# Text that an operator holds in its working arrays at a time.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``SLICE_BYTES`` of text, or of one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+        lo = 0
+        while lo < len(batch):
+            done = ends[lo - 1] if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            yield batch.slice(lo, hi - lo)
+            lo = hi
