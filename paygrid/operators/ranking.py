@@ -39,7 +39,7 @@ SAMPLE_PER_RANGE = 24
 SAMPLE_SEED = 17
 
 
-def _with_lower_bound(df: DataFrame, bounds: Column, key: str, size: int, out: str) -> DataFrame:
+def with_lower_bound(df: DataFrame, bounds: Column, key: str, size: int, out: str) -> DataFrame:
     """Add ``out``: the number of elements of the sorted literal array ``bounds`` strictly below column ``key``.
 
     A binary search unrolled into one projection per step (about 13 for the
@@ -124,7 +124,7 @@ def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (
     lits = _literal_bounds(bounds, types, names) if bounds else None
     if lits is None:
         return keyed.withColumn(RANGE, F.lit(0)).drop("_key"), key, 1
-    out = _with_lower_bound(keyed, lits, "_key", len(bounds), RANGE).drop("_key")
+    out = with_lower_bound(keyed, lits, "_key", len(bounds), RANGE).drop("_key")
     return out, key, len(bounds) + 1
 
 
