@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paygrid.llm.rows import repeated, row_key
 from paygrid.llm.words import SPACES
 from paygrid.plans.storage import keep
 
@@ -73,8 +74,8 @@ def _recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data in _bare(batch.column("text")):
             recipes.append(b"".join(map(_identifier, chunks(data))))
             digests.append(hashlib.sha256(data).hexdigest())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), batch.column("n_points"), pa.array(recipes, pa.binary()), pa.array(digests, pa.string())],
-                                         names=["doc_id", "row", "n_points", "recipe", "text_sha256"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "row", "row_key", "n_points")), pa.array(recipes, pa.binary()), pa.array(digests, pa.string())],
+                                         names=["doc_id", "row", "row_key", "n_points", "recipe", "text_sha256"])
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +92,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     (for rows that repeat a doc_id) any one of them; a null doc_id comes last.
     Null, empty and blank texts are equal to each other.  Returns one row per
     input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    ``text_sha256`` of the text without white space.
+    ``text_sha256`` of the text without white space, and ``row_key``, by which
+    ``paygrid.llm.rows`` finds the row again.
 
     Raises ValueError if one chunk identifier stands for different contents.
     """
@@ -99,17 +101,22 @@ def exact_copies(docs: DataFrame) -> DataFrame:
              .groupBy("chunk_id", "content").agg(F.lit(1)).groupBy("chunk_id").count().where("count > 1").take(1))
     if clash:
         raise ValueError(f"chunk identifier {clash[0].chunk_id.hex()} stands for different contents")
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_points"), "text")
-    recipes = keep(rows.mapInArrow(_recipes, "doc_id long, row long, n_points long, recipe binary, text_sha256 string"))
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), row_key().alias("row_key"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_points"), "text")
+    recipes = keep(rows.mapInArrow(_recipes, "doc_id long, row long, row_key long, n_points long, recipe binary, text_sha256 string"))
     best = F.max(F.struct("n_points", (-F.col("doc_id")).alias("id"), (-F.col("row")).alias("row")))
     # as a written table, so that a recipe with very many documents can be split in the join
     groups = keep(recipes.groupBy("recipe").agg(best.alias("best"), F.count("*").alias("size")).where("size > 1"))
     told = recipes.join(groups, "recipe", "left")
     alone = F.col("best").isNull()
     return told.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(-F.col("best.id")).alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
-                       (alone | (F.col("row") == -F.col("best.row"))).alias("kept"), "text_sha256")
+                       (alone | (F.col("row") == -F.col("best.row"))).alias("kept"), "text_sha256", "row_key")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of equal texts, with all its columns."""
+    return repeated(docs, exact_copies(docs).where("kept").select("row_key", F.lit(1).alias("times")))
 
 
 def exact_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicates among all documents."""
-    return exact_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return exact_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_key")

@@ -41,7 +41,7 @@ COUNTED = 3
 # Words of each key phrase that the index holds.
 INDEXED_WORDS = 2
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _words(text: str) -> Column:
@@ -49,7 +49,9 @@ def _words(text: str) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     # lower() would also fold the one other character that has an ASCII lower case, the Kelvin sign
     folded = F.when(F.contains(text, F.lit("K")), F.translate(text, upper, upper.lower())).otherwise(F.lower(text))
-    return F.regexp_extract_all(F.coalesce(folded, F.lit("")), F.lit(WORD), F.lit(0))
+    # one more word at either end, so that no split leaves an empty string there
+    split = F.split(F.concat(F.lit("x "), F.coalesce(folded, F.lit("")), F.lit(" x")), BETWEEN_WORDS)
+    return F.slice(split, 2, F.size(split) - 2)
 
 
 def word_weights(docs: DataFrame) -> dict[str, float]:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paygrid.llm.rows import repeated, row_key
 from paygrid.plans.storage import keep
 
 WEIGHTS = (5, 2, 1)
@@ -32,7 +33,7 @@ _GOLDEN, _TURN = 1327217885, 1 << 31
 
 @dataclass
 class Mix:
-    """``documents``: row, doc_id, source, size and its source's totals.  ``spans``: slot, row, first word, words."""
+    """``documents``: row, row_key, doc_id, source, size and its source's totals.  ``spans``: slot, row, first word, words."""
 
     documents: DataFrame
     spans: DataFrame
@@ -87,8 +88,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     equal blocks as it has slots; one too small for a slot gets one at the end.
     The same input and ``seed`` give the same mix.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"), F.monotonically_increasing_id().alias("row"))
+    # one more word at either end, so that no split leaves an empty string there
+    size = (F.size(F.split(F.concat(F.lit("x "), F.coalesce("text", F.lit("")), F.lit(" x")), r"[\x20\x09-\x0D]+")) - 2).cast("long")
+    rows = docs.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("place"), F.monotonically_increasing_id().alias("row"), row_key().alias("row_key"))
     rows = keep(rows.withColumn("part", F.pmod("place", F.lit(SOURCE_SLICES))))
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("n")).withColumn("before", F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n"))
     parts = keep(parts)
@@ -118,10 +120,20 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     pieces = pieces.select("row", F.col("source").alias("s"), "block", F.expr(f"greatest(`from`, {begin('block')}) - `from`").alias("first"), F.expr(f"least(`to`, {begin('(block + 1)')}) - greatest(`from`, {begin('block')})").alias("n_words"))
     spans = drawn.union(late).join(pieces, F.col("source").eqNullSafe(F.col("s")) & (F.col("rank") == F.col("block"))).select("slot", "row", "first", "n_words")
     named = told.select(F.col("source").alias("s"), "source_size", "target")
-    documents = rows.join(named, F.col("source").eqNullSafe(F.col("s"))).select("row", "doc_id", "source", "size", "source_size", "target")
+    documents = rows.join(named, F.col("source").eqNullSafe(F.col("s"))).select("row", "row_key", "doc_id", "source", "size", "source_size", "target")
     return Mix(documents, spans)
 
 
+def mixed(docs: DataFrame, **settings) -> DataFrame:
+    """Each document as often as the mix takes it, with all its columns.
+
+    A source's mix ends within a document, which is taken whole.
+    """
+    mix = mix_sources(docs, **settings)
+    taken = mix.spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return repeated(docs, mix.documents.join(taken, "row").select("row_key", F.ceil(F.col("taken") / F.col("size")).alias("times")))
+
+
 def mix_sources_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix of all sources takes."""
     mix = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.llm.components import components
+from paygrid.llm.rows import repeated, row_key
 from paygrid.llm.words import mix, windows, word_hashes
 from paygrid.plans.storage import keep
 
@@ -79,8 +80,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out["set_id"].append(ident.tobytes())
             out["bands"].append(key.view(np.int64))
             out["signature"].append((low[::2] << 4 | low[1::2]).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(out["n"], pa.int64()), pa.array(out["set_id"], pa.binary()), pa.array(out["bands"], pa.list_(pa.int64())), pa.array(out["signature"], pa.binary())],
-                                         names=["doc_id", "text_hash", "n_shingles", "set_id", "bands", "signature"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text_hash", "row_key")), pa.array(out["n"], pa.int64()), pa.array(out["set_id"], pa.binary()), pa.array(out["bands"], pa.list_(pa.int64())), pa.array(out["signature"], pa.binary())],
+                                         names=["doc_id", "text_hash", "row_key", "n_shingles", "set_id", "bands", "signature"])
 
 
 def estimates(signatures: np.ndarray) -> np.ndarray:
@@ -171,13 +172,14 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     Reads ``doc_id`` and ``text`` of ``docs``; other columns are ignored.
     Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its
     set), ``component_id`` (smallest doc_id of its group) and ``kept`` (it is
-    that document).  Texts of one to four words have their whole word sequence
+    that document), and ``row_key``, by which ``paygrid.llm.rows`` finds the
+    row again.  Texts of one to four words have their whole word sequence
     as only member.  Texts that are null, empty or only white space have an
     empty set and stay alone.  Rows that repeat a doc_id are separate
     documents; a null doc_id never names a group that has another id.
     """
-    sketch = keep(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>, signature binary"))
+    sketch = keep(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), row_key().alias("row_key")).mapInArrow(
+        _sketch, "doc_id long, text_hash long, row_key long, n_shingles long, set_id binary, bands array<long>, signature binary"))
     nodes = keep(sketch.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("first_id"), F.min("bands").alias("bands"), F.min("signature").alias("signature")))
     members = nodes.select(F.explode("bands").alias("band"), "set_id")
     shared = members.groupBy("band").count().where("count > 1").select("band")
@@ -190,9 +192,9 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     grouped = nodes.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(least, "root").select("set_id", "component_id")
-    out = sketch.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
+    out = sketch.select("doc_id", "n_shingles", "set_id", "row_key").join(named, "set_id", "left")
     group = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return out.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"))
+    return out.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"), "row_key")
 
 
 def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -208,6 +210,11 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int
     return both.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a binary, b binary")
 
 
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns."""
+    return repeated(docs, near_copies(docs).where("kept").select("row_key", F.lit(1).alias("times")))
+
+
 def near_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
-    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_copies(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("row_key")

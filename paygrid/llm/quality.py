@@ -174,6 +174,18 @@ def score_quality(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def _accepted(model: Model, threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(model.scores(*passages(batch.column("text"))) >= threshold))
+    return run
+
+
+def accepted(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score ``threshold`` or more, with all their columns."""
+    return docs.mapInArrow(_accepted(model, threshold), docs.schema)
+
+
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, learnt from the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
