@@ -30,6 +30,7 @@ LOW_BITS = 4
 
 # row i: the order in which empty bin i tries the others
 _TRIES = np.argsort(np.random.Generator(np.random.PCG64(11)).random((BINS, BINS)), axis=1).astype(np.uint16)
+_TRIES_AT_ONCE = 16
 
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
@@ -44,9 +45,13 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
         first = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
         filled = bins[first]
         row[filled] = own[first] & np.uint64((1 << LOW_BITS) - 1)
-        if len(filled) < BINS:
-            empty = np.flatnonzero(row == 255)
-            row[empty] = row[filled[_TRIES[np.ix_(empty, filled)].argmin(axis=1)]]
+        has, empty, begin = row != 255, np.flatnonzero(row == 255), 0
+        while len(empty):
+            tries = _TRIES[empty, begin:begin + _TRIES_AT_ONCE]
+            hits = has[tries]
+            found = hits.any(axis=1)
+            row[empty[found]] = row[tries[found, hits[found].argmax(axis=1)]]
+            empty, begin = empty[~found], begin + _TRIES_AT_ONCE
     return out
 
 
@@ -66,7 +71,7 @@ def _edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = None
     for batch in slices(batches):
         rows = pa.Table.from_batches([b for b in (held, batch) if b]).combine_chunks()
-        held = pa.RecordBatch.from_arrays([c.chunk(0) for c in rows.slice(len(rows) - 1).columns], names=rows.column_names)
+        held = pa.RecordBatch.from_arrays([c.chunk(0) for c in rows.slice(len(rows) - 1).columns], schema=batch.schema)
         texts = [t or "" for t in rows["text"].to_pylist()]
         own = [not b for b in rows["borrowed"].to_pylist()[:-1]]
         if not any(own):
