@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paygrid.llm.tokens import tokenizer_path, worker_encoder
+from paygrid.llm.words import slices
 from paygrid.plans.storage import keep
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-_BATCH_TEXTS = 512
+# Text encoded at a time: the more, the fewer distinct words to look up.
+_SLICE_BYTES = 8 << 20
 
 
 class OpenCapacities:
@@ -95,19 +97,16 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def _cut(path: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(path)
-        for whole in batches:
-            for lo in range(0, len(whole), _BATCH_TEXTS):
-                batch = whole.slice(lo, _BATCH_TEXTS)
-                ids, at = encoder.encode(batch.column("text"))
-                rows = []
-                for doc, begin, end in zip(batch.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist()):
-                    own = np.append(ids[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(own), capacity)):
-                        part = own[start:start + capacity]
-                        rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
-                columns = list(zip(*rows)) or [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                                                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        for batch in slices(batches, most=_SLICE_BYTES):
+            ids, at = encoder.encode(batch.column("text"))
+            rows = []
+            for doc, begin, end in zip(batch.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist()):
+                own = np.append(ids[begin:end], np.uint32(END_OF_TEXT)).astype("<u4")
+                for piece, start in enumerate(range(0, len(own), capacity)):
+                    part = own[start:start + capacity]
+                    rows.append((doc, piece, start, len(part), zlib.crc32(part.tobytes())))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
+                                             names=["doc_id", "piece", "start", "length", "ids_crc32"])
     return run
 
 

@@ -22,10 +22,10 @@ from paygrid.llm.words import slices, text_bytes, word_hashes
 
 PASSAGE_BYTES = 512
 # Most labelled documents that training reads, taken in order of a hash of their ids.
-TRAINING_DOCUMENTS = 4000
+TRAINING_DOCUMENTS = 1500
 THRESHOLD = 0.7
 HIDDEN, GATE = 24, 12
-STEPS, RATE, DECAY, SEED = 400, 0.02, 1e-4, 3
+STEPS, RATE, DECAY, SEED = 200, 0.02, 1e-4, 3
 
 # kinds of bytes: every ASCII punctuation mark, lower case, upper case, digits, spaces, line ends, controls, others
 _KIND = np.full(256, 6, dtype=np.int64)

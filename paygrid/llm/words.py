@@ -123,13 +123,13 @@ def windows(words: np.ndarray, at: np.ndarray, width: int, short: bool = True) -
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about ``SLICE_BYTES`` of text, or of one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``most`` bytes of text, or of one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
         lo = 0
         while lo < len(batch):
             done = ends[lo - 1] if lo else 0
-            hi = max(lo + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+            hi = max(lo + 1, int(np.searchsorted(ends, done + most, side="right")))
             yield batch.slice(lo, hi - lo)
             lo = hi
