@@ -18,11 +18,11 @@ for every grid point come from one aggregate over the threshold bands.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paygrid.plans.storage import keep
 from paygrid.functions import round_decimals, to_whole
 from paygrid.functions.literals import literal_array
 from paygrid.operators import redistribute as rd
@@ -49,7 +49,7 @@ class PricingBase:
 
     ``adjusted``: complete rows with adjusted revenue (plus ``_row_key`` if
     the input has it).  ``hist``: one row per adjusted value with ``n``,
-    ``n_digital`` and ``n_print``; it is persisted, since every model reads
+    ``n_digital`` and ``n_print``; it is written once, since every model reads
     it several times and it is far smaller than the rows.  ``key_values``:
     one row with n_digital, print_total, digital_total.  ``moved_hist``:
     histogram of Digital values after Print revenue is moved onto them.
@@ -64,8 +64,7 @@ class PricingBase:
         self.tracked, self.untracked = int(totals["_tracked"]), int(totals["_untracked"])
         self.adjusted = rd.adjusted_rows_given(df, spec, self.tracked, self.untracked, carry=carry)
         seg = F.col(spec.segment_col)
-        self.hist = histogram(self.adjusted, V, {"n_digital": seg == rd.DIGITAL, "n_print": seg == rd.PRINT}) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        self.hist = keep(histogram(self.adjusted, V, {"n_digital": seg == rd.DIGITAL, "n_print": seg == rd.PRINT}))
         self.key_values = self.hist.agg(
             F.coalesce(F.sum("n_digital"), F.lit(0)).cast("bigint").alias("n_digital"),
             F.coalesce(F.sum(F.col(V) * F.col("n_print")), F.lit(0)).cast("bigint").alias("print_total"),
@@ -92,16 +91,15 @@ class PricingBase:
 
     @property
     def moved_hist(self) -> DataFrame:
-        """Histogram of the Digital values with Print revenue moved onto them (persisted)."""
+        """Histogram of the Digital values with Print revenue moved onto them (written once)."""
         if self._moved is None:
             kv = self.kv()
-            self._moved = (
+            self._moved = keep(
                 self.hist.where(F.col("n_digital") > 0)
                 .select(rd.moved_value(F.col(V), F.lit(kv["digital_total"]), F.lit(kv["print_total"])).alias(V),
                         F.col("n_digital").alias("n"))
                 .where(F.col(V).isNotNull())
                 .groupBy(V).agg(F.sum("n").alias("n"))
-                .persist(StorageLevel.MEMORY_AND_DISK)
             )
         return self._moved
 
@@ -152,12 +150,6 @@ class PricingBase:
     def grid(self) -> DataFrame:
         return adoption_grid(self.spark)
 
-    def release(self) -> None:
-        """Drop the persisted histograms."""
-        self.hist.unpersist()
-        if self._moved is not None:
-            self._moved.unpersist()
-
 
 def pricing_base(spark: SparkSession, df: DataFrame, spec: ExtractSpec) -> PricingBase:
     """Redistribute, then build histogram and key values of an extract.

@@ -13,10 +13,10 @@ holding most of the rows never lands in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paygrid.plans.storage import keep
 from paygrid.functions import to_whole
 from paygrid.operators import redistribute as rd
 from paygrid.operators.joins import bounded_small, join_small
@@ -76,11 +76,11 @@ def fences(values: DataFrame, hist: DataFrame | None = None) -> DataFrame:
 def box_stats(values: DataFrame) -> DataFrame:
     """Box-plot statistics per segment: n, quartiles, whiskers and outlier count.
 
-    Quartiles and whiskers read the same per-segment histogram; it is kept
-    (memory, else disk) so the values are aggregated once, not once for the
-    fences and again for the whiskers.
+    Quartiles and whiskers read the same per-segment histogram; it is
+    written once, so the values are not aggregated for the fences and again for
+    the whiskers.
     """
-    hist = histogram(values, VALUE, groups=(SEGMENT,)).persist(StorageLevel.MEMORY_AND_DISK)
+    hist = keep(histogram(values, VALUE, groups=(SEGMENT,)))
     fc = fences(values, hist)
     v = F.col(VALUE)
     inside = (v >= F.col("_low_fence")) & (v <= F.col("_high_fence"))

@@ -113,11 +113,7 @@ def breakeven_scenarios(spark: SparkSession, full: DataFrame, excl: DataFrame, o
     seed = new_seed() if seed is None else int(seed)
     full_base = pr.pricing_base(spark, full, SUBSCRIPTIONS)
     excl_base = pr.pricing_base(spark, excl, SUBSCRIPTIONS)
-    try:
-        _write(pr.scenario_grid(full_base, excl_base, seed), f"{out}/scenario_grid")
-    finally:
-        full_base.release()
-        excl_base.release()
+    _write(pr.scenario_grid(full_base, excl_base, seed), f"{out}/scenario_grid")
     wide = spark.read.parquet(f"{out}/scenario_grid")
     _write(scenario_long(wide), f"{out}/scenario_long")
     run = spark.range(1).select(F.lit(seed).cast("bigint").alias("seed"),
@@ -166,10 +162,32 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(el.FILE).parquet(f"{table}/{name}"))
         todo_df.write.mode("append").parquet(ledger_path)
-    rows = spark.read.parquet(f"{table}/rows")
+    return loaded_rows(spark, fmt, table)
+
+
+def _current(spark: SparkSession, table: str, name: str, columns: str) -> DataFrame:
+    """Rows of ``table/name`` that belong to the latest loaded delivery of their file.
+
+    A redelivery without such rows leaves the partition of the one before in
+    place; the ledger says that it no longer counts.
+    """
+    rows = spark.read.schema(f"line_no bigint, delivered_at timestamp, {columns}, file_name string").parquet(f"{table}/{name}")
+    latest = spark.read.parquet(f"{table}/deliveries").groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
+    return rows.join(latest, on=[el.FILE, el.DELIVERED])
+
+
+def loaded_rows(spark: SparkSession, fmt: el.ExtractFormat, table: str) -> DataFrame:
+    """The current typed rows of a table that ``load_deliveries`` keeps."""
+    kinds = {"text": "string", "number": "bigint"}
+    rows = _current(spark, table, "rows", ", ".join(f"{name} {kinds[kind]}" for name, kind in fmt.columns))
     return rows.select(*el.KEY, *fmt.names)
 
 
+def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The current rejected lines of a table that ``load_deliveries`` keeps, with their reasons."""
+    return _current(spark, table, "quarantine", f"{el.LINE} string, reason string").select(*el.KEY, el.LINE, "reason")
+
+
 def load_subscription_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of the subscription extract files of ``data_dir``."""
     table = output_dir(spark, "subscription_extracts", data_dir)

@@ -1,10 +1,10 @@
 """Where jobs keep their outputs and streaming state.
 
-Jobs write their result tables below an output folder and streams keep their
-progress below a state folder; both must be shared storage that every
-executor and a restarted driver can reach.  The state folder is the
-cluster's ``spark.checkpoint.dir``; outputs go to ``paygrid.output.dir`` if
-set, else next to the state.  A session without that setting is refused,
+Jobs and streams write their tables below an output folder, with a stream's
+progress inside its table, and cut long plans at intermediate tables.  Both
+must be shared storage that every executor and a restarted driver can reach.
+Intermediate tables go to the cluster's ``spark.checkpoint.dir``; outputs go to
+``paygrid.output.dir`` if set, else next to them.  A session without that setting is refused,
 unless driver and executors are one process on one machine: then a fresh
 temporary folder is as shared as any, and a warning says that a later
 session will not find it.
@@ -66,10 +66,6 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/{job}/{tag(*inputs)}"
 
 
-def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    return f"{checkpoint_root(spark)}/paygrid-state/{job}/{tag(*inputs)}"
-
-
 def keep(df: DataFrame) -> DataFrame:
     """``df``, written to the shared folder and read back.
 

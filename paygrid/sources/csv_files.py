@@ -1,9 +1,9 @@
 """Reading extract CSV files directly (when they are not stored as line tables).
 
 Every column is read as text with an explicit schema (no type inference),
-the missing-value tokens '' and 'n/a' become NULL, and numeric columns are
-converted with ``try_cast`` so a malformed number becomes NULL instead of
-failing the job.  The CSV scan splits files across tasks like any Spark file
+the missing-value tokens '' and 'n/a' become NULL, and a row with a
+malformed number is rejected by the rules that delivered line tables follow,
+so its revenue is not lost without a trace.  The CSV scan splits files across tasks like any Spark file
 source.
 """
 
@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from paygrid.sources.extract_lines import NULL_TOKENS, ExtractFormat
+from paygrid.sources.extract_lines import NULL_TOKENS, ExtractFormat, as_number
 
 
-def read_csv_extract(spark: SparkSession, path: str, fmt: ExtractFormat) -> DataFrame:
-    """Rows of the CSV files at ``path`` (header line skipped) typed by ``fmt``."""
+def read_csv_extract(spark: SparkSession, path: str, fmt: ExtractFormat, rejected: bool = False) -> DataFrame:
+    """Rows of the CSV files at ``path`` (header line skipped) typed by ``fmt``.
+
+    With ``rejected``, the rows with a malformed number instead, as text.
+    """
     schema = StructType([StructField(name, StringType(), True) for name in fmt.names])
     raw = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
            .option("mode", "PERMISSIVE").csv(path))
-    cols = []
+    cols, fine = [], F.lit(True)
     for name, kind in fmt.columns:
         c = F.when(F.col(name).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(name))
         if kind == "number":
-            c = F.trim(c).try_cast("bigint")
+            c, ok = as_number(c)
+            fine = fine & ok
         cols.append(c.alias(name))
-    return raw.select(*cols)
+    return raw.where(~fine) if rejected else raw.where(fine).select(*cols)

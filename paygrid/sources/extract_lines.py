@@ -38,7 +38,8 @@ NULL_TOKENS = ("", "n/a")
 # Every field is matched together with the comma before it (a comma is put in
 # front of the line), so no match is empty.
 _FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
-_NUMBER = r"^-?[0-9]+$"
+# \z, since $ would also match before a final line break
+_NUMBER = r"^-?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,14 @@ def split_fields(text: Column) -> Column:
 
 
 def _trim_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.regexp_replace(c, r"^ +| +\z", "")
+
+
+def as_number(field: Column) -> tuple[Column, Column]:
+    """A text field as bigint, and whether it is missing or a whole number in ASCII digits that fits."""
+    trimmed = _trim_spaces(field)
+    number = trimmed.try_cast("bigint")
+    return number, field.isNull() | (trimmed.rlike(_NUMBER) & number.isNotNull())
 
 
 def parse(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
@@ -130,9 +138,7 @@ def parse(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
     for i, (name, kind) in enumerate(fmt.columns):
         f = F.try_element_at(F.col("_fields"), F.lit(i + 1))
         if kind == "number":
-            trimmed = _trim_spaces(f)
-            as_long = trimmed.try_cast("bigint")
-            ok = f.isNull() | (trimmed.rlike(_NUMBER) & as_long.isNotNull())
+            as_long, ok = as_number(f)
             bad = bad | ~ok
             typed.append(F.when(f.isNull(), F.lit(None).cast("bigint")).otherwise(as_long).alias(name))
         else:

@@ -69,13 +69,13 @@ ROW_KEY = "_row_key"
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_row_key``, a stable identity of each physical parquet row (file name and row index).
+    """Add ``_row_key``, a stable identity of each physical parquet row (file path and row index).
 
     Exact copies of a row get different keys, so a sample can take some
     copies and not others.  The key stays the same across reruns over the
     same files.
     """
-    return df.withColumn(ROW_KEY, F.concat_ws(":", F.col("_metadata.file_name"),
+    return df.withColumn(ROW_KEY, F.concat_ws(":", F.col("_metadata.file_path"),
                                               F.col("_metadata.row_index").cast("string")))
 
 

@@ -12,13 +12,14 @@ deliveries form the quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paygrid.operators.joins import join_small
-from paygrid.plans.storage import output_dir, state_dir
+from paygrid.plans.storage import output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import EXTRACT_FILES_TABLE, read_extract_table, stream_path
-from paygrid.streaming.state import BATCH, batch_writer, run_available
+from paygrid.streaming.state import BATCH, batch_writer, progress_dir, run_available
 
 
 def current_rows(parsed: DataFrame, fmt: el.ExtractFormat, status: str = "loaded") -> DataFrame:
@@ -39,7 +40,7 @@ def stream_extract_lines(spark: SparkSession, source: str, schema, fmt: el.Extra
     run_available(writer, checkpoint)
     try:
         parsed = spark.read.parquet(table).drop(BATCH)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], "file_name string, delivered_at timestamp, line_no bigint, "
                                      + ", ".join(f"{n} {'bigint' if k == 'number' else 'string'}"
                                                  for n, k in fmt.columns))
@@ -49,7 +50,7 @@ def stream_extract_lines(spark: SparkSession, source: str, schema, fmt: el.Extra
 def _stream(spark: SparkSession, data_dir: str, fmt: el.ExtractFormat, job: str) -> DataFrame:
     schema = read_extract_table(spark, data_dir, EXTRACT_FILES_TABLE).schema
     return stream_extract_lines(spark, stream_path(data_dir, EXTRACT_FILES_TABLE), schema, fmt,
-                                output_dir(spark, job, data_dir), state_dir(spark, job, data_dir))
+                                output_dir(spark, job, data_dir), progress_dir(output_dir(spark, job, data_dir)))
 
 
 def stream_subscription_extracts_query(spark: SparkSession, data_dir: str) -> DataFrame:

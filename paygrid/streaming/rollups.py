@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paygrid.operators import redistribute as rd
-from paygrid.plans.storage import output_dir, state_dir
+from paygrid.plans.storage import output_dir
 from paygrid.sources.tables import (
     ACTIVITY,
     ACTIVITY_TABLE,
@@ -26,7 +26,7 @@ from paygrid.sources.tables import (
     read_extract_table,
     stream_path,
 )
-from paygrid.streaming.state import batch_writer, latest_per_key, read_batches, run_available
+from paygrid.streaming.state import batch_writer, latest_per_key, progress_dir, read_batches, run_available
 
 CLEAN = "clean"
 UNTRACKED = "untracked"
@@ -79,7 +79,7 @@ def activity_rollup_stream_query(spark: SparkSession, data_dir: str) -> DataFram
     schema = read_extract_table(spark, data_dir, ACTIVITY_TABLE).schema
     return stream_activity_rollup(spark, stream_path(data_dir, ACTIVITY_TABLE), schema,
                                   output_dir(spark, "activity_rollup_stream", data_dir),
-                                  state_dir(spark, "activity_rollup_stream", data_dir))
+                                  progress_dir(output_dir(spark, "activity_rollup_stream", data_dir)))
 
 
 SOURCES = ((SUBSCRIPTION_TABLE, SUBSCRIPTIONS), (SUBSCRIPTION_EXCL_TABLE, SUBSCRIPTIONS), (ACTIVITY_TABLE, ACTIVITY))
@@ -105,7 +105,7 @@ def untracked_revenue_stream_query(spark: SparkSession, data_dir: str) -> DataFr
         streams.append((name, spark.readStream.schema(schema).parquet(stream_path(data_dir, name)), spec))
     table = output_dir(spark, "untracked_revenue_stream", data_dir)
     writer = untracked_state(streams).writeStream.outputMode("update").foreachBatch(batch_writer(table))
-    run_available(writer, state_dir(spark, "untracked_revenue_stream", data_dir))
+    run_available(writer, progress_dir(table))
     batches = read_batches(spark, table, "source string, null_id_rows bigint, untracked_revenue bigint")
     state = latest_per_key(batches, ["source"], ["null_id_rows", "untracked_revenue"])
     names = spark.createDataFrame([(n,) for n, _ in SOURCES], "source string")

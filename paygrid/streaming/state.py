@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +30,11 @@ def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
+def progress_dir(table: str) -> str:
+    """Where a stream keeps its progress: inside its output, so that neither can be lost without the other."""
+    return f"{table}/_progress"
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now in as many micro-batches as needed, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -41,7 +47,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All batch folders of ``table`` with their ``batch`` id (empty if nothing was written yet)."""
     try:
         return spark.read.parquet(table)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], f"{schema}, {BATCH} int")
 
 

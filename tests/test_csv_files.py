@@ -19,4 +19,5 @@ def test_null_tokens_and_numbers(spark):
     assert ("SP1", "Digital, trial", 12, None) in got
     assert ("SP2", None, None, 7) in got
     assert (None, "Print", None, 3) in got
-    assert ("SP4", None, None, 4) in got
+    assert len(got) == 3
+    assert [tuple(r) for r in read_csv_extract(spark, folder, el.SUBSCRIPTION_FILES, rejected=True).collect()] == [("SP4", "n/a", "abc", "4")]

@@ -138,3 +138,10 @@ def test_odd_lines(spark):
     assert (parsed[4].status, parsed[4].reason) == ("rejected", "bad_number")
     assert (parsed[5].status, parsed[5].product_category_end, parsed[5].total_revenue) == ("loaded", "N/A", -4)
     assert (parsed[6].status, parsed[6].reason) == ("rejected", "field_count")
+
+
+def test_number_followed_by_a_carriage_return_is_rejected(spark):
+    # made-up line that ends in two carriage returns: one belongs to the line end, one to the field
+    line = [("subs_extract_dddddddddd.csv", 2, "SP1,Print,3,4\r\r", None)]
+    parsed = el.parse(spark.createDataFrame(line, "file_name string, line_no bigint, line string, delivered_at timestamp"), el.SUBSCRIPTION_FILES)
+    assert [(r.status, r.reason) for r in parsed.collect()] == [("rejected", "bad_number")]

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from paygrid.plans.pricing import key_values_subs_query
 from paygrid.operators import pricing as pr
 from paygrid.operators import profiles as pf
 from paygrid.plans import concentration, extracts, jobs, segments
@@ -15,6 +16,8 @@ from paygrid.plans.storage import output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import SUBSCRIPTIONS
 
+SUBSCRIPTION_SCHEMA = "splus_id string, product_category_end string, impressions long, total_revenue long"
+
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -87,3 +90,30 @@ def test_loader_loads_each_delivery_once_and_redelivery_replaces(spark):
     assert sorted(r.splus_id for r in rows.collect()) == ["SP3", "SP8", "SP9"]
     quarantined = spark.read.parquet(out + "/quarantine").collect()
     assert [(r.line_no, r.reason) for r in quarantined] == [(2, "bad_number")]
+
+
+def test_loader_drops_rows_and_bad_lines_that_a_redelivery_replaced(spark):
+    # made-up extract file: only bad lines at first, then good ones, then only bad ones again
+    times = [datetime.datetime(2026, 1, day, 8, 0) for day in (5, 6, 7)]
+    bodies = ["SP1,Print,x,1", "SP1,Print,2,1", "SP1,Print,2"]
+    out = os.path.join(tempfile.mkdtemp(prefix="loader-"), "t")
+    lines, seen = [], []
+    for at, body in zip(times, bodies):
+        lines += [("subs_extract_cccccccccc.csv", 1, el.SUBSCRIPTION_FILES.header, at), ("subs_extract_cccccccccc.csv", 2, body, at)]
+        frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string, delivered_at timestamp")
+        rows = jobs.load_deliveries(spark, frame, el.SUBSCRIPTION_FILES, out)
+        seen.append((rows.count(), [r.reason for r in jobs.quarantined_lines(spark, out).collect()]))
+    assert seen == [(0, ["bad_number"]), (1, []), (0, ["field_count"])]
+
+
+def test_results_follow_a_replaced_table(spark):
+    # made-up extract: the same totals with the labels swapped
+    folder = tempfile.mkdtemp(prefix="replaced-")
+    found = []
+    for labels in (("Print", "Digital"), ("Digital", "Print")):
+        frame = spark.createDataFrame([("SP1", labels[0], 5, 10), ("SP2", labels[1], 5, 30)], SUBSCRIPTION_SCHEMA)
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{folder}/subscriber_revenue.parquet")
+        spark.catalog.refreshByPath(folder)
+        found.append(key_values_subs_query(spark, folder).collect())
+    assert found[0] != found[1]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0
