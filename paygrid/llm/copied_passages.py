@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +66,24 @@ def _index(blocks: int):
     return run
 
 
-def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows of one block that a document with a smaller id has too, as ranks among their document's windows there."""
-    received = list(batches)
-    if not sum(map(len, received)):
-        return
-    group = pa.Table.from_batches(received)
-    ids, tags, counts, raw = (np.frombuffer(b"".join(group.column(c).to_pylist()), dtype=t) for c, t in (("ids", np.int64), ("tags", np.int32), ("counts", np.uint32), ("hashes", np.uint8)))
+def _unpack(rows: list[pa.RecordBatch], kinds: dict[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(v for batch in rows for v in batch.column(c).to_pylist()), dtype=t) for c, t in kinds.items()]
+
+
+def _look_up(blocks: int):
+    """The windows of one block that a document with a smaller id has too, as ranks among their document's windows there.
+
+    One row for each partition of documents that the matches go to.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = [b for b in batches if len(b)]
+        if received:
+            yield _matches(received, blocks)
+    return run
+
+
+def _matches(received: list[pa.RecordBatch], blocks: int) -> pa.RecordBatch:
+    ids, tags, counts, raw = _unpack(received, {"ids": np.int64, "tags": np.int32, "counts": np.uint32, "hashes": np.uint8})
     hashes = np.zeros((len(raw) // 7, 8), dtype=np.uint8)
     hashes[:, :7] = raw.reshape(-1, 7)
     hashes = hashes.view(np.uint64).ravel()
@@ -82,10 +94,38 @@ def _look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     earliest = np.repeat(np.minimum.reduceat(owner, first), np.diff(first, append=len(owner)))
     copied = np.sort(order[owner > earliest])
     begins = np.cumsum(counts) - counts
-    docs, sizes = np.unique(doc[copied], return_counts=True)
     ranks = (copied - begins[doc[copied]]).astype(np.uint32)
-    yield pa.RecordBatch.from_arrays([pa.array(ids[docs], mask=ids[docs] == _NO_ID), pa.array(tags[docs]), pa.array(np.full(len(docs), group["block"][0].as_py(), np.int32)), _binary(ranks, sizes * 4)],
-                                     names=["doc_id", "tag", "block", "ranks"])
+    docs, sizes = np.unique(doc[copied], return_counts=True)
+    to = (ids[docs] % blocks + tags[docs] % blocks) % blocks
+    by_part = np.argsort(to, kind="stable")
+    ranks = ranks[np.argsort(np.repeat(to, sizes), kind="stable")]
+    parts, many = np.unique(to, return_counts=True)
+    sizes = sizes[by_part]
+    columns = [pa.array(parts.astype(np.int32)), pa.array(np.full(len(parts), received[0].column("block")[0].as_py(), np.int32)), _binary(ids[docs][by_part], many * 8), _binary(tags[docs][by_part], many * 4),
+               _binary(sizes.astype(np.uint32), many * 4), _binary(ranks, np.bincount(np.repeat(np.arange(len(parts)), many), weights=sizes, minlength=len(parts)).astype(np.int64) * 4)]
+    return pa.RecordBatch.from_arrays(columns, names=["to", "block", "ids", "tags", "counts", "ranks"])
+
+
+class _Found:
+    """The matches of one partition's documents."""
+
+    def __init__(self, received: list[pa.RecordBatch]):
+        ids, tags, self._counts, self._ranks = _unpack(received, {"ids": np.int64, "tags": np.int32, "counts": np.uint32, "ranks": np.uint32})
+        docs = [len(v) // 8 for batch in received for v in batch.column("ids").to_pylist()]
+        self._block = np.repeat(np.array([v for batch in received for v in batch.column("block").to_pylist()], dtype=np.int64), docs)
+        self._begin = np.cumsum(self._counts, dtype=np.int64) - self._counts
+        order = np.lexsort((tags, ids))
+        changes = np.flatnonzero(np.append(True, (np.diff(ids[order]) != 0) | (np.diff(tags[order]) != 0))) if len(ids) else []
+        self._entries = {(int(ids[e[0]]), int(tags[e[0]])): e for e in np.split(order, changes[1:]) if len(e)}
+
+    def __contains__(self, doc: tuple[int, int]) -> bool:
+        return doc in self._entries
+
+    def places(self, doc: tuple[int, int], distinct: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Which of the document's ``distinct`` windows match."""
+        entries = self._entries[doc]
+        base = np.searchsorted(distinct, edges[self._block[entries]])
+        return np.concatenate([b + self._ranks[self._begin[e]:self._begin[e] + self._counts[e]].astype(np.int64) for b, e in zip(base, entries)])
 
 
 def factors(matches: np.ndarray) -> list[tuple[int, int]]:
@@ -104,17 +144,23 @@ def _remove(blocks: int):
     edges = _edges(blocks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            marked = batch.column("matches").is_valid()
-            found = _distinct_windows(batch.column("text").filter(marked))
+        received, known = [], None
+        for both in slices(batches):
+            is_match = both.column("block").is_valid()
+            received.append(both.filter(is_match))
+            batch = both.filter(pc.invert(is_match))
+            if not len(batch):
+                continue
+            known = known or _Found(received)  # matches stand before all documents
+            docs = list(zip(batch.column("doc_id").fill_null(_NO_ID).to_pylist(), batch.column("tag").to_pylist()))
+            found = _distinct_windows(batch.column("text").filter(pa.array([d in known for d in docs])))
             rows = []
-            for text, matches in zip(batch.column("text").to_pylist(), batch.column("matches").to_pylist()):
+            for doc, text in zip(docs, batch.column("text").to_pylist()):
                 words, copied = (text or "").encode().split(), []
-                if matches:
+                if doc in known:
                     distinct, place = next(found)
                     hit = np.zeros(len(distinct), dtype=bool)
-                    for m in matches:
-                        hit[np.searchsorted(distinct, edges[m["block"]]) + np.frombuffer(m["ranks"], dtype=np.uint32).astype(np.int64)] = True
+                    hit[known.places(doc, distinct, edges)] = True
                     copied = factors(hit[place])
                 kept = words
                 if copied:
@@ -142,10 +188,11 @@ def remove_copied_passages(docs: DataFrame) -> DataFrame:
     # the tag tells rows apart that repeat a doc_id with another text
     texts = docs.select("doc_id", "text", F.shiftright(F.xxhash64("text"), 32).cast("int").alias("tag"))
     index = texts.mapInArrow(_index(blocks), "block int, ids binary, tags binary, counts binary, hashes binary").repartitionById(blocks, F.col("block"))
-    matches = index.mapInArrow(_look_up, "doc_id long, tag int, block int, ranks binary")
-    by_text = matches.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("block", "ranks")).alias("matches")).withColumnsRenamed({"doc_id": "id", "tag": "text_tag"})
-    joined = texts.join(by_text.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(by_text["id"]) & (texts["tag"] == by_text["text_tag"]), "left")
-    return joined.select("doc_id", "text", "matches").mapInArrow(_remove(blocks), "doc_id long, n_words long, n_removed long, kept_text string, copied array<struct<first:int,words:int>>")
+    matches = index.mapInArrow(_look_up(blocks), "to int, block int, ids binary, tags binary, counts binary, ranks binary")
+    part = F.expr(f"cast((pmod(coalesce(doc_id, {_NO_ID}), {blocks}) + pmod(tag, {blocks})) % {blocks} as int)")
+    # a document and its matches meet in one partition, the matches first
+    together = texts.withColumn("to", part).unionByName(matches, allowMissingColumns=True).repartitionById(blocks, F.col("to")).sortWithinPartitions(F.col("block").isNull())
+    return together.drop("to").mapInArrow(_remove(blocks), "doc_id long, n_words long, n_removed long, kept_text string, copied array<struct<first:int,words:int>>")
 
 
 def remove_copied_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
