@@ -24,7 +24,7 @@ from paygrid.operators import redistribute as rd
 from paygrid.operators import segments as sg
 from paygrid.operators.reshape import scenario_long
 from paygrid.plans.concentration import SEGMENT_DIVIDER
-from paygrid.plans.storage import checkpoint_root, output_dir
+from paygrid.plans.storage import keep, output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import (
     ACTIVITY,
@@ -135,33 +135,33 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat
     """Load the latest delivery of every file of ``fmt`` into ``table``, each delivery once.
 
     The typed rows and the quarantined lines are partitioned by file name; a
-    delivery that is new (not in the ledger) overwrites its file's partition,
-    so a redelivery replaces the earlier load.  The ledger is appended only
-    after the rows are written: a run that stops in between loads the same
-    deliveries again into the same partitions, without duplicates.
+    file's newest delivery overwrites its partition if the ledger lacks it, so
+    a redelivery replaces the earlier load.  An older delivery that arrives
+    late is only noted in the ledger, which lists every delivery seen.  It is
+    appended after the rows are written: a run that stops in between loads the
+    same deliveries again into the same partitions, without duplicates.
     Returns the current typed rows.
     """
     ledger_path = f"{table}/deliveries"
-    latest = el.of_format(lines, fmt).groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
+    seen = el.of_format(lines, fmt).select(el.FILE, el.DELIVERED).distinct()
     try:
         done = spark.read.parquet(ledger_path)
-        todo = latest.join(done, on=[el.FILE, el.DELIVERED], how="left_anti")
     except AnalysisException:
         # no ledger yet: nothing was loaded before
-        todo = latest
-    # The to-do list (one row per delivery) is frozen in the shared checkpoint folder, so the rows
-    # written and the ledger appended below describe the same deliveries; it stays distributed and
-    # Spark picks the join strategy from its real size.
-    checkpoint_root(spark)
-    todo_df = todo.checkpoint(eager=True)
-    if not todo_df.isEmpty():
-        new_lines = lines.join(todo_df, on=[el.FILE, el.DELIVERED])
+        done = spark.createDataFrame([], seen.schema)
+    # Written once, so that the rows and the ledger describe the same deliveries; Spark knows the
+    # written table's size and picks the join strategy from it.
+    new = keep(seen.join(done, on=[el.FILE, el.DELIVERED], how="left_anti"))
+    if not new.isEmpty():
+        latest = new.unionByName(done).groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
+        todo = keep(new.join(latest, on=[el.FILE, el.DELIVERED], how="left_semi"))
+        new_lines = lines.join(todo, on=[el.FILE, el.DELIVERED])
         parsed = el.parse(new_lines, fmt)
         for status, name, cols in (("loaded", "rows", fmt.names), ("rejected", "quarantine", [el.LINE, "reason"])):
             part = parsed.where(F.col("status") == status).select(*el.KEY, *cols)
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(el.FILE).parquet(f"{table}/{name}"))
-        todo_df.write.mode("append").parquet(ledger_path)
+        new.write.mode("append").parquet(ledger_path)
     return loaded_rows(spark, fmt, table)
 
 
@@ -188,6 +188,32 @@ def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
     return _current(spark, table, "quarantine", f"{el.LINE} string, reason string").select(*el.KEY, el.LINE, "reason")
 
 
+def file_summary(spark: SparkSession, fmt: el.ExtractFormat, table: str) -> DataFrame:
+    """What each file of a table that ``load_deliveries`` keeps now holds: one row per file, also without valid lines."""
+    user, revenue = fmt.names[0], F.col("total_revenue").cast("decimal(19,0)")
+    files = spark.read.parquet(f"{table}/deliveries").groupBy(el.FILE).agg(
+        F.max(el.DELIVERED).alias(el.DELIVERED), F.countDistinct(el.DELIVERED).alias("deliveries"))
+    held = loaded_rows(spark, fmt, table).groupBy(el.FILE).agg(
+        F.count(F.lit(1)).alias("loaded_rows"), F.sum(revenue).alias("revenue"),
+        F.sum(F.when(F.col(user).isNull(), revenue)).alias("untracked_revenue"))
+    bad = quarantined_lines(spark, table).groupBy(el.FILE).agg(F.count(F.lit(1)).alias("rejected_rows"))
+    kinds = {"loaded_rows": "bigint", "rejected_rows": "bigint", "revenue": "decimal(38,0)", "untracked_revenue": "decimal(38,0)"}
+    return files.join(held, el.FILE, "left").join(bad, el.FILE, "left").select(
+        el.FILE, F.lit(fmt.kind).alias("kind"), el.DELIVERED, "deliveries",
+        *[F.coalesce(c, F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
+def load_extract_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring new deliveries of both kinds of file into their tables and report what each file holds."""
+    lines = read_extract_table(spark, data_dir, EXTRACT_FILES_TABLE)
+    parts = []
+    for fmt, job in ((el.SUBSCRIPTION_FILES, "subscription_extracts"), (el.ACTIVITY_FILES, "activity_extracts")):
+        table = output_dir(spark, job, data_dir)
+        load_deliveries(spark, lines, fmt, table)
+        parts.append(file_summary(spark, fmt, table))
+    return parts[0].unionByName(parts[1])
+
+
 def load_subscription_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of the subscription extract files of ``data_dir``."""
     table = output_dir(spark, "subscription_extracts", data_dir)

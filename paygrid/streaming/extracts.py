@@ -12,14 +12,13 @@ deliveries form the quarantine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from paygrid.operators.joins import join_small
 from paygrid.plans.storage import output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import EXTRACT_FILES_TABLE, read_extract_table, stream_path
-from paygrid.streaming.state import BATCH, batch_writer, progress_dir, run_available
+from paygrid.streaming.state import FILES_PER_BATCH, batch_writer, progress_dir, read_batches, run_available
 
 
 def current_rows(parsed: DataFrame, fmt: el.ExtractFormat, status: str = "loaded") -> DataFrame:
@@ -33,24 +32,21 @@ def current_rows(parsed: DataFrame, fmt: el.ExtractFormat, status: str = "loaded
 
 
 def stream_extract_lines(spark: SparkSession, source: str, schema, fmt: el.ExtractFormat, table: str,
-                         checkpoint: str) -> DataFrame:
-    """Parse every line available at ``source`` into ``table`` and return the current typed rows."""
-    lines = spark.readStream.schema(schema).parquet(source)
+                         checkpoint: str, status: str = "loaded") -> DataFrame:
+    """Parse every line available at ``source`` into ``table`` and return the current rows of ``status``."""
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
     writer = lines.writeStream.foreachBatch(batch_writer(table, lambda b: el.parse(b, fmt)))
     run_available(writer, checkpoint)
-    try:
-        parsed = spark.read.parquet(table).drop(BATCH)
-    except AnalysisException:
-        return spark.createDataFrame([], "file_name string, delivered_at timestamp, line_no bigint, "
-                                     + ", ".join(f"{n} {'bigint' if k == 'number' else 'string'}"
-                                                 for n, k in fmt.columns))
-    return current_rows(parsed, fmt)
+    fields = ", ".join(f"{name} {'bigint' if kind == 'number' else 'string'}" for name, kind in fmt.columns)
+    parsed = read_batches(spark, table, f"file_name string, delivered_at timestamp, line_no bigint, line string, "
+                                        f"status string, reason string, {fields}")
+    return current_rows(parsed, fmt, status)
 
 
-def _stream(spark: SparkSession, data_dir: str, fmt: el.ExtractFormat, job: str) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, fmt: el.ExtractFormat, job: str, status: str = "loaded") -> DataFrame:
     schema = read_extract_table(spark, data_dir, EXTRACT_FILES_TABLE).schema
-    return stream_extract_lines(spark, stream_path(data_dir, EXTRACT_FILES_TABLE), schema, fmt,
-                                output_dir(spark, job, data_dir), progress_dir(output_dir(spark, job, data_dir)))
+    table = output_dir(spark, job, data_dir)
+    return stream_extract_lines(spark, stream_path(data_dir, EXTRACT_FILES_TABLE), schema, fmt, table, progress_dir(table), status)
 
 
 def stream_subscription_extracts_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +57,9 @@ def stream_subscription_extracts_query(spark: SparkSession, data_dir: str) -> Da
 def stream_activity_extracts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cookie rows kept current by a restartable stream over the delivered lines."""
     return _stream(spark, data_dir, el.ACTIVITY_FILES, "stream_activity_extracts")
+
+
+def stream_extract_quarantine_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines of the latest deliveries of both kinds of file, from the tables that the two loaders keep."""
+    return _stream(spark, data_dir, el.SUBSCRIPTION_FILES, "stream_subscription_extracts", "rejected").unionByName(
+        _stream(spark, data_dir, el.ACTIVITY_FILES, "stream_activity_extracts", "rejected"))

@@ -26,7 +26,7 @@ from paygrid.sources.tables import (
     read_extract_table,
     stream_path,
 )
-from paygrid.streaming.state import batch_writer, latest_per_key, progress_dir, read_batches, run_available
+from paygrid.streaming.state import FILES_PER_BATCH, batch_writer, latest_per_key, progress_dir, read_batches, run_available
 
 CLEAN = "clean"
 UNTRACKED = "untracked"
@@ -66,7 +66,7 @@ _STATE_SCHEMA = "kind string, {id} string, {seg} string, r bigint, rows bigint,
 def stream_activity_rollup(spark: SparkSession, source: str, schema, table: str, checkpoint: str,
                            spec: ExtractSpec = ACTIVITY) -> DataFrame:
     """Run the rollup stream over everything available at ``source`` and return the current adjusted rollup."""
-    rows = spark.readStream.schema(schema).parquet(source)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(source)
     writer = rollup_state(rows, spec).writeStream.outputMode("update").foreachBatch(batch_writer(table))
     run_available(writer, checkpoint)
     batches = read_batches(spark, table, _STATE_SCHEMA.format(id=spec.id_col, seg=spec.segment_col))
@@ -102,7 +102,7 @@ def untracked_revenue_stream_query(spark: SparkSession, data_dir: str) -> DataFr
     streams = []
     for name, spec in SOURCES:
         schema = read_extract_table(spark, data_dir, name).schema
-        streams.append((name, spark.readStream.schema(schema).parquet(stream_path(data_dir, name)), spec))
+        streams.append((name, spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(stream_path(data_dir, name)), spec))
     table = output_dir(spark, "untracked_revenue_stream", data_dir)
     writer = untracked_state(streams).writeStream.outputMode("update").foreachBatch(batch_writer(table))
     run_available(writer, progress_dir(table))

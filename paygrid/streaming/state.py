@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 BATCH = "batch"
+# Most files that one micro-batch reads, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
 
 
 def batch_writer(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -106,6 +106,30 @@ def test_loader_drops_rows_and_bad_lines_that_a_redelivery_replaced(spark):
     assert seen == [(0, ["bad_number"]), (1, []), (0, ["field_count"])]
 
 
+def test_loading_in_any_order_of_runs_gives_the_same_summary(spark):
+    # made-up extract files: one delivered twice, one with bad lines only, one of another name
+    early, late = (datetime.datetime(2026, 1, day, 8, 0) for day in (5, 9))
+    old = [("subs_extract_dddddddddd.csv", 1, "SP1,Print,1,7", early)]
+    new = [("subs_extract_dddddddddd.csv", 1, ",Print,1,4", late), ("subs_extract_dddddddddd.csv", 2, "SP2,Print,1,5", late),
+           ("subs_extract_dddddddddd.csv", 3, "SP2,Print,1,5", late), ("subs_extract_dddddddddd.csv", 4, "SP2,Print", late),
+           ("subs_extract_eeeeeeeeee.csv", 1, "SP2,Print", late), ("notes.csv", 1, "SP3,Print,1,1", late)]
+    expected = [("subs_extract_dddddddddd.csv", "subs", late, 2, 3, 1, 14, 4), ("subs_extract_eeeeeeeeee.csv", "subs", late, 1, 0, 1, 0, 0)]
+    for runs in ([old + new], [old, new], [new, old], [new, old, old + new]):
+        out = os.path.join(tempfile.mkdtemp(prefix="loader-"), "t")
+        for lines in runs:
+            frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string, delivered_at timestamp")
+            jobs.load_deliveries(spark, frame, el.SUBSCRIPTION_FILES, out)
+        assert sorted(tuple(r) for r in jobs.file_summary(spark, el.SUBSCRIPTION_FILES, out).collect()) == expected
+
+
+def test_load_extract_files_job_agrees_with_the_loads(spark, small_dir):
+    for _ in range(2):
+        got = jobs.load_extract_files_job(spark, small_dir)
+        per_file = {r.file_name: (r.delivered_at, r.loaded_rows, r.rejected_rows) for r in got.collect()}
+        summary = extracts.extract_delivery_summary_query(spark, small_dir).where("not superseded").collect()
+        assert per_file == {r.file_name: (r.delivered_at, r.loaded_lines, r.rejected_lines) for r in summary}
+
+
 def test_results_follow_a_replaced_table(spark):
     # made-up extract: the same totals with the labels swapped
     folder = tempfile.mkdtemp(prefix="replaced-")

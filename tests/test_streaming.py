@@ -38,6 +38,12 @@ def test_extract_streams_equal_batch_loads(spark, small_dir):
                  extracts.load_activity_extracts_query(spark, small_dir))
 
 
+def test_quarantine_stream_equals_batch_and_reruns(spark, small_dir):
+    batch = extracts.extract_quarantine_query(spark, small_dir)
+    assert _same(sx.stream_extract_quarantine_query(spark, small_dir), batch)
+    assert _same(sx.stream_extract_quarantine_query(spark, small_dir), batch)
+
+
 def test_rollup_revised_as_rows_arrive(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/cookie_activity.parquet")
     src = tempfile.mkdtemp(prefix="arrivals-")
