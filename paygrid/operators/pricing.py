@@ -34,7 +34,7 @@ from paygrid.operators.quantiles import (
     grid_probabilities,
     histogram,
 )
-from paygrid.operators.ranking import Cumulative, cumulative_histogram
+from paygrid.operators.ranking import Cumulative, cumulative_histogram, running_totals
 from paygrid.operators.sampling import DEFAULT_SEED, sample_sums
 from paygrid.sources.tables import ROW_KEY, ExtractSpec
 
@@ -179,6 +179,41 @@ def breakeven_everyone(base: PricingBase) -> DataFrame:
     return grid.join(t, on="k").select("percentile", _mean_price("_sum", "_cnt").alias("price"))
 
 
+def price_outcomes(base: PricingBase) -> DataFrame:
+    """Gain or loss of every price of the everyone-pays model at every adoption level that may follow.
+
+    One row per pair of grid levels above 0: the price is planned for one
+    level, adopters and their lost revenue are those of the other.
+    """
+    grid = base.grid().where("k > 0")
+    actual = grid.join(band_totals(base.hist, V, base.thresholds("all", "p_top"),
+                                   {"adopters": F.col("n"), "lost_revenue": F.col(V) * F.col("n")}, grid), on="k")
+    actual = actual.select(F.col("percentile").alias("actual_percentile"), "adopters", "lost_revenue")
+    planned = breakeven_everyone(base).where("percentile > 0").withColumnRenamed("percentile", "planned_percentile")
+    # 100 levels on either side
+    return planned.crossJoin(F.broadcast(actual)).select(
+        "planned_percentile", "actual_percentile", "price", "adopters", "lost_revenue",
+        (F.col("price") * F.col("adopters") - F.col("lost_revenue")).alias("net_revenue"))
+
+
+def print_digital_similarity(base: PricingBase) -> DataFrame:
+    """How far the revenue distributions of Print and Digital rows lie apart.
+
+    One row per adjusted revenue of either category, with the share of each
+    category's rows at or below it and the gap between the shares.
+    """
+    hist = base.hist.where("n_print + n_digital > 0").select(V, "n_print", "n_digital")
+    totals = hist.agg(F.sum("n_print").alias("_print"), F.sum("n_digital").alias("_digital"))
+    upto = running_totals(hist, [F.col(V)], ["n_print", "n_digital"]).crossJoin(F.broadcast(totals))
+
+    def share(of: str):
+        return F.when(F.col(f"_{of}") > 0, (F.col(f"n_{of}_before") + F.col(f"n_{of}")) / F.col(f"_{of}"))
+
+    return upto.select(F.col(V).alias("revenue"), F.col("n_print").alias("print_rows"), F.col("n_digital").alias("digital_rows"),
+                       share("print").alias("print_share"), share("digital").alias("digital_share")) \
+        .withColumn("gap", F.abs(F.col("print_share") - F.col("digital_share")))
+
+
 def breakeven_matching_print(base: PricingBase) -> DataFrame:
     """Mean of the top share p of Digital values after Print revenue is moved onto them."""
     grid = base.grid()

@@ -41,6 +41,17 @@ def duplicate_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+def differing_rows(full: DataFrame, reduced: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct rows that occur a different number of times in two tables, with both counts (NULLs equal).
+
+    Both tables go through one aggregate, so many copies of a row shrink to one before the shuffle.
+    """
+    both = full.select(*cols, F.lit(1).alias("_full"), F.lit(0).alias("_reduced")).unionAll(
+        reduced.select(*cols, F.lit(0).alias("_full"), F.lit(1).alias("_reduced")))
+    counted = both.groupBy(*cols).agg(F.sum("_full").alias("full_copies"), F.sum("_reduced").alias("excl_copies"))
+    return counted.where(F.col("full_copies") != F.col("excl_copies"))
+
+
 def without_top_accounts(df: DataFrame, spec: ExtractSpec, top: int = 100) -> DataFrame:
     """All rows except the ``top`` largest accounts by revenue; NULL-id rows are always kept.
 

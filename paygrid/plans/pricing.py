@@ -109,6 +109,16 @@ def share_of_revenue_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.share_of_revenue(subscription_base(spark, data_dir))
 
 
+def price_outcome_grid_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gain or loss when a price set for one adoption level meets another (extract without organisations)."""
+    return pr.price_outcomes(subscription_base(spark, data_dir, SUBSCRIPTION_EXCL_TABLE))
+
+
+def print_digital_similarity_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue distributions of Print and Digital rows beside each other (full extract)."""
+    return pr.print_digital_similarity(subscription_base(spark, data_dir))
+
+
 def top_fraction_query(spark: SparkSession, data_dir: str, p: float = 0.1) -> DataFrame:
     """Rows in the top tenth of adjusted revenue: adj >= q(1 - p)."""
     return pr.fraction_rows(subscription_base(spark, data_dir), 1.0 - p, "top")
@@ -299,3 +309,23 @@ PRINT_SUBSET_SQL = _adj("subscriber_revenue") + \
 FILTER_PRINT_DIGITAL_SQL = _adj("subscriber_revenue") + \
     """SELECT splus_id, product_category_end, impressions, adjusted_total_revenue FROM adj
 WHERE product_category_end IN ('Print', 'Digital')"""
+
+PRICE_OUTCOME_GRID_SQL = _adj("subscriber_revenue_excl_top100") + _all_vals() + _thresholds("th", "allv", _TOP) + """,
+level AS (
+  SELECT th.p, COUNT(*) AS adopters, CAST(SUM(adjusted_total_revenue) AS BIGINT) AS lost,
+         CAST(round_even(SUM(adjusted_total_revenue)::DOUBLE / COUNT(*), 0) AS BIGINT) AS price
+  FROM th JOIN adj ON adjusted_total_revenue >= th.th WHERE th.p > 0 GROUP BY th.p)
+SELECT a.p AS planned_percentile, b.p AS actual_percentile, a.price, b.adopters, b.lost AS lost_revenue,
+       a.price * b.adopters - b.lost AS net_revenue
+FROM level a, level b"""
+
+PRINT_DIGITAL_SIMILARITY_SQL = _adj("subscriber_revenue") + """,
+per AS (
+  SELECT adjusted_total_revenue AS revenue, COUNT(*) FILTER (WHERE product_category_end = 'Print') AS print_rows,
+         COUNT(*) FILTER (WHERE product_category_end = 'Digital') AS digital_rows
+  FROM adj WHERE product_category_end IN ('Print', 'Digital') GROUP BY 1),
+shares AS (
+  SELECT *, SUM(print_rows) OVER (ORDER BY revenue)::DOUBLE / NULLIF(SUM(print_rows) OVER (), 0)::DOUBLE AS print_share,
+         SUM(digital_rows) OVER (ORDER BY revenue)::DOUBLE / NULLIF(SUM(digital_rows) OVER (), 0)::DOUBLE AS digital_share
+  FROM per)
+SELECT *, abs(print_share - digital_share) AS gap FROM shares"""

@@ -12,6 +12,7 @@ from paygrid.operators import profiles as pf
 from paygrid.sources.tables import (
     ACTIVITY,
     ACTIVITY_TABLE,
+    SUBSCRIPTION_EXCL_TABLE,
     SUBSCRIPTION_TABLE,
     SUBSCRIPTIONS,
     read_extract_table,
@@ -38,6 +39,12 @@ def derive_excl_top100_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.without_top_accounts(read_extract_table(spark, data_dir, SUBSCRIPTION_TABLE), SUBSCRIPTIONS)
 
 
+def compare_subscription_extracts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row in which the full extract and the one without organisation accounts differ."""
+    return pf.differing_rows(read_extract_table(spark, data_dir, SUBSCRIPTION_TABLE),
+                             read_extract_table(spark, data_dir, SUBSCRIPTION_EXCL_TABLE), list(SUBSCRIPTIONS.columns))
+
+
 CATEGORY_LABEL_PROFILE_SQL = """
 SELECT product_category_end, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE splus_id IS NULL) AS null_id_rows,
@@ -67,3 +74,11 @@ SELECT splus_id, product_category_end, impressions, total_revenue FROM (
 WHERE rn > 100
 UNION ALL
 SELECT splus_id, product_category_end, impressions, total_revenue FROM subscriber_revenue WHERE splus_id IS NULL"""
+
+COMPARE_SUBSCRIPTION_EXTRACTS_SQL = """
+SELECT splus_id, product_category_end, impressions, total_revenue,
+       CAST(SUM(f) AS BIGINT) AS full_copies, CAST(SUM(e) AS BIGINT) AS excl_copies
+FROM (SELECT splus_id, product_category_end, impressions, total_revenue, 1 AS f, 0 AS e FROM subscriber_revenue
+      UNION ALL
+      SELECT splus_id, product_category_end, impressions, total_revenue, 0, 1 FROM subscriber_revenue_excl_top100)
+GROUP BY splus_id, product_category_end, impressions, total_revenue HAVING SUM(f) <> SUM(e)"""

@@ -23,6 +23,8 @@ CASES = [
      q.REDISTRIBUTE_PRINT_TO_DIGITAL_EXCL_SQL),
     ("print_subset", q.print_subset_query, q.PRINT_SUBSET_SQL),
     ("filter_print_digital", q.filter_print_digital_query, q.FILTER_PRINT_DIGITAL_SQL),
+    ("price_outcome_grid", q.price_outcome_grid_query, q.PRICE_OUTCOME_GRID_SQL),
+    ("print_digital_similarity", q.print_digital_similarity_query, q.PRINT_DIGITAL_SIMILARITY_SQL),
 ]
 
 

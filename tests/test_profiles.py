@@ -12,6 +12,7 @@ CASES = [
     ("activity_label_profile", q.activity_label_profile_query, q.ACTIVITY_LABEL_PROFILE_SQL),
     ("duplicate_subscription_rows", q.duplicate_subscription_rows_query, q.DUPLICATE_SUBSCRIPTION_ROWS_SQL),
     ("derive_excl_top100", q.derive_excl_top100_query, q.DERIVE_EXCL_TOP100_SQL),
+    ("compare_subscription_extracts", q.compare_subscription_extracts_query, q.COMPARE_SUBSCRIPTION_EXTRACTS_SQL),
 ]
 
 
