@@ -74,17 +74,21 @@ def audit(df: DataFrame, spec: ExtractSpec, source: str) -> DataFrame:
     totals = rd.revenue_totals(df, spec)
     adjusted = rd.adjusted_rows(df, spec).agg(
         F.coalesce(F.sum(rd.ADJUSTED), F.lit(0)).cast("bigint").alias("_adjusted"))
-    row = totals.crossJoin(adjusted)
+    return balanced(totals.crossJoin(adjusted).withColumn("source", F.lit(source)))
+
+
+def balanced(totals: DataFrame) -> DataFrame:
+    """Audit rows from each source's totals; evaluating them fails if a source does not balance."""
     gap = F.abs(F.col("_adjusted") - F.col("_tracked") - F.col("_untracked")).cast("double")
     limit = F.col("_clean_rows").cast("double") * F.lit(0.5)
     adjusted_checked = F.when(
         gap > limit,
-        F.raise_error(F.concat(F.lit(f"redistribution of {source} does not balance: adjusted "),
+        F.raise_error(F.concat(F.lit("redistribution of "), F.col("source"), F.lit(" does not balance: adjusted "),
                                F.col("_adjusted").cast("string"), F.lit(", tracked + untracked "),
                                (F.col("_tracked") + F.col("_untracked")).cast("string"))),
     ).otherwise(F.col("_adjusted")).cast("bigint")
-    return row.select(
-        F.lit(source).alias("source"),
+    return totals.select(
+        "source",
         F.col("_rows").alias("rows"),
         F.col("_clean_rows").alias("clean_rows"),
         (F.col("_rows") - F.col("_clean_rows")).alias("dropped_rows"),

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paygrid.operators import redistribute as rd
+from paygrid.plans.redistribution import balanced
 from paygrid.plans.storage import output_dir
 from paygrid.sources.tables import (
     ACTIVITY,
@@ -112,3 +114,48 @@ def untracked_revenue_stream_query(spark: SparkSession, data_dir: str) -> DataFr
     return names.join(state, on="source", how="left").select(
         "source", F.coalesce("null_id_rows", F.lit(0)).cast("bigint").alias("null_id_rows"),
         F.coalesce("untracked_revenue", F.lit(0)).cast("bigint").alias("untracked_revenue"))
+
+
+LOST = "lost"
+
+
+def revenue_counts(rows: DataFrame, spec: ExtractSpec) -> DataFrame:
+    """Rows per kind (clean, untracked, lost) and revenue: all that an audit needs of a batch."""
+    kind = F.when(rd.is_complete(spec), CLEAN).when(F.col(spec.id_col).isNull(), UNTRACKED).otherwise(LOST)
+    return rows.groupBy(kind.alias("kind"), F.col(spec.revenue_col).alias("r")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def stream_redistribution_audit(spark: SparkSession, inputs: list[tuple[str, str, StructType, ExtractSpec]], table: str) -> DataFrame:
+    """Audit of every input, (name, path, schema, spec), after all rows that are there now.
+
+    Each batch adds its own counts to ``table/<name>`` and no state is held;
+    the counts of all batches give the totals, and with them every earlier
+    row's adjusted revenue.  An input without rows has 0 everywhere.
+    """
+    counts = None
+    for name, path, schema, spec in inputs:
+        rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+        own = f"{table}/{name}"
+        run_available(rows.writeStream.foreachBatch(batch_writer(own, lambda b, spec=spec: revenue_counts(b, spec))), progress_dir(own))
+        part = read_batches(spark, own, "kind string, r bigint, n bigint").select(F.lit(name).alias("source"), "kind", "r", "n")
+        counts = part if counts is None else counts.unionByName(part)
+    held = counts.groupBy("source", "kind", "r").agg(F.sum("n").alias("n"))
+
+    def total(value, kind: str | None = None):
+        return F.coalesce(F.sum(value if kind is None else F.when(F.col("kind") == kind, value)), F.lit(0)).cast("bigint")
+
+    revenue = F.col("r") * F.col("n")
+    totals = held.groupBy("source").agg(
+        total(F.col("n")).alias("_rows"), total(F.col("n"), CLEAN).alias("_clean_rows"), total(revenue, CLEAN).alias("_tracked"),
+        total(revenue, UNTRACKED).alias("_untracked"), total(revenue, LOST).alias("_lost"))
+    value = rd.adjusted_value(F.col("r"), F.col("_tracked"), F.col("_untracked"))
+    # one row of totals per input
+    adjusted = held.where(F.col("kind") == CLEAN).join(F.broadcast(totals), "source").groupBy("source").agg(total(value * F.col("n")).alias("_adjusted"))
+    names = spark.createDataFrame([(name,) for name, *_ in inputs], "source string")
+    return balanced(names.join(totals, "source", "left").join(adjusted, "source", "left").na.fill(0))
+
+
+def redistribution_audit_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept, dropped, untracked and adjusted revenue per extract, kept current by restartable streams."""
+    inputs = [(name, stream_path(data_dir, name), read_extract_table(spark, data_dir, name).schema, spec) for name, spec in SOURCES]
+    return stream_redistribution_audit(spark, inputs, output_dir(spark, "redistribution_audit_stream", data_dir))

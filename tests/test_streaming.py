@@ -44,6 +44,25 @@ def test_quarantine_stream_equals_batch_and_reruns(spark, small_dir):
     assert _same(sx.stream_extract_quarantine_query(spark, small_dir), batch)
 
 
+def test_audit_stream_equals_batch_and_reruns(spark, small_dir):
+    batch = redistribution.redistribution_audit_query(spark, small_dir)
+    assert _same(rollups.redistribution_audit_stream_query(spark, small_dir), batch)
+    assert _same(rollups.redistribution_audit_stream_query(spark, small_dir), batch)
+
+
+def test_audit_is_revised_as_rows_arrive(spark):
+    # made-up cookies: the untracked revenue arrives after the rows that share it
+    schema = "rc_cookie string, activity string, total_revenue long"
+    folder = tempfile.mkdtemp(prefix="arrivals-")
+    seen = []
+    for i, rows in enumerate(([("a", "high", 10), ("a", "high", 10), (None, None, None)], [(None, "low", 4), ("b", None, 3)])):
+        frame = spark.createDataFrame(rows, schema)
+        frame.coalesce(1).write.parquet(f"{folder}/in/{i}")
+        inputs = [("cookies", f"{folder}/in/*", frame.schema, ACTIVITY)]
+        seen.append(tuple(rollups.stream_redistribution_audit(spark, inputs, f"{folder}/out").first()))
+    assert seen == [("cookies", 3, 2, 1, 20, 0, 0, 20), ("cookies", 5, 2, 3, 20, 4, 3, 24)]
+
+
 def test_rollup_revised_as_rows_arrive(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/cookie_activity.parquet")
     src = tempfile.mkdtemp(prefix="arrivals-")
