@@ -14,6 +14,9 @@ threshold; a linked group is everything reachable over links.
    similar pairs, which connect whatever the block's pairs connect at any
    threshold, so a bucket of n nodes costs O(n) pairs however large it is.
 3. The pairs are confirmed on the full sets, and links give components.
+4. Groups that unconfirmed pairs join form a family.  A true link may hide among
+   the pairs that no forest held, so every pair of documents of different
+   groups of a family is compared on the full sets, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -40,6 +43,10 @@ SIGNATURE_MINIMA = 256
 MARGIN = 0.10
 BLOCK = 256
 FORESTS = 2
+# Full sets that are compared with each other at a time: so many sets and bytes at most, on average.
+TILE_SETS = 256
+TILE_BYTES = 8 << 20
+_COLUMNS = 8192
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, SIGNATURE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
@@ -166,6 +173,74 @@ def _confirm(percent: int):
     return run
 
 
+def _links(percent: int):
+    """Links between sets of different groups in a pair of tiles, as a spanning forest."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, roots = table.column("set_id").to_pylist(), np.unique(table.column("root").to_pylist(), return_inverse=True)[1]
+        sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in table.column("payload")]
+        sizes = np.array([len(v) for v in sets])
+        shared = _shared(sets)
+        good = (100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)) & (roots[:, None] != roots[None, :])
+        edges = _forest(np.where(good, 1.0, -1.0), 1.0) if good.any() else []
+        return pa.table([pa.array([ids[e[k]] for e in edges], pa.binary()) for k in (0, 1)], names=["a", "b"])
+    return run
+
+
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two sets share."""
+    owner = np.repeat(np.arange(len(sets)), [len(v) for v in sets])
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[member] > 1
+    owner, member = owner[common], (np.cumsum(times > 1) - 1)[member[common]]
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    for lo in range(0, int(member[-1]) + 1 if len(member) else 0, _COLUMNS):
+        a, b = np.searchsorted(member, [lo, lo + _COLUMNS])
+        holds = np.zeros((len(sets), int(member[b - 1]) - lo + 1), dtype=np.float32)
+        holds[owner[a:b], member[a:b] - lo] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return shared
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Pairs of tiles in which any two members of a family that have different roots meet.
+
+    ``members`` has family, root, set_id and weight, a member's share of a full
+    tile.  A root that fills a tile has tiles of its own, which are never
+    compared with each other; the others share tiles.  Returns a row per member
+    and pair of tiles: family, low, high, set_id and root.
+    """
+    filled = members.groupBy("family", "root").agg(F.sum("weight").alias("weight"))
+    owner = F.when(F.col("weight") >= 1, F.hex("root")).otherwise("")
+    sizes = filled.groupBy("family", owner.alias("owner")).agg(F.ceil(F.sum("weight")).cast("int").alias("parts"), F.count("*").alias("roots"))
+    lists = sizes.groupBy("family").agg(F.collect_list(F.struct("owner", "parts")).alias("tiles"), F.sum("roots").alias("roots")).where("roots > 1")
+    own = F.expr("coalesce(get(filter(tiles, t -> t.owner = hex(root)), 0), get(filter(tiles, t -> t.owner = ''), 0))")
+    placed = members.select("family", "root", "set_id").join(lists, "family").withColumn("own", own)
+    others = F.expr("flatten(transform(filter(tiles, t -> t.owner = '' or t.owner != own.owner), t -> transform(sequence(0, t.parts - 1), p -> concat(t.owner, ':', p))))")
+    met = placed.select("family", "root", "set_id", F.expr("concat(own.owner, ':', pmod(xxhash64(set_id), own.parts))").alias("tile"), F.explode(others).alias("other"))
+    return met.select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "set_id", "root")
+
+
+def _missed(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that the confirmed pairs leave apart, as pairs of the groups' roots."""
+    a, b = (roots.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
+    ends = pairs.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).where("a != b")
+    apart = keep(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b").agg(F.count("*").alias("tried")))
+    families = keep(components(apart.select("a", "b")).select(F.col("node").alias("root"), F.col("root").alias("family")))
+    grouped = nodes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    members = keep(grouped.join(families, "root"))
+    # a family whose pairs have all been tried is done
+    tried = apart.join(families.withColumnRenamed("root", "a"), "a").groupBy("family").agg(F.sum("tried").alias("tried"))
+    sizes = members.groupBy("family", "root").count().groupBy("family").agg(F.expr("(sum(count) * sum(count) - sum(count * count)) / 2").alias("all"))
+    open_ = sizes.join(tried, "family").where("tried < all").select("family")
+    weight = F.greatest(F.lit(1 / TILE_SETS), F.col("n_shingles") * 8 / TILE_BYTES)
+    tiles = _tiles(members.join(open_, "family").withColumn("weight", weight))
+    found = tiles.join(sets.withColumnRenamed("members", "payload"), "set_id").groupBy("family", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
+    linked = found.join(a, "a", "left").join(b, "b", "left")
+    return keep(linked.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct())
+
+
 def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose five-word windows overlap by at least ``percent`` % (Jaccard).
 
@@ -180,16 +255,18 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     sketch = keep(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), row_key().alias("row_key")).mapInArrow(
         _sketch, "doc_id long, text_hash long, row_key long, n_shingles long, set_id binary, bands array<long>, signature binary"))
-    nodes = keep(sketch.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("first_id"), F.min("bands").alias("bands"), F.min("signature").alias("signature")))
+    nodes = keep(sketch.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"), F.min("signature").alias("signature")))
     members = nodes.select(F.explode("bands").alias("band"), "set_id")
     shared = members.groupBy("band").count().where("count > 1").select("band")
     order = F.expr("concat(substring(signature, 1 + pmod(band, 128)), signature)")
     buckets = members.join(shared, "band").join(nodes.select("set_id", "signature"), "set_id")
     spread = buckets.withColumn("place", order).repartitionByRange(F.col("band"), F.col("place")).sortWithinPartitions("band", "place")
     pairs = keep(spread.select("band", "set_id", "signature").mapInArrow(_bucket_pairs(percent / 100 - MARGIN), "a binary, b binary").distinct())
-    links = _confirmed(docs, nodes, pairs, percent)
-    roots = components(links)
+    sets = _read_sets(docs, nodes, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
+    roots = keep(components(_confirmed(sets, pairs, percent)))
+    joined = components(_missed(nodes, sets, pairs, roots, percent)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
     grouped = nodes.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = grouped.join(joined, "root", "left").withColumn("root", F.coalesce("joined", "root"))
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(least, "root").select("set_id", "component_id")
     out = sketch.select("doc_id", "n_shingles", "set_id", "row_key").join(named, "set_id", "left")
@@ -197,14 +274,17 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     return out.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"), "row_key")
 
 
-def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.  Each set is read from one document that has it."""
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(ends, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
+def _read_sets(docs: DataFrame, nodes: DataFrame, ids: DataFrame) -> DataFrame:
+    """The full sets with these identifiers, each read from one document that has it."""
+    wanted = nodes.join(ids, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     found = texts.join(wanted.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["hash"]))
     # a repeated row would give its set twice
-    sets = keep(found.select("set_id", "text").mapInArrow(_full_sets, "set_id binary, members binary").groupBy("set_id").agg(F.min("members").alias("members")))
+    return keep(found.select("set_id", "text").mapInArrow(_full_sets, "set_id binary, members binary").groupBy("set_id").agg(F.min("members").alias("members")))
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("members").alias("x")), "a")
     both = left.join(sets.select(F.col("set_id").alias("b"), F.col("members").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a binary, b binary")
