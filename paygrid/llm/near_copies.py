@@ -14,7 +14,9 @@ threshold; a linked group is everything reachable over links.
    similar pairs, which connect whatever the block's pairs connect at any
    threshold, so a bucket of n nodes costs O(n) pairs however large it is.
 3. The pairs are confirmed on the full sets, and links give components.
-4. Groups that unconfirmed pairs join form a family.  A true link may hide among
+4. In a bucket of more than one block, nodes of different components are all
+   compared by their signatures, in pairs of tiles spread over tasks.
+5. Groups that unconfirmed pairs join form a family.  A true link may hide among
    the pairs that no forest held, so every pair of documents of different
    groups of a family is compared on the full sets, in tiles of bounded size.
 """
@@ -47,6 +49,8 @@ FORESTS = 2
 TILE_SETS = 256
 TILE_BYTES = 8 << 20
 _COLUMNS = 8192
+# Signatures that are compared with each other at a time, on average.
+TILE_SIGNATURES = 512
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, SIGNATURE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
@@ -186,6 +190,17 @@ def _links(percent: int):
     return run
 
 
+def _likely(least: float):
+    """Similar signatures of different groups in a pair of tiles, as a spanning forest."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, roots = table.column("set_id").to_pylist(), np.unique(table.column("root").to_pylist(), return_inverse=True)[1]
+        weight = estimates(np.frombuffer(b"".join(table.column("payload").to_pylist()), dtype=np.uint64).reshape(len(ids), -1))
+        weight[roots[:, None] == roots[None, :]] = -1
+        edges = _forest(weight, least) if (weight >= least).any() else []
+        return pa.table([pa.array([ids[e[k]] for e in edges], pa.binary()) for k in (0, 1)], names=["a", "b"])
+    return run
+
+
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
     """How many members each two sets share."""
     owner = np.repeat(np.arange(len(sets)), [len(v) for v in sets])
@@ -222,11 +237,25 @@ def _tiles(members: DataFrame) -> DataFrame:
     return met.select("family", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "set_id", "root")
 
 
-def _missed(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links between groups that the confirmed pairs leave apart, as pairs of the groups' roots."""
+def _across_blocks(nodes: DataFrame, large: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Likely pairs of different groups in the buckets of more than one block.
+
+    ``large`` has the band and set_id of those buckets' nodes.
+    """
+    members = large.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(F.col("band").alias("family"), "set_id", F.coalesce("root", "set_id").alias("root"), F.lit(1 / TILE_SIGNATURES).alias("weight"))
+    signatures = nodes.select("set_id", F.col("signature").alias("payload"))
+    return _tiles(members).join(signatures, "set_id").groupBy("family", "low", "high").applyInArrow(_likely(least), "a binary, b binary")
+
+
+def _missed(docs: DataFrame, nodes: DataFrame, sets: DataFrame, pairs: DataFrame, likely: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that the confirmed pairs leave apart, as pairs of the groups' roots.
+
+    ``pairs`` have been tried on the full sets, ``likely`` ones have not.
+    """
     a, b = (roots.select(F.col("node").alias(k), F.col("root").alias(f"root_{k}")) for k in "ab")
-    ends = pairs.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).where("a != b")
-    apart = keep(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).groupBy("a", "b").agg(F.count("*").alias("tried")))
+    both = pairs.withColumn("tried", F.lit(1)).union(likely.withColumn("tried", F.lit(0)))
+    ends = both.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"), "tried").where("a != b")
+    apart = keep(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "tried").groupBy("a", "b").agg(F.sum("tried").alias("tried")))
     families = keep(components(apart.select("a", "b")).select(F.col("node").alias("root"), F.col("root").alias("family")))
     grouped = nodes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     members = keep(grouped.join(families, "root"))
@@ -235,7 +264,11 @@ def _missed(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, roots: DataFram
     sizes = members.groupBy("family", "root").count().groupBy("family").agg(F.expr("(sum(count) * sum(count) - sum(count * count)) / 2").alias("all"))
     open_ = sizes.join(tried, "family").where("tried < all").select("family")
     weight = F.greatest(F.lit(1 / TILE_SETS), F.col("n_shingles") * 8 / TILE_BYTES)
-    tiles = _tiles(members.join(open_, "family").withColumn("weight", weight))
+    compared = keep(members.join(open_, "family").withColumn("weight", weight))
+    unread = keep(compared.select("set_id").join(sets, "set_id", "left_anti"))
+    if not unread.isEmpty():
+        sets = sets.union(_read_sets(docs, nodes, unread))
+    tiles = _tiles(compared)
     found = tiles.join(sets.withColumnRenamed("members", "payload"), "set_id").groupBy("family", "low", "high").applyInArrow(_links(percent), "a binary, b binary")
     linked = found.join(a, "a", "left").join(b, "b", "left")
     return keep(linked.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct())
@@ -257,14 +290,19 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
         _sketch, "doc_id long, text_hash long, row_key long, n_shingles long, set_id binary, bands array<long>, signature binary"))
     nodes = keep(sketch.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"), F.min("signature").alias("signature")))
     members = nodes.select(F.explode("bands").alias("band"), "set_id")
-    shared = members.groupBy("band").count().where("count > 1").select("band")
+    shared = keep(members.groupBy("band").count().where("count > 1"))
     order = F.expr("concat(substring(signature, 1 + pmod(band, 128)), signature)")
     buckets = members.join(shared, "band").join(nodes.select("set_id", "signature"), "set_id")
-    spread = buckets.withColumn("place", order).repartitionByRange(F.col("band"), F.col("place")).sortWithinPartitions("band", "place")
-    pairs = keep(spread.select("band", "set_id", "signature").mapInArrow(_bucket_pairs(percent / 100 - MARGIN), "a binary, b binary").distinct())
+    # only a bucket of more than one block may be cut between partitions
+    cut = F.when(F.col("count") > BLOCK, F.col("place"))
+    spread = buckets.withColumn("place", order).repartitionByRange(F.col("band"), cut).sortWithinPartitions("band", "place")
+    least_likely = percent / 100 - MARGIN
+    pairs = keep(spread.select("band", "set_id", "signature").mapInArrow(_bucket_pairs(least_likely), "a binary, b binary").distinct())
     sets = _read_sets(docs, nodes, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
     roots = keep(components(_confirmed(sets, pairs, percent)))
-    joined = components(_missed(nodes, sets, pairs, roots, percent)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
+    large = members.join(shared.where(F.col("count") > BLOCK), "band")
+    likely = _across_blocks(nodes, large, roots, least_likely)
+    joined = components(_missed(docs, nodes, sets, pairs, likely, roots, percent)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
     grouped = nodes.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     grouped = grouped.join(joined, "root", "left").withColumn("root", F.coalesce("joined", "root"))
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
