@@ -29,6 +29,10 @@ TEMPLATES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "free of charge to any person obtaining a copy"),
     ("gpl-2", "this work is licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+     "gnu general public license as published by the free software foundation either version 3 of the license"),
     ("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     ("agpl", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
