@@ -33,8 +33,8 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_copies.without_near_copies(docs)
+    """One document of each group of near-duplicates, of a similarity of 0.8 or more."""
+    return near_copies.without_near_copies(docs, percent=80)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

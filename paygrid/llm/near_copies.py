@@ -328,9 +328,9 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(_confirm(percent), "a binary, b binary")
 
 
-def without_near_copies(docs: DataFrame) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns."""
-    return repeated(docs, near_copies(docs).where("kept").select("row_key", F.lit(1).alias("times")))
+    return repeated(docs, near_copies(docs, percent).where("kept").select("row_key", F.lit(1).alias("times")))
 
 
 def near_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:
