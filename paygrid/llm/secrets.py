@@ -4,15 +4,15 @@ Known forms are assignments to password-like names, access key ids and long
 hexadecimal strings.  Beyond them, every run of 20 or more characters that
 encodings use goes through a battery of tests for its narrowest alphabet:
 
-* uniformity: the chi-squared statistic of its character counts, compared with
-  what the corpus's own characters would give in a string of that length;
+* uniformity: how much likelier its pairs of neighbouring characters are if all
+  characters are equally likely than if they follow the corpus's own text;
 * runs: as many runs above and below the alphabet's middle as chance gives;
 * serial correlation: no link between neighbouring characters.
 
 A string counts as a secret when it is far more uniform than text and neither
-of the other tests finds a pattern.  How uniform it must be is set for each
-class of lengths by the false discovery rate over the whole corpus, since a
-short string of ordinary letters often looks uniform by chance.
+of the other tests finds a pattern.  Text reaches a likelihood ratio of r with a
+chance of at most 1 / r, which serves as p-value.  The ratio needed is set for
+each alphabet and class of lengths by the false discovery rate over the corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,6 @@ from paygrid.plans.storage import keep
 
 FALSE_DISCOVERIES = 0.01
 PATTERN_Z = 3.3
-_BIN = 0.25
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -54,11 +52,11 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def battery(string: str) -> tuple[int, int, float, float]:
-    """Alphabet, pairs of equal characters, and z-scores of the runs and serial-correlation tests."""
+def battery(string: str) -> tuple[int, float, float]:
+    """Alphabet, and z-scores of the runs and serial-correlation tests."""
     which = next(i for i, s in enumerate(_SETS) if s.issuperset(string))
     at = np.array([ALPHABETS[which].index(c) for c in string], dtype=float)
-    n, counts = len(at), np.unique(at, return_counts=True)[1]
+    n = len(at)
     high = at >= len(ALPHABETS[which]) / 2
     a, b = int(high.sum()), int(n - high.sum())
     runs = 1 + int((high[1:] != high[:-1]).sum())
@@ -67,12 +65,13 @@ def battery(string: str) -> tuple[int, int, float, float]:
     centred = at - at.mean()
     power = float(centred @ centred)
     serial = (float(centred[1:] @ centred[:-1]) / power + 1 / n) * math.sqrt(n) if power else math.inf
-    return which, int((counts * (counts - 1)).sum()) // 2, (runs - mean) / spread if a and b else math.inf, serial
+    return which, (runs - mean) / spread if a and b else math.inf, serial
 
 
 def _examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
-    test = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("alphabet", pa.int32()), ("equal", pa.int64())])
+    test = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("alphabet", pa.int32()), ("string", pa.string())])
+    pair = pa.struct([("pair", pa.int32()), ("n", pa.int64())])
     for batch in slices(batches):
         known, tested = [], []
         for text in batch.column("text").to_pylist():
@@ -80,48 +79,60 @@ def _examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known.append([dict(zip(("start", "kind", "end"), s)) for s in known_forms(text)])
             found = []
             for m in CANDIDATE.finditer(text):
-                which, equal, runs, serial = battery(m[0])
+                which, runs, serial = battery(m[0])
                 if abs(runs) < PATTERN_Z and abs(serial) < PATTERN_Z:
-                    found.append({"start": m.start(), "end": m.end(), "alphabet": which, "equal": equal})
+                    found.append({"start": m.start(), "end": m.end(), "alphabet": which, "string": m[0]})
             tested.append(found)
-        # how often each ASCII character occurs in these texts, on their first row
-        characters = np.bincount(text_bytes(batch.column("text"))[0], minlength=256)[:128].tolist()
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, pa.list_(span)), pa.array(tested, pa.list_(test)), pa.array([characters] + [None] * (len(batch) - 1), pa.list_(pa.int64()))],
-                                         names=["doc_id", "known", "tested", "characters"])
+        # how often each pair of ASCII characters occurs in these texts, on their first row
+        data = text_bytes(batch.column("text"))[0]
+        plain = (data[1:] < 128) & (data[:-1] < 128)
+        times = np.bincount((data[:-1].astype(np.int32) * 128 + data[1:])[plain], minlength=128 * 128)
+        pairs = [{"pair": int(k), "n": int(times[k])} for k in np.flatnonzero(times)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, pa.list_(span)), pa.array(tested, pa.list_(test)), pa.array([pairs] + [None] * (len(batch) - 1), pa.list_(pair))],
+                                         names=["doc_id", "known", "tested", "pairs"])
 
 
-def _text_moments(characters: dict[int, int]) -> list[tuple[float, float]]:
-    """For each alphabet, the chance that two and that three characters of ordinary text are equal."""
-    out = []
-    for alphabet in ALPHABETS:
-        p = np.array([characters.get(ord(c), 0) + 1 for c in alphabet], dtype=float)
-        p /= p.sum()
-        out.append((float((p**2).sum()), float((p**3).sum())))
-    return out
+def _text_bits(pairs: dict[int, int]) -> np.ndarray:
+    """For each two ASCII characters, the bits that text needs for the second after the first."""
+    times = np.full(128 * 128, 0.5)
+    times[list(pairs)] += list(pairs.values())
+    times = times.reshape(128, 128)
+    return -np.log2(times / times.sum(axis=1, keepdims=True))
 
 
-def discovery_limits(counts: dict[int, dict[int, int]], rate: float) -> dict[int, float]:
-    """For each length class, the largest z-score (in bins) that keeps false discoveries below ``rate``.
+def _score(bits: np.ndarray):
+    """Adds each string's likelihood ratio of uniform characters to text, in whole bits."""
+    scored = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("class", pa.int32()), ("bits", pa.int32())])
 
-    ``counts`` holds the number of strings per class and bin.  The rule is
+    def score(t: dict) -> dict:
+        at = np.frombuffer(t["string"].encode(), dtype=np.uint8)
+        ratio = bits[at[:-1], at[1:]].sum() - (len(at) - 1) * math.log2(len(ALPHABETS[t["alphabet"]]))
+        return {"start": t["start"], "end": t["end"], "class": t["alphabet"] * 64 + int(math.log2(len(at))), "bits": math.floor(ratio)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tested = [[score(t) for t in found] for found in batch.column("tested").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("known"), pa.array(tested, pa.list_(scored))], names=["doc_id", "known", "tested"])
+    return run
+
+
+def discovery_limits(counts: dict[int, dict[int, int]], rate: float) -> dict[int, int]:
+    """For each class of strings, the fewest bits that keep false discoveries below ``rate``.
+
+    ``counts`` holds the number of strings per class and bits.  The rule is
     Benjamini and Hochberg's: the limit's own probability may be at most
-    ``rate`` times the share of strings up to it.
+    ``rate`` times the share of strings from it on.
     """
     limits = {}
-    for size, bins in counts.items():
-        total, so_far, limits[size] = sum(bins.values()), 0, -math.inf
-        for k in sorted(bins):
+    for kind, bins in counts.items():
+        total, so_far = sum(bins.values()), 0
+        for k in sorted(bins, reverse=True):
             so_far += bins[k]
-            if NormalDist().cdf((k + 1) * _BIN) <= rate * so_far / total:
-                limits[size] = (k + 1) * _BIN
+            if k > 0 and 2.0**-k <= rate * so_far / total:
+                limits[kind] = k
     return limits
 
 
-def _by_key(values: dict, otherwise: str) -> str:
-    cases = " ".join(f"when {k} then {v!r}D" for k, v in sorted(values.items()) if math.isfinite(v))
-    return f"case KEY {cases} else {otherwise} end" if cases else otherwise
-
-
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     """Spans of secrets in every text.
 
@@ -132,21 +143,16 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
     random strings.
     """
     seen = keep(docs.select("doc_id", "text").mapInArrow(_examine, """doc_id long, known array<struct<start:long,kind:int,end:long>>,
-        tested array<struct<start:long,end:long,alphabet:int,equal:long>>, characters array<long>"""))
-    characters = {r.pos: r.n for r in seen.select(F.posexplode("characters")).groupBy("pos").agg(F.sum("col").alias("n")).collect()}  # at most 128 rows
-    moments = _text_moments(characters)
-    two, three = (_by_key({i: m[k] for i, m in enumerate(moments)}, "1D").replace("KEY", "t.alphabet") for k in (0, 1))
-    n = "(t.end - t.start)"
-    # equal pairs among n characters of ordinary text: mean and variance
-    z = f"(2D * t.equal / ({n} * ({n} - 1)) - {two}) / sqrt((2D * {two} * (1 - {two}) + 4D * ({n} - 2) * ({three} - {two} * {two})) / ({n} * ({n} - 1)))"
-    size = f"cast(floor(log2({n})) as int)"
-    scored = seen.select("doc_id", "known", F.expr(f"transform(tested, t -> struct(t.start as start, t.end as end, {size} as size, {z} as z))").alias("tested"))
-    bins = scored.select(F.inline("tested")).groupBy("size", F.floor(F.col("z") / _BIN).alias("bin")).count().collect()  # a row per class and bin
+        tested array<struct<start:long,end:long,alphabet:int,string:string>>, pairs array<struct<pair:int,n:long>>"""))
+    pairs = {r.pair: r.n for r in seen.select(F.inline("pairs")).groupBy("pair").agg(F.sum("n").alias("n")).collect()}  # at most 128 x 128 rows
+    scored = seen.select("doc_id", "known", "tested").mapInArrow(_score(_text_bits(pairs)), """doc_id long, known array<struct<start:long,kind:int,end:long>>,
+        tested array<struct<start:long,end:long,class:int,bits:int>>""")
     counts: dict[int, dict[int, int]] = defaultdict(dict)
-    for b in bins:
-        counts[b["size"]][b["bin"]] = b["count"]
-    limit = _by_key(discovery_limits(counts, rate), "-1e300D").replace("KEY", "t.size")
-    random = f"transform(filter(tested, t -> t.z < {limit}), t -> struct(t.start as start, {KINDS.index('random')} as kind, t.end as end))"
+    for b in scored.select(F.inline("tested")).groupBy("class", "bits").count().collect():  # a row per class and bits
+        counts[b["class"]][b["bits"]] = b["count"]
+    cases = " ".join(f"when {k} then t.bits >= {v}" for k, v in sorted(discovery_limits(counts, rate).items()))
+    found = f"case t.class {cases} else false end" if cases else "false"
+    random = f"transform(filter(tested, t -> {found}), t -> struct(t.start as start, {KINDS.index('random')} as kind, t.end as end))"
     return scored.select("doc_id", "known", F.expr(f"array_sort(concat(known, {random}))").alias("found"))
 
 
