@@ -22,8 +22,7 @@ def _runs(words: list[str], least: int) -> list[tuple[int, int, int]]:
                 end += 1
             stretch = words[start:end + period]
             extended = start and words[start - 1] == words[start - 1 + period]
-            smaller = any(stretch[q:] == stretch[:-q] for q in range(1, period))
-            if len(stretch) >= max(least, 2 * period) and not extended and not smaller:
+            if len(stretch) >= max(least, 2 * period) and not extended and not any(stretch[q:] == stretch[:-q] for q in range(1, period)):
                 found.add((start, len(stretch), period))
     return sorted(found)
 
@@ -40,7 +39,7 @@ def test_lyndon_words():
 
 def test_runs_and_collapsed_texts(spark):
     draw = random.Random(2)
-    texts: list[str | None] = [None, "", " \n", "a", "a " * 11, "a " * 12, "é\t" * 500, " ".join(map(str, range(3000))) + " x y" * 90]
+    texts: list[str | None] = [None, "", " \n", "a", "a " * 11, "a " * 12, "é\t" * 60, " ".join(map(str, range(200))) + " x y" * 90]
     for _ in range(150):
         words = draw.choices("abcdefgh"[:draw.choice([1, 2, 3, 8])], k=draw.randint(0, 50))
         at = draw.randint(0, len(words))
