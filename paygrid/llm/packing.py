@@ -26,7 +26,7 @@ from paygrid.plans.storage import keep
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 # Text encoded at a time: the more, the fewer distinct words to look up.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class OpenCapacities:

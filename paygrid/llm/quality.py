@@ -25,6 +25,8 @@ PASSAGE_BYTES = 512
 TRAINING_DOCUMENTS = 1500
 THRESHOLD = 0.7
 HIDDEN, GATE = 24, 12
+# Text encoded at a time; the working arrays take about 45 times as much.
+_SLICE_BYTES = 1 << 20
 STEPS, RATE, DECAY, SEED = 200, 0.02, 1e-4, 3
 
 # kinds of bytes: every ASCII punctuation mark, lower case, upper case, digits, spaces, line ends, controls, others
@@ -69,6 +71,9 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack([shares, repeats, runs, np.log1p(length / np.maximum(per, 1)), length / PASSAGE_BYTES]), offsets
 
 
+_SHAPES = {"encode": (FEATURES, HIDDEN), "encode0": (HIDDEN,), "tanh": (HIDDEN, GATE), "sigmoid": (HIDDEN, GATE), "gate": (GATE,), "out": (HIDDEN,), "out0": ()}
+
+
 @dataclass
 class Model:
     """Weights of encoder, gate and output, and the scale of the features."""
@@ -112,11 +117,10 @@ class Model:
 def train(x: np.ndarray, at: np.ndarray, y: np.ndarray) -> Model:
     """Fit a model to document labels ``y``; the same input gives the same model."""
     draw = np.random.Generator(np.random.PCG64(SEED))
-    shapes = {"encode": (FEATURES, HIDDEN), "encode0": (HIDDEN,), "tanh": (HIDDEN, GATE), "sigmoid": (HIDDEN, GATE), "gate": (GATE,), "out": (HIDDEN,), "out0": ()}
-    weights = {k: np.asarray(draw.normal(0, 1 / np.sqrt(max(s[0] if s else 1, 1)), s) * (not k.endswith("0"))) for k, s in shapes.items()}
+    weights = {k: np.asarray(draw.normal(0, 1 / np.sqrt(max(s[0] if s else 1, 1)), s) * (not k.endswith("0"))) for k, s in _SHAPES.items()}
     model = Model(x.mean(axis=0), x.std(axis=0) + 0.01, weights)
     scaled = (x - model.mean) / model.scale
-    first, second = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
+    first, second = ({k: np.zeros(s) for k, s in _SHAPES.items()} for _ in range(2))
     for step in range(1, STEPS + 1):
         rate = RATE * min(1.0, 2 * (1 - step / (STEPS + 1)))
         for k, g in model.gradients(scaled, at, y).items():
@@ -128,14 +132,14 @@ def train(x: np.ndarray, at: np.ndarray, y: np.ndarray) -> Model:
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, most=_SLICE_BYTES):
         x, at = passages(batch.column("text"))
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([x[lo:hi].astype(np.float32).tobytes() for lo, hi in zip(at[:-1], at[1:])], pa.binary())], names=["label", "passages"])
 
 
 def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE_BYTES):
             scores = model.scores(*passages(batch.column("text"))) if len(batch) else np.zeros(0)
             others = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(scores)], names=[*others, "score"])
@@ -151,14 +155,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMEN
     """Train on at most ``most`` labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1, null: not labelled).
-    Texts are the only input.  Raises ValueError if no document is labelled.
+    Texts are the only input.  If no document is labelled, nothing speaks against
+    any text, and the model scores every one 1.
     """
     known = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = known.groupBy("doc_id").agg(F.max("quality").cast("double").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text").limit(2 * most)
     rows = sorted((r.label, bytes(r.passages)) for r in sample.mapInArrow(_encode, "label double, passages binary").collect())
     if not rows:
-        raise ValueError("no labelled document to train on")
+        return Model(np.zeros(FEATURES), np.ones(FEATURES), {k: np.zeros(s) for k, s in _SHAPES.items()} | {"out0": np.asarray(np.inf)})
     parts = [np.frombuffer(p, dtype=np.float32).reshape(-1, FEATURES).astype(float) for _, p in rows]
     return train(np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])]), np.array([label for label, _ in rows]))
 
@@ -176,7 +181,7 @@ def score_quality(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -
 
 def _accepted(model: Model, threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=_SLICE_BYTES):
             yield batch.filter(pa.array(model.scores(*passages(batch.column("text"))) >= threshold))
     return run
 
