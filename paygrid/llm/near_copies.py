@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from paygrid.llm.components import components
 from paygrid.llm.rows import repeated, row_key
-from paygrid.llm.words import mix, windows, word_hashes
+from paygrid.llm.words import mix, slices, windows, word_hashes
 from paygrid.plans.storage import keep
 
 WINDOW_WORDS = 5
@@ -51,6 +51,8 @@ TILE_BYTES = 8 << 20
 _COLUMNS = 8192
 # Signatures that are compared with each other at a time, on average.
 TILE_SIGNATURES = 512
+# Size of the bit map that finds wanted texts before they are shuffled: 16 MB.
+_MAP_BITS = 1 << 27
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, SIGNATURE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
@@ -73,7 +75,7 @@ def _minima(values: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rotate = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
+    for batch in slices(batches):
         out: dict[str, list] = {"n": [], "set_id": [], "bands": [], "signature": []}
         for values in _sets(batch.column("text")):
             out["n"].append(len(values))
@@ -160,7 +162,7 @@ def _bucket_pairs(least: float):
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array([s.tobytes() for s in _sets(batch.column("text"))], pa.binary())], names=["set_id", "members"])
 
 
@@ -312,10 +314,25 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     return out.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"), "row_key")
 
 
+def _likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that may be ``wanted``, found where they lie; most others never move.
+
+    The wanted rows' hashes mark bits of a map of fixed size (16 MB, whatever the
+    input), so the more rows are wanted, the more others pass with them.
+    """
+    def bit(*key: str):
+        return F.pmod(F.xxhash64(*key), F.lit(_MAP_BITS)).alias("bit")
+
+    marks = wanted.select(bit("id", "hash")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("marks"))
+    placed = texts.withColumn("bit", bit("doc_id", "text_hash")).withColumn("bucket", F.expr("bitmap_bucket_number(bit)")).withColumn("at", F.expr("bitmap_bit_position(bit)"))
+    byte = "cast(conv(hex(substring(marks, cast(at div 8 as int) + 1, 1)), 16, 10) as int)"
+    return placed.join(F.broadcast(marks), "bucket").where(F.expr(f"getbit({byte}, cast(at % 8 as int)) = 1")).select(*texts.columns)
+
+
 def _read_sets(docs: DataFrame, nodes: DataFrame, ids: DataFrame) -> DataFrame:
     """The full sets with these identifiers, each read from one document that has it."""
-    wanted = nodes.join(ids, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    wanted = keep(nodes.join(ids, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
+    texts = _likely_rows(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), wanted)
     found = texts.join(wanted.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["hash"]))
     # a repeated row would give its set twice
     return keep(found.select("set_id", "text").mapInArrow(_full_sets, "set_id binary, members binary").groupBy("set_id").agg(F.min("members").alias("members")))
