@@ -294,7 +294,9 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = nodes.select(F.explode("bands").alias("band"), "set_id")
     shared = keep(members.groupBy("band").count().where("count > 1"))
     order = F.expr("concat(substring(signature, 1 + pmod(band, 128)), signature)")
-    buckets = members.join(shared, "band").join(nodes.select("set_id", "signature"), "set_id")
+    # most bands are of one node only; what follows reads the others
+    members = keep(members.join(shared, "band"))
+    buckets = members.join(nodes.select("set_id", "signature"), "set_id")
     # only a bucket of more than one block may be cut between partitions
     cut = F.when(F.col("count") > BLOCK, F.col("place"))
     spread = buckets.withColumn("place", order).repartitionByRange(F.col("band"), cut).sortWithinPartitions("band", "place")
@@ -302,7 +304,7 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = keep(spread.select("band", "set_id", "signature").mapInArrow(_bucket_pairs(least_likely), "a binary, b binary").distinct())
     sets = _read_sets(docs, nodes, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
     roots = keep(components(_confirmed(sets, pairs, percent)))
-    large = members.join(shared.where(F.col("count") > BLOCK), "band")
+    large = members.where(F.col("count") > BLOCK).select("band", "set_id")
     likely = _across_blocks(nodes, large, roots, least_likely)
     joined = components(_missed(docs, nodes, sets, pairs, likely, roots, percent)).select(F.col("node").alias("root"), F.col("root").alias("joined"))
     grouped = nodes.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
