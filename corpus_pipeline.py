@@ -10,6 +10,9 @@ the columns of ``documents``:
 3. near copies: one document of each group of near-duplicates stays.
 4. mixing: documents are repeated, or left out, as the sources' targets ask.
 5. packing: the documents' tokens are packed into training sequences.
+
+No stage fails on nulls, empty texts, repeated rows or an empty table.  A null
+text counts as an empty one.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from paygrid.plans.storage import keep
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, repeated rows included; all of them if none is labelled."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.accepted(docs, model)
 
@@ -33,17 +36,17 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, of a similarity of 0.8 or more."""
+    """One document of each group of near-duplicates, of a similarity of 0.8 or more; texts without words all stay."""
     return near_copies.without_near_copies(docs, percent=80)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it; texts without words are left out, and null is a source."""
     return mixing.mixed(docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
+    """Pieces of documents with their places in training sequences; a text without words is one end mark."""
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"))
 
 
