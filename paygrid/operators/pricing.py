@@ -13,12 +13,13 @@ is what those adopters must pay to replace it.  Three deterministic models:
   n_digital * p adopters (1 adopter at p = 0).
 
 All work runs on value histograms of one scan per extract: counts and sums
-for every grid point come from one aggregate over the threshold bands.
+for every grid point and threshold come from one aggregate per histogram.  They
+are 101 numbers each and enter the price expressions as literals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +29,15 @@ from paygrid.functions.literals import literal_array
 from paygrid.operators import redistribute as rd
 from paygrid.operators.quantiles import (
     GRID_POINTS,
+    GRID_STEP,
     adoption_grid,
-    band_totals,
     exact_quantiles,
     grid_probabilities,
+    grid_totals,
     histogram,
 )
 from paygrid.operators.ranking import Cumulative, cumulative_histogram, running_totals
+from paygrid.operators.reshape import scenario_long
 from paygrid.operators.sampling import DEFAULT_SEED, sample_sums
 from paygrid.sources.tables import ROW_KEY, ExtractSpec
 
@@ -44,6 +47,11 @@ V = rd.ADJUSTED
 GRID_PROBS = ("p_top", "p_half")
 
 
+def of_level(numbers: list[int]) -> Column:
+    """The grid point's own of 101 whole numbers."""
+    return F.element_at(literal_array(numbers, T.LongType()), F.col("k") + 1)
+
+
 class PricingBase:
     """Everything the pricing models need from one extract, built once and shared.
 
@@ -75,6 +83,7 @@ class PricingBase:
         self._cums: dict[str, Cumulative] = {}
         self._ths: dict[tuple[str, str], list] = {}
         self._below: dict[tuple[str, str], list] = {}
+        self._totals: dict[str, dict[tuple[str, str], list[int]]] = {}
 
     def kv(self) -> dict:
         """Row count, Digital row count and Print / Digital totals as numbers."""
@@ -147,6 +156,20 @@ class PricingBase:
             self._grid_quantiles(kind)
         return self._below[(kind, prob_col)]
 
+    def total(self, kind: str, prob_col: str, name: str) -> Column:
+        """Per grid point ``k``, a total over the values at or above the threshold.
+
+        ``name`` is ``n`` (rows) or ``sum`` (revenue), or for ``all`` values also
+        ``n_digital`` or ``sum_digital``.
+        """
+        if kind not in self._totals:
+            sums = {"n": F.col("n"), "sum": F.col(V) * F.col("n")}
+            if kind == "all":
+                sums |= {"n_digital": F.col("n_digital"), "sum_digital": F.col(V) * F.col("n_digital")}
+            hist = self.hist if kind == "all" else self.moved_hist
+            self._totals[kind] = grid_totals(hist, V, {c: self.thresholds(kind, c) for c in GRID_PROBS}, sums)
+        return of_level(self._totals[kind][prob_col, name])
+
     def grid(self) -> DataFrame:
         return adoption_grid(self.spark)
 
@@ -160,23 +183,33 @@ def pricing_base(spark: SparkSession, df: DataFrame, spec: ExtractSpec) -> Prici
     return PricingBase(spark, df, spec)
 
 
-def _mean_price(total: str, count: str):
-    return F.when(F.col(count) > 0, to_whole(F.col(total).cast("double") / F.col(count).cast("double")))
+def _mean_price(total: Column, count: Column) -> Column:
+    return F.when(count > 0, to_whole(total.cast("double") / count.cast("double")))
+
+
+def _everyone_price(base: PricingBase) -> Column:
+    return _mean_price(base.total("all", "p_top", "sum"), base.total("all", "p_top", "n"))
+
+
+def _matching_print_price(base: PricingBase) -> Column:
+    return _mean_price(base.total("moved", "p_top", "sum"), base.total("moved", "p_top", "n"))
+
+
+def _all_print_price(base: PricingBase) -> Column:
+    kv, p, count = base.kv(), F.col("percentile"), base.total("all", "p_top", "n_digital")
+    adopters = F.when(p != 0.0, F.lit(float(kv["n_digital"])) * p).otherwise(F.lit(1.0))
+    mean = base.total("all", "p_top", "sum_digital").cast("double") / count.cast("double")
+    return F.when(count > 0, to_whole(mean + F.lit(float(kv["print_total"])) / adopters))
 
 
 def subscribers_per_percentile(base: PricingBase) -> DataFrame:
     """Rows at or above q(1 - p) for every grid point."""
-    grid = base.grid()
-    t = band_totals(base.hist, V, base.thresholds("all", "p_top"), {"subscribers": F.col("n")}, grid)
-    return grid.join(t, on="k").select("percentile", "subscribers")
+    return base.grid().select("percentile", base.total("all", "p_top", "n").alias("subscribers"))
 
 
 def breakeven_everyone(base: PricingBase) -> DataFrame:
     """Mean adjusted revenue of the top share p of all rows, per grid point."""
-    grid = base.grid()
-    t = band_totals(base.hist, V, base.thresholds("all", "p_top"),
-                    {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")}, grid)
-    return grid.join(t, on="k").select("percentile", _mean_price("_sum", "_cnt").alias("price"))
+    return base.grid().select("percentile", _everyone_price(base).alias("price"))
 
 
 def price_outcomes(base: PricingBase) -> DataFrame:
@@ -186,9 +219,8 @@ def price_outcomes(base: PricingBase) -> DataFrame:
     level, adopters and their lost revenue are those of the other.
     """
     grid = base.grid().where("k > 0")
-    actual = grid.join(band_totals(base.hist, V, base.thresholds("all", "p_top"),
-                                   {"adopters": F.col("n"), "lost_revenue": F.col(V) * F.col("n")}, grid), on="k")
-    actual = actual.select(F.col("percentile").alias("actual_percentile"), "adopters", "lost_revenue")
+    actual = grid.select(F.col("percentile").alias("actual_percentile"), base.total("all", "p_top", "n").alias("adopters"),
+                         base.total("all", "p_top", "sum").alias("lost_revenue"))
     planned = breakeven_everyone(base).where("percentile > 0").withColumnRenamed("percentile", "planned_percentile")
     # 100 levels on either side
     return planned.crossJoin(F.broadcast(actual)).select(
@@ -216,23 +248,12 @@ def print_digital_similarity(base: PricingBase) -> DataFrame:
 
 def breakeven_matching_print(base: PricingBase) -> DataFrame:
     """Mean of the top share p of Digital values after Print revenue is moved onto them."""
-    grid = base.grid()
-    t = band_totals(base.moved_hist, V, base.thresholds("moved", "p_top"),
-                    {"_cnt": F.col("n"), "_sum": F.col(V) * F.col("n")}, grid)
-    return grid.join(t, on="k").select("percentile", _mean_price("_sum", "_cnt").alias("price"))
+    return base.grid().select("percentile", _matching_print_price(base).alias("price"))
 
 
 def breakeven_all_print(base: PricingBase) -> DataFrame:
     """Digital rows above the all-rows threshold pay their mean plus all Print revenue per adopter."""
-    grid = base.grid()
-    t = band_totals(base.hist, V, base.thresholds("all", "p_top"),
-                    {"_cnt": F.col("n_digital"), "_sum": F.col(V) * F.col("n_digital")}, grid)
-    kv = base.kv()
-    p = F.col("percentile")
-    adopters = F.when(p != 0.0, F.lit(float(kv["n_digital"])) * p).otherwise(F.lit(1.0))
-    mean = F.col("_sum").cast("double") / F.col("_cnt").cast("double")
-    price = F.when(F.col("_cnt") > 0, to_whole(mean + F.lit(float(kv["print_total"])) / adopters))
-    return grid.join(t, on="k").select("percentile", price.alias("price"))
+    return base.grid().select("percentile", _all_print_price(base).alias("price"))
 
 
 def revenue_quantiles(base: PricingBase) -> DataFrame:
@@ -300,31 +321,20 @@ def fraction_rows(base: PricingBase, prob: float, side: str) -> DataFrame:
     return base.adjusted.where(cond).select(spec.id_col, spec.segment_col, V)
 
 
-def _random_model(base: PricingBase, rows: DataFrame, kind: str, seed: int) -> DataFrame:
-    """Top half of adopters from the top, the other half sampled from the rest, per grid point.
+def _random_model(base: PricingBase, rows: DataFrame, kind: str, seeds: tuple[int, ...]) -> DataFrame:
+    """Top half of adopters from the top, the other half sampled from the rest, per seed and grid point.
 
-    Returns k, percentile, top_mean, rest_rows, sample_size, sample_sum and price.
+    Returns seed, k, percentile, top_mean, rest_rows, sample_size, sample_sum and price.
     """
-    grid = base.grid()
-    hist = base.values(kind)
-    ths = base.thresholds(kind, "p_half")
-    totals = band_totals(hist, V, ths, {"_tc": F.col("n"), "_ts": F.col(V) * F.col("n")}, grid, side="top")
-    rest = band_totals(hist, V, ths, {"rest_rows": F.col("n")}, grid, side="rest")
-    probs = grid_probabilities()
-    sizes = [round(float(r) * ((p / 2.0) / ph))
-             for r, p, ph in zip(base.below(kind, "p_half"), probs["percentile"], probs["p_half"])]
-    size_of_k = F.element_at(literal_array([int(x) for x in sizes], T.LongType()), F.col("k") + 1)
-    g = grid.join(totals, on="k").join(rest, on="k").withColumn("sample_size", size_of_k)
-    n_rows = base.count(kind)
-    sums = sample_sums(rows, V, ROW_KEY, ths, sizes, n_rows=n_rows, seed=seed)
-    top_mean = _mean_price("_ts", "_tc")
-    sample_mean = F.when(F.col("sample_size") > 0,
-                         to_whole(F.col("sample_sum").cast("double") / F.col("sample_size").cast("double"))
-                         ).otherwise(F.lit(0).cast("bigint"))
-    out = g.join(sums, on="k").select("k", "percentile", top_mean.alias("top_mean"), "rest_rows",
-                                      "sample_size", "sample_sum", sample_mean.alias("_sample_mean"))
-    return out.withColumn(
-        "price", to_whole((F.col("top_mean") + F.col("_sample_mean")).cast("double") / F.lit(2.0)))
+    probs, rest = grid_probabilities(), base.below(kind, "p_half")
+    sizes = [round(float(r) * ((p / 2.0) / ph)) for r, p, ph in zip(rest, probs["percentile"], probs["p_half"])]
+    sums = sample_sums(rows, V, ROW_KEY, base.thresholds(kind, "p_half"), sizes, n_rows=base.count(kind), seeds=seeds)
+    sampled = F.col("sample_size") > 0
+    sample_mean = F.when(sampled, to_whole(F.col("sample_sum").cast("double") / F.col("sample_size").cast("double"))).otherwise(F.lit(0).cast("bigint"))
+    parts = sums.select("seed", "k", (F.col("k").cast("double") * F.lit(GRID_STEP)).alias("percentile"),
+                        _mean_price(base.total(kind, "p_half", "sum"), base.total(kind, "p_half", "n")).alias("top_mean"),
+                        of_level(rest).alias("rest_rows"), of_level(sizes).alias("sample_size"), "sample_sum")
+    return parts.withColumn("price", to_whole((F.col("top_mean") + sample_mean).cast("double") / F.lit(2.0)))
 
 
 def _keyed_rows(base: PricingBase) -> DataFrame:
@@ -333,18 +343,18 @@ def _keyed_rows(base: PricingBase) -> DataFrame:
     return base.adjusted
 
 
-def random_everyone(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Randomised model over all rows, with all per-grid-point parts."""
-    return _random_model(base, _keyed_rows(base).select(V, ROW_KEY), "all", seed)
+def random_everyone(base: PricingBase, *seeds: int) -> DataFrame:
+    """Randomised model over all rows, with all parts per seed and grid point."""
+    return _random_model(base, _keyed_rows(base).select(V, ROW_KEY), "all", seeds)
 
 
-def random_matching_print(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Randomised model over Digital rows after Print revenue is moved onto them."""
+def random_matching_print(base: PricingBase, *seeds: int) -> DataFrame:
+    """Randomised model over Digital rows after Print revenue is moved onto them, per seed and grid point."""
     kv = base.kv()
     moved = _keyed_rows(base).where(F.col(base.spec.segment_col) == rd.DIGITAL).select(
         rd.moved_value(F.col(V), F.lit(kv["digital_total"]), F.lit(kv["print_total"])).alias(V), ROW_KEY
     ).where(F.col(V).isNotNull())
-    return _random_model(base, moved, "moved", seed)
+    return _random_model(base, moved, "moved", seeds)
 
 
 def breakeven_random_everyone(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -363,27 +373,39 @@ def sample_exact_rest(base: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
                                               F.col("sample_sum").alias("sample_revenue"))
 
 
-def scenario_grid(full: PricingBase, excl: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Wide scenario table: subscribers and the eight model prices for each of the 101 adoption levels.
+def scenario_runs(full: PricingBase, excl: PricingBase, seeds: tuple[int, ...]) -> DataFrame:
+    """The wide scenario table once per seed, with the column ``seed``.
 
     Models 1 and 3 run on the full extract, model 2 on the extract without
-    organisation accounts.  Every part is keyed by the grid point and joined
-    on it; key values and thresholds of each extract are computed once.
+    organisation accounts.  The first two don't depend on the seed; the samples of
+    all seeds are drawn in the same passes over the rows.
+    """
+    drawn = [model(full, *seeds).select("seed", "k", F.col("price").alias(name)) for model, name in
+             ((random_everyone, "m3_everyone_pays"), (random_matching_print, "m3_digital_pays_corresponding_print"))]
+    # a row per seed and grid point on either side
+    return drawn[0].join(drawn[1], ["seed", "k"]).withColumn("percentile", F.col("k").cast("double") * F.lit(GRID_STEP)).select(
+        "seed", "percentile", full.total("all", "p_top", "n").alias("subscribers"),
+        _everyone_price(full).alias("m1_everyone_pays"),
+        _matching_print_price(full).alias("m1_digital_pays_corresponding_print"),
+        _all_print_price(full).alias("m1_digital_pays_all_print"),
+        _everyone_price(excl).alias("m2_everyone_pays"),
+        _matching_print_price(excl).alias("m2_digital_pays_corresponding_print"),
+        _all_print_price(excl).alias("m2_digital_pays_all_print"),
+        "m3_everyone_pays", "m3_digital_pays_corresponding_print")
+
+
+def scenario_grid(full: PricingBase, excl: PricingBase, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Wide scenario table: subscribers and the eight model prices for each of the 101 adoption levels."""
+    return scenario_runs(full, excl, (seed,)).drop("seed")
+
+
+def price_spread(runs: DataFrame) -> DataFrame:
+    """Per adoption level above zero and model: how far the prices of several runs lie apart.
+
+    ``runs`` are scenario tables with a ``seed``.  A price that is null in every run
+    has no lowest, highest, mean or deviation.
     """
-    grid = full.grid()
-    parts = [
-        (subscribers_per_percentile(full), "subscribers"),
-        (breakeven_everyone(full), "m1_everyone_pays"),
-        (breakeven_matching_print(full), "m1_digital_pays_corresponding_print"),
-        (breakeven_all_print(full), "m1_digital_pays_all_print"),
-        (breakeven_everyone(excl), "m2_everyone_pays"),
-        (breakeven_matching_print(excl), "m2_digital_pays_corresponding_print"),
-        (breakeven_all_print(excl), "m2_digital_pays_all_print"),
-        (breakeven_random_everyone(full, seed), "m3_everyone_pays"),
-        (breakeven_random_matching_print(full, seed), "m3_digital_pays_corresponding_print"),
-    ]
-    out = grid.select("percentile")
-    for df, name in parts:
-        col = "subscribers" if name == "subscribers" else "price"
-        out = out.join(df.select("percentile", F.col(col).alias(name)), on="percentile", how="left")
-    return out.select("percentile", *[name for _, name in parts])
+    value = F.col("value")
+    return scenario_long(runs, "seed").groupBy("percentile", "variable", "variable_ord").agg(
+        F.countDistinct("seed").alias("seeds"), F.min(value).alias("lowest"), F.max(value).alias("highest"),
+        F.avg(value).alias("mean_price"), F.stddev_samp(value).alias("stddev_price"))

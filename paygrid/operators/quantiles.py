@@ -16,8 +16,12 @@ filter pass per grid point.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,17 +113,6 @@ def literal_band(value_col: str, thresholds: list) -> Column:
     return F.expr(f"CASE WHEN {v} IS NULL THEN 0 {branches} ELSE {len(ts)} END")
 
 
-def collect_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> list:
-    """The 101 grid thresholds q(prob) as plain numbers, in k order (NULL for an empty histogram).
-
-    They are a fixed-size result, so they travel to the driver and back into
-    the plans as literals; every later pass then compares against the same
-    numbers without recomputing the quantiles.
-    """
-    got = {r["k"]: r["threshold"] for r in grid_thresholds(cum, grid, prob_col).collect()}
-    return [got.get(k) for k in range(GRID_POINTS)]
-
-
 @dataclass(frozen=True)
 class RankedValue:
     """The histogram row holding a requested rank: its value and the ranks it spans."""
@@ -132,21 +125,24 @@ class RankedValue:
 def ranked_values(cum: Cumulative, ranks: list[int]) -> dict[int, RankedValue]:
     """For each requested rank (1-based), the histogram row that holds it.
 
-    The requests are a few hundred numbers, joined as a broadcast table to the
-    histogram's running counts; only the matching rows (at most one per
-    request) come back.
+    Every batch of histogram rows is merged with the sorted ranks: a binary search
+    gives the ranks that each row spans.  Rows and ranks are never joined, and only
+    the rows that hold a rank (a few hundred) come back.
     """
-    spark = cum.rows.sparkSession
-    wanted = sorted({int(r) for r in ranks})
-    if not wanted:
-        return {}
-    req = spark.createDataFrame([(r,) for r in wanted], "_rank long")
-    before, n = F.col("_before"), F.col(cum.count)
-    hit = cum.rows.join(F.broadcast(req), (before < F.col("_rank")) & (F.col("_rank") <= before + n))
-    out = {}
-    for r in hit.select("_rank", cum.value, "_before", cum.count).collect():
-        out[r["_rank"]] = RankedValue(float(r[cum.value]), int(r["_before"]), int(r[cum.count]))
-    return out
+    wanted = np.unique(np.array(ranks, dtype=np.int64))
+
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, count = (batch.column(i).to_numpy() for i in (1, 2))
+            first, following = (np.searchsorted(wanted, upto, side="right") for upto in (before, before + count))
+            spans = pa.RecordBatch.from_arrays([*batch.columns, pa.array(first), pa.array(following)], names=["value", "before", "n", "first", "following"])
+            yield spans.filter(pa.array(first < following))
+
+    rows = cum.rows.select(F.col(cum.value).cast("double"), F.col("_before").cast("long"), F.col(cum.count).cast("long"))
+    found = {}
+    for r in rows.mapInArrow(holding, "value double, before long, n long, first long, following long").collect():
+        found |= dict.fromkeys(wanted[r.first:r.following].tolist(), RankedValue(r.value, r.before, r.n))
+    return found
 
 
 def exact_quantiles(cum: Cumulative, n: int, probs: list[float]) -> list[tuple[float | None, int]]:
@@ -179,36 +175,24 @@ def grid_probabilities() -> dict[str, list[float]]:
     return {"percentile": ps, "p_top": [1.0 - p for p in ps], "p_half": [1.0 - p / 2.0 for p in ps]}
 
 
-def collect_grid_thresholds(cum: Cumulative, grid: DataFrame, prob_cols: tuple[str, ...]) -> dict[str, list]:
-    """Thresholds for several probability columns of the grid in one lookup: {column: 101 numbers}."""
-    probs = None
-    for i, c in enumerate(prob_cols):
-        part = grid.select(F.lit(i).alias("_family"), "k", F.col(c).alias("prob"))
-        probs = part if probs is None else probs.unionByName(part)
-    got = {(r["_family"], r["k"]): r["threshold"] for r in quantiles(cum, probs, out="threshold").collect()}
-    return {c: [got.get((i, k)) for k in range(GRID_POINTS)] for i, c in enumerate(prob_cols)}
-
+def grid_totals(hist: DataFrame, value: str, thresholds: dict[str, list], sums: dict[str, Column]) -> dict[tuple[str, str], list[int]]:
+    """Totals over the values at or above every grid threshold, for several lists of thresholds in one aggregate.
 
-def band_totals(hist: DataFrame, value: str, thresholds: list, sums: dict[str, object],
-                grid: DataFrame, side: str = "top") -> DataFrame:
-    """Per grid point k: totals over histogram rows with value >= t_k (``top``) or < t_k (``rest``).
-
-    ``thresholds`` are the grid thresholds in k order, non-increasing in k.
-    ``sums`` maps output names to Columns over the histogram rows (such as
-    ``n`` or ``value * n``).  Returns one row per k of ``grid`` (missing totals 0).
+    ``thresholds`` are lists in k order, non-increasing in k; ``sums`` maps names to
+    Columns over the histogram rows.  A value's bands rise together as it falls, so
+    the aggregate has at most one group per threshold and one more.  Returns the
+    101 totals of each (list, sum).
     """
-    banded = hist.withColumn("_band", literal_band(value, thresholds))
-    per_band = banded.groupBy("_band").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
-    cond = (F.col("_band") <= F.col("k")) if side == "top" else (F.col("_band") > F.col("k"))
-    joined = grid.select("k").join(F.broadcast(per_band), cond, how="left")
-    return joined.groupBy("k").agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
-                                     for name in sums])
-
-
-def grid_thresholds(cum: Cumulative, grid: DataFrame, prob_col: str) -> DataFrame:
-    """Type-7 threshold q(prob) for every grid point: columns k, threshold."""
-    return quantiles(cum, grid.select("k", F.col(prob_col).alias("prob")), out="threshold") \
-        .select("k", "threshold")
+    banded = hist.select("*", *[literal_band(value, ts).alias(f"_band_{name}") for name, ts in thresholds.items()])
+    groups = banded.groupBy(*[f"_band_{name}" for name in thresholds]).agg(*[F.sum(c).alias(f"_sum_{s}") for s, c in sums.items()]).collect()
+    out = {}
+    for name in thresholds:
+        for s in sums:
+            per_band = [0] * (GRID_POINTS + 1)
+            for r in groups:
+                per_band[r[f"_band_{name}"]] += int(r[f"_sum_{s}"] or 0)
+            out[name, s] = list(accumulate(per_band))[:GRID_POINTS]
+    return out
 
 
 def value_cumulative(df: DataFrame, value: str, groups: tuple[str, ...] = ()) -> Cumulative:

@@ -23,15 +23,15 @@ SCENARIO_COLUMNS = (
 )
 
 
-def scenario_long(wide: DataFrame) -> DataFrame:
+def scenario_long(wide: DataFrame, *keep: str) -> DataFrame:
     """Drop the subscriber count and the zero adoption level, then one row per level and model variant.
 
-    A projection with explode: no shuffle.
+    Columns named in ``keep`` come first.  A projection with explode: no shuffle.
     """
     entries = F.array(*[
         F.struct(F.lit(label).alias("variable"), F.lit(i + 1).alias("variable_ord"),
                  F.col(col).cast("bigint").alias("value"))
         for i, (col, label) in enumerate(SCENARIO_COLUMNS)
     ])
-    return wide.where(F.col("percentile") > 0.0).select("percentile", F.explode(entries).alias("_e")).select(
-        "percentile", "_e.variable", F.col("_e.variable_ord").cast("int").alias("variable_ord"), "_e.value")
+    return wide.where(F.col("percentile") > 0.0).select(*keep, "percentile", F.explode(entries).alias("_e")).select(
+        *keep, "percentile", "_e.variable", F.col("_e.variable_ord").cast("int").alias("variable_ord"), "_e.value")

@@ -11,34 +11,35 @@ are reproducible for a seed.
 Computing it without a loop over k or a cross join of grid and rows:
 
 1. Each row has a band b = #{j : v < t_j}; it belongs to the rest of every
-   k < b.  Rows are counted into cells (band, priority bucket) — one
-   aggregate, at most 102 x ``buckets`` cells whatever the row count.
+   k < b.  Rows are counted into cells (band, leading bits of the priority) by
+   one aggregate.
 2. Suffix sums over bands turn the cells into, for every k, the count and
-   sum of rest rows per priority bucket (at most 101 x ``buckets`` rows).
+   sum of rest rows per priority bucket.
 3. Running counts over buckets find, per k, the bucket where the sample
    size is reached; all buckets before it are taken whole.
-4. Only the rows of that one crossing bucket (about n / ``buckets`` rows
-   per k) are ranked by priority to take the remainder.
+4. While that bucket still holds many rows, its rows are counted by further bits
+   of their priority, and the sample ends in one of the smaller buckets.
+5. Only the rows of the last crossing bucket (a few thousand per k, whatever the
+   row count) are ranked by priority to take the remainder.
 
-The number of buckets grows with the row count so that step 4 stays small.
+Several seeds give several independent samples in the same passes.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paygrid.functions import to_whole
 from paygrid.functions.literals import literal_array
 from paygrid.operators.quantiles import literal_band
 
 
 DEFAULT_SEED = 20240601
+# Most rows per grid point, on average, that are ranked at the end.
 ROWS_PER_BUCKET = 2048
-MAX_BUCKET_BITS = 16
+# Bits of the priority by which one pass divides a bucket.
+BUCKET_BITS = 10
 
 
 def priority(seed: int, key: Column) -> Column:
@@ -46,80 +47,65 @@ def priority(seed: int, key: Column) -> Column:
     return F.xxhash64(F.lit(int(seed)).cast("bigint"), key)
 
 
-def bucket_bits(n_rows: int) -> int:
-    """log2 of the number of priority buckets for ``n_rows`` rows."""
-    want = max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
-    return int(min(MAX_BUCKET_BITS, max(4, math.ceil(math.log2(want)))))
+def _leading(passes: int) -> Column:
+    """The bits of the priority that this many passes have divided the rows by (keeps the order)."""
+    return F.shiftright("_u", 64 - BUCKET_BITS * passes).alias("_bucket")
+
 
+def _crossing(counted: DataFrame) -> DataFrame:
+    """Of each sample, the bucket in which it ends, how many rows it takes there, and the sum of all buckets before.
 
-def _bucket(u: Column, bits: int) -> Column:
-    """Order-preserving bucket of a signed 64-bit priority: its top ``bits`` bits."""
-    return (F.shiftright(u, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
+    ``counted`` has a row per sample (seed, k) and bucket with count ``_c`` and sum
+    ``_s``, and what the sample still takes.  There is one row per sample at most,
+    so the result travels to the driver and back as a small table.
+    """
+    upto = Window.partitionBy("seed", "k").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    run = counted.select("*", F.sum("_c").over(upto).alias("_cc"), F.sum("_s").over(upto).alias("_cs"))
+    before = F.col("_cc") - F.col("_c")
+    ends = run.where((before < F.col("_take")) & (F.col("_take") <= F.col("_cc"))).select(
+        "seed", "k", F.col("_bucket").alias("_end"), (F.col("_take") - before).alias("_take"), (F.col("_whole") + F.col("_cs") - F.col("_s")).alias("_whole"))
+    return counted.sparkSession.createDataFrame(ends.collect(), ends.schema)
 
 
 def sample_sums(rows: DataFrame, value: str, key: str, thresholds: list, sizes: list[int],
-                n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Per grid point k: sum of ``value`` over the ``size_k`` lowest-priority rows with value < t_k.
+                n_rows: int, seeds: tuple[int, ...] = (DEFAULT_SEED,)) -> DataFrame:
+    """Per seed and grid point k: sum of ``value`` over the ``size_k`` lowest-priority rows with value < t_k.
 
     ``rows`` has ``value`` and a unique row ``key`` (``n_rows`` rows);
     ``thresholds`` are the grid thresholds t_k and ``sizes`` the sample
-    sizes, both in k order.  Returns (k, sample_sum) for every k; 0 where the
-    size is 0.
+    sizes, both in k order.  Returns (seed, k, sample_sum) for every seed and k; 0
+    where the size is 0.
     """
-    spark = rows.sparkSession
-    bits = bucket_bits(n_rows)
-    prio = rows.select(F.col(value).alias("_v"), priority(seed, F.col(key)).alias("_u"), F.col(key).alias("_key"))
     # Rows in the rest of some grid point are those below the largest threshold (band > 0).
     # The filter is stated on the value itself: a filter on the band would be pushed below the
     # projection with the value's expression copied into every branch of the band's CASE.
-    top = None if not thresholds or any(t is None for t in thresholds) else max(thresholds)
-    if top is None:
-        prio = prio.where(F.lit(False))
-    else:
-        prio = prio.where(F.col("_v").cast("double") < F.lit(float(top)))
+    known = [t for t in thresholds if t is not None]
+    rest = F.col("_v").cast("double") < F.lit(float(max(known))) if known else F.lit(False)
+    each_seed = F.explode(literal_array([int(s) for s in seeds], T.LongType())).alias("seed")
+    below = rows.select(F.col(value).alias("_v"), F.col(key).alias("_key")).where(rest)
     # each row takes its band from the literal thresholds inside the scan's codegen stage: no join
-    banded = prio.select("_v", "_u", "_key", _bucket(F.col("_u"), bits).alias("_ub"),
-                         literal_band("_v", thresholds).alias("_band"))
-
-    cells = banded.groupBy("_band", "_ub").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"))
-    w_down = Window.partitionBy("_ub").orderBy(F.col("_band").desc())
-    suffix = cells.select(
-        "_ub", "_band",
-        F.sum("_c").over(w_down.rowsBetween(Window.unboundedPreceding, 0)).alias("_rc"),
-        F.sum("_s").over(w_down.rowsBetween(Window.unboundedPreceding, 0)).alias("_rs"),
-        F.coalesce(F.lead("_band").over(w_down), F.lit(0)).alias("_lower"),
-    )
+    drawn = below.select("_v", "_key", literal_band("_v", thresholds).alias("_band"), each_seed).withColumn("_u", F.xxhash64("seed", "_key"))
+
+    cells = drawn.groupBy("seed", "_band", _leading(1)).agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"))
+    down = Window.partitionBy("seed", "_bucket").orderBy(F.col("_band").desc())
+    upper = down.rowsBetween(Window.unboundedPreceding, 0)
+    suffix = cells.select("seed", "_bucket", "_band", F.sum("_c").over(upper).alias("_c"), F.sum("_s").over(upper).alias("_s"),
+                          F.coalesce(F.lead("_band").over(down), F.lit(0)).alias("_lower"))
     # rows of bands > k, for every k in [next lower band, band - 1]
-    dense = suffix.select("_ub", "_rc", "_rs",
-                          F.explode(F.sequence(F.col("_lower"), F.col("_band") - 1)).alias("k"))
-    w_k = Window.partitionBy("k").orderBy("_ub").rowsBetween(Window.unboundedPreceding, 0)
-    cum = dense.select("k", "_ub", "_rc", "_rs",
-                       F.sum("_rc").over(w_k).alias("_cc"), F.sum("_rs").over(w_k).alias("_cs"))
+    dense = suffix.select("seed", "_bucket", "_c", "_s", F.explode(F.sequence(F.col("_lower"), F.col("_band") - 1)).alias("k"))
     size_of_k = F.element_at(literal_array([int(x) for x in sizes], T.LongType()), F.col("k") + 1)
-    crossing = cum.withColumn("_size", size_of_k).where(
-        (F.col("_size") > 0) & (F.col("_cc") - F.col("_rc") < F.col("_size")) & (F.col("_size") <= F.col("_cc"))
-    ).select(
-        F.col("k").cast("int").alias("k"), F.col("_ub").alias("_xub"),
-        (F.col("_size") - (F.col("_cc") - F.col("_rc"))).alias("_take"),
-        (F.col("_cs") - F.col("_rs")).alias("_whole"),
-    )
-    # one crossing bucket per grid point: at most 101 rows, brought back as a small table
-    cross = spark.createDataFrame(crossing.collect(), crossing.schema)
-    cand = banded.join(F.broadcast(cross), banded["_ub"] == cross["_xub"]).where(F.col("_band") > F.col("k"))
-    w_rank = Window.partitionBy("k").orderBy("_u", "_key")
-    part = cand.withColumn("_r", F.row_number().over(w_rank)).where(F.col("_r") <= F.col("_take")) \
-        .groupBy("k").agg(F.sum("_v").alias("_part"))
-    grid = spark.range(len(sizes)).select(F.col("id").cast("int").alias("k"))
-    res = grid.join(F.broadcast(cross.select("k", "_whole")), on="k", how="left") \
-        .join(part, on="k", how="left").withColumn("_size", size_of_k)
-    return res.select(
-        "k",
-        F.when(F.col("_size") > 0, F.coalesce(F.col("_whole"), F.lit(0)) + F.coalesce(F.col("_part"), F.lit(0)))
-        .otherwise(F.lit(0)).cast("bigint").alias("sample_sum"),
-    )
-
-
-def sample_size(rest_rows: Column, p: Column, p_half: Column) -> Column:
-    """round_half_even(|rest| * f) with f = (p/2) / (1 - p/2)."""
-    frac = (p / F.lit(2.0)) / p_half
-    return to_whole(rest_rows.cast("double") * frac)
+    ends = _crossing(dense.withColumns({"_take": size_of_k, "_whole": F.lit(0).cast("bigint")}).where("_take > 0"))
+
+    def candidates(passes: int) -> DataFrame:
+        held = drawn.select("*", _leading(passes)).join(F.broadcast(ends.withColumnRenamed("seed", "_seed")), (F.col("seed") == F.col("_seed")) & (F.col("_bucket") == F.col("_end")))
+        return held.where(F.col("_band") > F.col("k")).drop("_bucket", "_seed")
+
+    passes = 1
+    while n_rows > ROWS_PER_BUCKET << (BUCKET_BITS * passes):
+        parts = candidates(passes).groupBy("seed", "k", "_take", "_whole", _leading(passes + 1))
+        ends = _crossing(parts.agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s")))
+        passes += 1
+    by_priority = Window.partitionBy("seed", "k").orderBy("_u", "_key")
+    last = candidates(passes).withColumn("_r", F.row_number().over(by_priority)).where("_r <= _take").groupBy("seed", "k").agg((F.first("_whole") + F.sum("_v")).alias("_sum"))
+    samples = rows.sparkSession.range(len(sizes)).select(each_seed, F.col("id").cast("int").alias("k"))
+    return samples.join(last, ["seed", "k"], "left").select("seed", "k", F.coalesce("_sum", F.lit(0)).cast("bigint").alias("sample_sum"))

@@ -26,6 +26,7 @@ from paygrid.operators.reshape import scenario_long
 from paygrid.plans.concentration import SEGMENT_DIVIDER
 from paygrid.plans.storage import keep, output_dir
 from paygrid.sources import extract_lines as el
+from paygrid.sources.csv_files import read_csv_extracts
 from paygrid.sources.tables import (
     ACTIVITY,
     ACTIVITY_TABLE,
@@ -129,6 +130,29 @@ def breakeven_scenario_job(spark: SparkSession, data_dir: str, seed: int | None
                                read_extract_table(spark, data_dir, SUBSCRIPTION_EXCL_TABLE), out, seed)
 
 
+# Seeds of the runs that show how much the randomised prices vary.
+SENSITIVITY_SEEDS = tuple(range(1, 21))
+
+
+def scenario_sensitivity(spark: SparkSession, full: DataFrame, excl: DataFrame, out: str,
+                         seeds: tuple[int, ...] = SENSITIVITY_SEEDS) -> DataFrame:
+    """Model every adoption level once per seed, write all scenario tables and how far their prices lie apart.
+
+    ``full`` must carry a ``_row_key`` column.  The same seeds give the same tables.
+    """
+    runs = pr.scenario_runs(pr.pricing_base(spark, full, SUBSCRIPTIONS), pr.pricing_base(spark, excl, SUBSCRIPTIONS), seeds)
+    _write(runs, f"{out}/scenario_runs")
+    _write(pr.price_spread(spark.read.parquet(f"{out}/scenario_runs")), f"{out}/price_spread")
+    return spark.read.parquet(f"{out}/price_spread")
+
+
+def scenario_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the randomised break-even prices of both subscription extracts vary over 20 seeds."""
+    out = output_dir(spark, "scenario_sensitivity", data_dir)
+    return scenario_sensitivity(spark, read_keyed_table(spark, data_dir, SUBSCRIPTION_TABLE),
+                                read_extract_table(spark, data_dir, SUBSCRIPTION_EXCL_TABLE), out)
+
+
 # ------------------------------------------------------------------ loading delivered files
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat, table: str) -> DataFrame:
@@ -214,6 +238,14 @@ def load_extract_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def load_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Type the extract files in a folder; write the valid rows, and beside them the invalid lines with file and reason."""
+    rows, invalid = read_csv_extracts(spark, folder)
+    _write(invalid, f"{out}/invalid_lines")
+    _write(rows, f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows")
+
+
 def load_subscription_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental load of the subscription extract files of ``data_dir``."""
     table = output_dir(spark, "subscription_extracts", data_dir)

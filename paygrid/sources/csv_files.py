@@ -1,34 +1,43 @@
-"""Reading extract CSV files directly (when they are not stored as line tables).
+"""Reading a folder of extract CSV files directly, when they are not stored as line tables.
 
-Every column is read as text with an explicit schema (no type inference),
-the missing-value tokens '' and 'n/a' become NULL, and a row with a
-malformed number is rejected by the rules that delivered line tables follow,
-so its revenue is not lost without a trace.  The CSV scan splits files across tasks like any Spark file
-source.
+Files are read as plain lines and parsed by the rules of delivered line tables
+(:mod:`paygrid.sources.extract_lines`), so a line with a missing or extra field
+or a malformed number is kept with its reason instead of being filled with
+NULLs.  Only a line feed ends a line.  Large files are split across tasks like
+those of any Spark source.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from paygrid.sources.extract_lines import NULL_TOKENS, ExtractFormat, as_number
+from paygrid.sources.extract_lines import FILE, FORMATS, LINE, ExtractFormat, parse_text
 
 
-def read_csv_extract(spark: SparkSession, path: str, fmt: ExtractFormat, rejected: bool = False) -> DataFrame:
-    """Rows of the CSV files at ``path`` (header line skipped) typed by ``fmt``.
+def parse_csv_files(spark: SparkSession, folder: str, fmt: ExtractFormat) -> DataFrame:
+    """Every line of the folder's ``fmt`` files (found by name) with its file, status, reason and typed fields."""
+    # Spark's line reader drops a byte-order mark at the start of a file itself
+    files = spark.read.option("pathGlobFilter", f"{fmt.prefix}*.csv").option("lineSep", "\n").text(folder)
+    lines = files.select(F.col("_metadata.file_name").alias(FILE), F.col("value").alias(LINE))
+    return parse_text(lines, fmt, (FILE,), F.regexp_replace(LINE, r"\r\z", ""))
 
-    With ``rejected``, the rows with a malformed number instead, as text.
+
+def read_csv_extracts(spark: SparkSession, folder: str, formats: tuple[ExtractFormat, ...] = FORMATS) -> tuple[DataFrame, DataFrame]:
+    """The valid rows of all extract files in a folder, and the invalid lines with file and reason.
+
+    Rows of every kind of file have ``file_name``, ``user_id``, ``segment``,
+    ``impressions`` (NULL where the format has none) and ``total_revenue``.
+    Repeated lines stay repeated rows.
     """
-    schema = StructType([StructField(name, StringType(), True) for name in fmt.names])
-    raw = (spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"')
-           .option("mode", "PERMISSIVE").csv(path))
-    cols, fine = [], F.lit(True)
-    for name, kind in fmt.columns:
-        c = F.when(F.col(name).isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(F.col(name))
-        if kind == "number":
-            c, ok = as_number(c)
-            fine = fine & ok
-        cols.append(c.alias(name))
-    return raw.where(~fine) if rejected else raw.where(fine).select(*cols)
+    rows, rejected = [], []
+    for fmt in formats:
+        parsed = parse_csv_files(spark, folder, fmt)
+        impressions = F.col("impressions") if "impressions" in fmt.names else F.lit(None).cast("bigint")
+        rows.append(parsed.where("status = 'loaded'").select(
+            FILE, F.col(fmt.names[0]).alias("user_id"), F.col(fmt.names[1]).alias("segment"), impressions.alias("impressions"), "total_revenue"))
+        rejected.append(parsed.where("status = 'rejected'").select(FILE, LINE, "reason"))
+    every, invalid = rows[0], rejected[0]
+    for more, bad in zip(rows[1:], rejected[1:]):
+        every, invalid = every.unionByName(more), invalid.unionByName(bad)
+    return every, invalid

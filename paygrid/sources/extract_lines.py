@@ -122,14 +122,18 @@ def as_number(field: Column) -> tuple[Column, Column]:
 
 
 def parse(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
-    """Every line of ``fmt`` files with its status and, for data lines, typed fields.
+    """Every line of ``fmt`` files with its status and, for data lines, typed fields."""
+    return parse_text(of_format(lines, fmt), fmt, KEY, cleaned_text(F.col(LINE), F.col(LINE_NO)))
 
-    Columns: the line key, ``line``, ``status`` ('header', 'blank', 'loaded'
+
+def parse_text(lines: DataFrame, fmt: ExtractFormat, key: tuple[str, ...], text: Column) -> DataFrame:
+    """Every line with its status and, for data lines, typed fields; ``text`` is the line without line-end marks.
+
+    Columns: ``key``, ``line``, ``status`` ('header', 'blank', 'loaded'
     or 'rejected'), ``reason`` ('field_count' or 'bad_number' for rejected
     lines) and one column per field of the format.
     """
-    text = cleaned_text(F.col(LINE), F.col(LINE_NO))
-    base = of_format(lines, fmt).select(*KEY, LINE, text.alias("_text"))
+    base = lines.select(*key, LINE, text.alias("_text"))
     base = base.withColumn("_fields", F.when((F.col("_text") != "") & (F.col("_text") != fmt.header),
                                              split_fields(F.col("_text"))))
     n = len(fmt.columns)
@@ -152,9 +156,9 @@ def parse(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:
         .when(~count_ok, "field_count").when(bad, "bad_number")
     fields_ok = count_ok & ~bad
     return base.select(
-        *KEY, LINE, status.alias("status"), reason.alias("reason"),
+        *key, LINE, status.alias("status"), reason.alias("reason"),
         *[F.when(fields_ok, c) for c in typed],
-    ).toDF(*KEY, LINE, "status", "reason", *fmt.names)
+    ).toDF(*key, LINE, "status", "reason", *fmt.names)
 
 
 def load(lines: DataFrame, fmt: ExtractFormat) -> DataFrame:

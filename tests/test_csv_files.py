@@ -1,23 +1,25 @@
-import os
-import tempfile
+from collections import Counter
 
-from paygrid.sources import extract_lines as el
-from paygrid.sources.csv_files import read_csv_extract
+from paygrid.plans.jobs import load_csv_folder
 
 
-def test_null_tokens_and_numbers(spark):
-    # made-up extract file: quoted fields, both missing-value tokens, a bad number
-    folder = tempfile.mkdtemp(prefix="csv-")
-    with open(os.path.join(folder, "subs.csv"), "w", encoding="utf-8") as fh:
-        fh.write("splus_id,ProductCategoryEnd,impressions,total_revenue\n")
-        fh.write('SP1,"Digital, trial",12,n/a\n')
-        fh.write('SP2,"",n/a,"7"\n')
-        fh.write(',Print,,3\n')
-        fh.write('SP4,"n/a",abc,4\n')
-    rows = sorted(read_csv_extract(spark, folder, el.SUBSCRIPTION_FILES).collect(), key=lambda r: r.total_revenue or 0)
-    got = [tuple(r) for r in rows]
-    assert ("SP1", "Digital, trial", 12, None) in got
-    assert ("SP2", None, None, 7) in got
-    assert (None, "Print", None, 3) in got
-    assert len(got) == 3
-    assert [tuple(r) for r in read_csv_extract(spark, folder, el.SUBSCRIPTION_FILES, rejected=True).collect()] == [("SP4", "n/a", "abc", "4")]
+def test_folder_of_extract_files(spark, tmp_path):
+    # made-up extract files: every kind of valid and invalid line
+    files = tmp_path / "files"
+    files.mkdir()
+    subs = ["\ufeffsplus_id,ProductCategoryEnd,impressions,total_revenue\r", 'SP1,"Digital, trial",12,n/a\r', "", "\r", 'SP2,"", 5 ,"7"', ",Print,,3", ",Print,,3",
+            "splus_id,ProductCategoryEnd,impressions,total_revenue", "SP3,Print,1", "SP4,Print,1,2,3", "SP5,NA,abc,4", "SP6,Print,1,9223372036854775808", "\ufeffSP7,a\rb,1,-2"]
+    activity = ["rc_cookie,activity,total_revenue", "c1,Low,5", "c2,High,1e3", "c3,Very high", "c4,n/a,9"]
+    (files / "subs_extract_01.csv").write_bytes("".join(f"{line}\n" for line in subs).encode())
+    (files / "activity_extract_02.csv").write_bytes("\n".join(activity).encode())
+    (files / "subs_extract_03.csv").write_bytes(b"")
+    (files / "notes.txt").write_text("c1,Low,5\n")
+    rows = load_csv_folder(spark, str(files), f"{tmp_path}/out")
+    assert rows.columns == ["file_name", "user_id", "segment", "impressions", "total_revenue"]
+    s, a = "subs_extract_01.csv", "activity_extract_02.csv"
+    assert Counter(map(tuple, rows.collect())) == Counter([
+        (s, "SP1", "Digital, trial", 12, None), (s, "SP2", None, 5, 7), (s, None, "Print", None, 3), (s, None, "Print", None, 3), (s, "\ufeffSP7", "a\rb", 1, -2),
+        (a, "c1", "Low", None, 5), (a, "c4", None, None, 9)])
+    invalid = spark.read.parquet(f"{tmp_path}/out/invalid_lines").collect()
+    assert Counter((r.file_name, r.line[:3], r.reason) for r in invalid) == Counter([
+        (s, "SP3", "field_count"), (s, "SP4", "field_count"), (s, "SP5", "bad_number"), (s, "SP6", "bad_number"), (a, "c2,", "bad_number"), (a, "c3,", "field_count")])

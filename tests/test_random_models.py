@@ -1,10 +1,13 @@
+import statistics
+
 from pyspark.sql import functions as F
 
 from paygrid.operators import pricing as pr
 from paygrid.operators import redistribute as rd
 from paygrid.operators import sampling
+from paygrid.plans import jobs
 from paygrid.plans import pricing as q
-from paygrid.sources.tables import ROW_KEY, SUBSCRIPTIONS
+from paygrid.sources.tables import ROW_KEY, SUBSCRIPTION_EXCL_TABLE, SUBSCRIPTION_TABLE, SUBSCRIPTIONS, read_extract_table, read_keyed_table
 from tests.brute import random_model
 
 SEED = 7
@@ -66,7 +69,9 @@ def test_reproducible_for_a_seed(spark, small_dir):
 def test_many_buckets_same_sample(spark, small_dir, monkeypatch):
     base = q.subscription_base(spark, small_dir, keyed=True)
     few = sorted(pr.sample_exact_rest(base, SEED).collect())
+    # buckets are divided several times
     monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", 16)
+    monkeypatch.setattr(sampling, "BUCKET_BITS", 4)
     many = sorted(pr.sample_exact_rest(base, SEED).collect())
     assert few == many
 
@@ -91,14 +96,15 @@ def test_scenario_grid_and_long(spark, small_dir):
     wide = q.scenario_grid_query(spark, small_dir, seed=SEED).collect()
     assert len(wide) == 101
     by_p = {round(r.percentile * 100): r for r in wide}
-    m1 = {round(r.percentile * 100): r.price for r in q.breakeven_everyone_subs_query(spark, small_dir).collect()}
-    m2 = {round(r.percentile * 100): r.price for r in q.breakeven_all_print_excl_query(spark, small_dir).collect()}
-    m3 = {round(r.percentile * 100): r.price
-          for r in q.breakeven_random_everyone_query(spark, small_dir, seed=SEED).collect()}
-    for k in range(101):
-        assert by_p[k].m1_everyone_pays == m1[k]
-        assert by_p[k].m2_digital_pays_all_print == m2[k]
-        assert by_p[k].m3_everyone_pays == m3[k]
+    parts = {
+        "m1_everyone_pays": q.breakeven_everyone_subs_query, "m1_digital_pays_corresponding_print": q.breakeven_matching_print_subs_query,
+        "m1_digital_pays_all_print": q.breakeven_all_print_subs_query, "m2_everyone_pays": q.breakeven_everyone_excl_query,
+        "m2_digital_pays_corresponding_print": q.breakeven_matching_print_excl_query, "m2_digital_pays_all_print": q.breakeven_all_print_excl_query,
+        "m3_everyone_pays": lambda *at: q.breakeven_random_everyone_query(*at, seed=SEED),
+        "m3_digital_pays_corresponding_print": lambda *at: q.breakeven_random_matching_print_query(*at, seed=SEED),
+    }
+    for name, query in parts.items():
+        assert {k: r[name] for k, r in by_p.items()} == {round(r.percentile * 100): r.price for r in query(spark, small_dir).collect()}, name
     long = q.scenario_long_query(spark, small_dir, seed=SEED)
     assert long.columns == ["percentile", "variable", "variable_ord", "value"]
     rows = long.collect()
@@ -106,3 +112,19 @@ def test_scenario_grid_and_long(spark, small_dir):
     one = [r for r in rows if abs(r.percentile - 0.37) < 1e-12]
     assert [r.variable_ord for r in sorted(one, key=lambda r: r.variable_ord)] == list(range(1, 9))
     assert {r.variable: r.value for r in one}["M3: Everyone pays"] == by_p[37].m3_everyone_pays
+
+
+def test_sensitivity_equals_single_runs(spark, tiny_dir, tmp_path):
+    full = read_keyed_table(spark, tiny_dir, SUBSCRIPTION_TABLE)
+    excl = read_extract_table(spark, tiny_dir, SUBSCRIPTION_EXCL_TABLE)
+    spread = jobs.scenario_sensitivity(spark, full, excl, str(tmp_path), seeds=(3, SEED)).collect()
+    runs = [{(r.percentile, r.variable): r.value for r in q.scenario_long_query(spark, tiny_dir, seed=s).collect()} for s in (3, SEED)]
+    assert len(spread) == 800
+    for r in spread:
+        prices = [run[r.percentile, r.variable] for run in runs]
+        if prices[0] is None:
+            assert (r.seeds, r.lowest, r.highest, r.mean_price, r.stddev_price) == (2, None, None, None, None)
+        else:
+            assert (r.seeds, r.lowest, r.highest, r.mean_price) == (2, min(prices), max(prices), sum(prices) / 2)
+            assert abs(r.stddev_price - statistics.stdev(prices)) < 1e-9
+    assert any(r.stddev_price for r in spread)
