@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("subscriber_revenue", "subscriber_revenue_excl_top100", "cookie_activity", "extract_files")
+TABLES = ("subscriber_revenue", "subscriber_revenue_excl_top100", "cookie_activity", "extract_files", "documents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
