@@ -1,13 +1,18 @@
 """Global order statistics without a single-partition window.
 
 ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-The operators here split the total order into contiguous key ranges instead:
+The operators here split the total order into contiguous key ranges instead.
+
+Running sums over rows (``running_totals``) are a prefix scan over Spark's own
+range partitions: a single shuffle, with as many partitions as the session has.
+
+Histograms, which are much smaller than the rows, are split by literal bounds:
 
 1. Range boundaries are chosen from a small sample of the sort keys (at most
    a few thousand keys reach the driver, whatever the table size), then
    embedded in the plan as literals so every later pass sees the same ranges.
 2. Each row finds its range by binary search over the boundaries.
-3. One aggregate gives count and sums per range (one row per range); a
+3. One aggregate gives the count per range (one row per range); a
    window over these few rows gives each range its starting offset.
 4. A window partitioned by range, ordered by the key, adds the running sum
    inside the range; plus the offset it is the global running sum.
@@ -22,13 +27,18 @@ ever has to hold a hot group of copies.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paygrid.functions.literals import sql_literal
+from paygrid.plans.storage import keep
 
 RANGE = "_range"
 
@@ -128,28 +138,43 @@ def split_ranges(df: DataFrame, order: list[Column], groups: tuple[str, ...] = (
     return out, key, len(bounds) + 1
 
 
-def running_totals(df: DataFrame, order: list[Column], sums: list[str],
-                   groups: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``<s>_before``: the sum of ``s`` over all rows earlier in the order (same group).
-
-    The order should be total on distinct rows; rows that tie get an arbitrary
-    but consistent order among themselves.
+def _running_sums(sums: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add to sorted batches the partition's number and, per column, the sum over its earlier rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        so_far = dict.fromkeys(sums, 0)
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns)) | {RANGE: pa.array([part] * len(batch), pa.int32())}
+            for s in sums:
+                values = batch.column(s).fill_null(0).to_numpy()
+                upto = np.cumsum(values) + so_far[s]
+                columns[f"{s}_before"] = pa.array(upto - values, pa.int64())
+                so_far[s] = int(upto[-1]) if len(upto) else so_far[s]
+            yield pa.RecordBatch.from_pydict(columns)
+    return run
+
+
+def running_totals(df: DataFrame, order: list[Column], sums: list[str]) -> DataFrame:
+    """Add ``<s>_before``: the sum of the bigint column ``s`` over all rows earlier in the order.
+
+    A prefix scan: one shuffle deals the rows into sorted range partitions, as
+    many as the session shuffles into, and each partition adds up its own rows
+    as they stream by.  The result is written once; the totals of the
+    partitions before, one row each, are added when it is read.  NULL counts as
+    0.  The order should be total on distinct rows; rows that tie get an
+    arbitrary but consistent order among themselves.
     """
-    ranged, _, _ = split_ranges(df, order, groups=groups)
-    per_range = ranged.groupBy(*groups, RANGE).agg(*[F.sum(s).alias(f"_r_{s}") for s in sums])
-    w_range = Window.partitionBy(*groups).orderBy(RANGE)
-    per_range = per_range.select(
-        *groups, RANGE,
-        *[(F.sum(f"_r_{s}").over(w_range) - F.col(f"_r_{s}")).alias(f"_o_{s}") for s in sums],
-    )
-    w_in = Window.partitionBy(*groups, RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    joined = ranged.join(F.broadcast(per_range), on=[*groups, RANGE], how="inner")
-    out = joined.select(
-        *[c for c in ranged.columns if c != RANGE],
-        *[(F.col(f"_o_{s}") + F.coalesce(F.sum(s).over(w_in), F.lit(0))).alias(f"{s}_before")
-          for s in sums],
-    )
-    return out
+    before = [f"{s}_before" for s in sums]
+    fields = [T.StructField(f.name, f.dataType) for f in df.schema.fields]
+    added = [T.StructField(RANGE, T.IntegerType()), *[T.StructField(b, T.LongType()) for b in before]]
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    scanned = keep(dealt.mapInArrow(_running_sums(sums), T.StructType(fields + added)))
+    totals = scanned.groupBy(RANGE).agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
+    earlier = Window.partitionBy().orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(RANGE, *[F.coalesce(F.sum(f"_t_{s}").over(earlier), F.lit(0)).alias(f"_o_{s}") for s in sums])
+    # one row per partition of the scan, whatever the number of rows
+    return scanned.join(F.broadcast(starts), RANGE).select(
+        *df.columns, *[(F.col(f"_o_{s}") + F.col(b)).alias(b) for s, b in zip(sums, before)])
 
 
 def collapse_copies(df: DataFrame, cols: list[str], count_col: str = "_copies") -> DataFrame:
@@ -167,20 +192,20 @@ def expand_ranks(df: DataFrame, start_col: str, count_col: str, rank_col: str =
     Small groups expand in place; large groups are first cut into slices that
     are redistributed, so one task never generates a hot group alone.
     """
-    keep = [c for c in df.columns if c not in (start_col, count_col)]
+    others = [c for c in df.columns if c not in (start_col, count_col)]
     small = df.where(F.col(count_col) <= EXPAND_SLICE).select(
-        *keep,
+        *others,
         F.explode(F.sequence(F.col(start_col) + 1, F.col(start_col) + F.col(count_col))).alias(rank_col),
     )
     big = df.where(F.col(count_col) > EXPAND_SLICE)
     slices = big.select(
-        *keep, start_col, count_col,
+        *others, start_col, count_col,
         F.explode(F.sequence(F.lit(0).cast("bigint"),
                              F.floor((F.col(count_col) - 1) / EXPAND_SLICE).cast("bigint"))).alias("_slice"),
-    ).repartition("_slice", *keep[:1])
+    ).repartition("_slice", *others[:1])
     first = F.col(start_col) + F.col("_slice") * EXPAND_SLICE + 1
     last = F.least(F.col(start_col) + F.col(count_col), first + EXPAND_SLICE - 1)
-    big_rows = slices.select(*keep, F.explode(F.sequence(first, last)).alias(rank_col))
+    big_rows = slices.select(*others, F.explode(F.sequence(first, last)).alias(rank_col))
     return small.unionByName(big_rows)
 
 

@@ -24,7 +24,7 @@ from paygrid.operators import redistribute as rd
 from paygrid.operators import segments as sg
 from paygrid.operators.reshape import scenario_long
 from paygrid.plans.concentration import SEGMENT_DIVIDER
-from paygrid.plans.storage import keep, output_dir
+from paygrid.plans.storage import keep, output_dir, temporary_tables
 from paygrid.sources import extract_lines as el
 from paygrid.sources.csv_files import read_csv_extracts
 from paygrid.sources.tables import (
@@ -53,7 +53,8 @@ def segment_subscribers(spark: SparkSession, subscriptions: DataFrame, out: str,
                         divider: float = SEGMENT_DIVIDER) -> DataFrame:
     """Label ids High/Low-Value and write the per-id table and the counts per label."""
     adjusted = rd.adjusted_rows(subscriptions, SUBSCRIPTIONS)
-    _write(cc.id_segments(adjusted, SUBSCRIPTIONS, divider), f"{out}/id_segments")
+    with temporary_tables(spark):
+        _write(cc.id_segments(adjusted, SUBSCRIPTIONS, divider), f"{out}/id_segments")
     segments = spark.read.parquet(f"{out}/id_segments")
     _write(cc.segment_counts(segments), f"{out}/id_segment_counts")
     return segments
@@ -69,24 +70,25 @@ def segment_subscribers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_statistics(spark: SparkSession, subscriptions: DataFrame, cookies: DataFrame, out: str) -> DataFrame:
     """Box statistics, outliers and summaries of both segmentations, written beside each other."""
-    subs = rd.adjusted_rows(subscriptions, SUBSCRIPTIONS)
-    cook = rd.adjusted_rows(cookies, ACTIVITY)
-    cat_values = sg.category_values(subs, SUBSCRIPTIONS)
-    act_values = sg.cookie_values(cook, ACTIVITY)
-    limits = sg.axis_limits(cat_values, act_values)
-    full = limits.where(F.col("plot").endswith("_full")).select(
-        F.regexp_replace("plot", "_full$", "").alias("segmentation"), F.col("y_upper").alias("y_upper_full"))
-    box = sg.box_stats(cat_values).withColumn("segmentation", F.lit("category")).unionByName(
-        sg.box_stats(act_values).withColumn("segmentation", F.lit("activity")))
-    box = box.join(full, on="segmentation", how="left").select(
-        "segmentation", sg.SEGMENT, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers",
-        "y_upper_full")
-    _write(box, f"{out}/box_stats")
-    _write(sg.outliers(cat_values, "splus_id"), f"{out}/box_outliers_category")
-    _write(sg.outliers(act_values, "rc_cookie"), f"{out}/box_outliers_activity")
-    _write(sg.summary(sg.row_values(subs, SUBSCRIPTIONS)), f"{out}/aggregate_values_category")
-    _write(sg.summary(sg.row_values(cook, ACTIVITY)), f"{out}/aggregate_values_activity")
-    _write(limits, f"{out}/box_axis_limits")
+    with temporary_tables(spark):
+        subs = rd.adjusted_rows(subscriptions, SUBSCRIPTIONS)
+        cook = rd.adjusted_rows(cookies, ACTIVITY)
+        cat_values = sg.category_values(subs, SUBSCRIPTIONS)
+        act_values = sg.cookie_values(cook, ACTIVITY)
+        limits = sg.axis_limits(cat_values, act_values)
+        full = limits.where(F.col("plot").endswith("_full")).select(
+            F.regexp_replace("plot", "_full$", "").alias("segmentation"), F.col("y_upper").alias("y_upper_full"))
+        box = sg.box_stats(cat_values).withColumn("segmentation", F.lit("category")).unionByName(
+            sg.box_stats(act_values).withColumn("segmentation", F.lit("activity")))
+        box = box.join(full, on="segmentation", how="left").select(
+            "segmentation", sg.SEGMENT, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers",
+            "y_upper_full")
+        _write(box, f"{out}/box_stats")
+        _write(sg.outliers(cat_values, "splus_id"), f"{out}/box_outliers_category")
+        _write(sg.outliers(act_values, "rc_cookie"), f"{out}/box_outliers_activity")
+        _write(sg.summary(sg.row_values(subs, SUBSCRIPTIONS)), f"{out}/aggregate_values_category")
+        _write(sg.summary(sg.row_values(cook, ACTIVITY)), f"{out}/aggregate_values_activity")
+        _write(limits, f"{out}/box_axis_limits")
     return spark.read.parquet(f"{out}/box_stats")
 
 
@@ -112,9 +114,10 @@ def breakeven_scenarios(spark: SparkSession, full: DataFrame, excl: DataFrame, o
     rows by it).  Key values and thresholds of each extract are computed once.
     """
     seed = new_seed() if seed is None else int(seed)
-    full_base = pr.pricing_base(spark, full, SUBSCRIPTIONS)
-    excl_base = pr.pricing_base(spark, excl, SUBSCRIPTIONS)
-    _write(pr.scenario_grid(full_base, excl_base, seed), f"{out}/scenario_grid")
+    with temporary_tables(spark):
+        full_base = pr.pricing_base(spark, full, SUBSCRIPTIONS)
+        excl_base = pr.pricing_base(spark, excl, SUBSCRIPTIONS)
+        _write(pr.scenario_grid(full_base, excl_base, seed), f"{out}/scenario_grid")
     wide = spark.read.parquet(f"{out}/scenario_grid")
     _write(scenario_long(wide), f"{out}/scenario_long")
     run = spark.range(1).select(F.lit(seed).cast("bigint").alias("seed"),
@@ -140,8 +143,9 @@ def scenario_sensitivity(spark: SparkSession, full: DataFrame, excl: DataFrame,
 
     ``full`` must carry a ``_row_key`` column.  The same seeds give the same tables.
     """
-    runs = pr.scenario_runs(pr.pricing_base(spark, full, SUBSCRIPTIONS), pr.pricing_base(spark, excl, SUBSCRIPTIONS), seeds)
-    _write(runs, f"{out}/scenario_runs")
+    with temporary_tables(spark):
+        runs = pr.scenario_runs(pr.pricing_base(spark, full, SUBSCRIPTIONS), pr.pricing_base(spark, excl, SUBSCRIPTIONS), seeds)
+        _write(runs, f"{out}/scenario_runs")
     _write(pr.price_spread(spark.read.parquet(f"{out}/scenario_runs")), f"{out}/price_spread")
     return spark.read.parquet(f"{out}/price_spread")
 
@@ -170,34 +174,47 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat
     seen = el.of_format(lines, fmt).select(el.FILE, el.DELIVERED).distinct()
     try:
         done = spark.read.parquet(ledger_path)
+        started = True
     except AnalysisException:
-        # no ledger yet: nothing was loaded before
+        # no ledger yet: nothing was loaded before, and the tables are made even if no file has arrived
         done = spark.createDataFrame([], seen.schema)
-    # Written once, so that the rows and the ledger describe the same deliveries; Spark knows the
-    # written table's size and picks the join strategy from it.
-    new = keep(seen.join(done, on=[el.FILE, el.DELIVERED], how="left_anti"))
-    if not new.isEmpty():
-        latest = new.unionByName(done).groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
-        todo = keep(new.join(latest, on=[el.FILE, el.DELIVERED], how="left_semi"))
-        new_lines = lines.join(todo, on=[el.FILE, el.DELIVERED])
-        parsed = el.parse(new_lines, fmt)
-        for status, name, cols in (("loaded", "rows", fmt.names), ("rejected", "quarantine", [el.LINE, "reason"])):
-            part = parsed.where(F.col("status") == status).select(*el.KEY, *cols)
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(el.FILE).parquet(f"{table}/{name}"))
-        new.write.mode("append").parquet(ledger_path)
+        started = False
+    with temporary_tables(spark):
+        # Written once, so that the rows and the ledger describe the same deliveries; Spark knows the
+        # written table's size and picks the join strategy from it.
+        new = keep(seen.join(done, on=[el.FILE, el.DELIVERED], how="left_anti"))
+        if not started or not new.isEmpty():
+            latest = new.unionByName(done).groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
+            todo = keep(new.join(latest, on=[el.FILE, el.DELIVERED], how="left_semi"))
+            parsed = el.parse(lines.join(todo, on=[el.FILE, el.DELIVERED]), fmt)
+            for status, name, cols in (("loaded", "rows", fmt.names), ("rejected", "quarantine", [el.LINE, "reason"])):
+                part = parsed.where(F.col("status") == status).select(*el.KEY, *cols)
+                if started:
+                    part = part.unionByName(_emptied(spark, f"{table}/{name}", todo, part), allowMissingColumns=True)
+                (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(el.FILE).parquet(f"{table}/{name}"))
+            new.write.mode("append").parquet(ledger_path)
     return loaded_rows(spark, fmt, table)
 
 
+def _emptied(spark: SparkSession, stored: str, todo: DataFrame, part: DataFrame) -> DataFrame:
+    """A row without a line number for each redelivered file that has stored rows but brings none.
+
+    Only partitions that get a row are overwritten, so this row clears the file's old ones.
+    """
+    held = spark.read.schema(f"line_no bigint, {el.FILE} string").parquet(stored).where("line_no is not null")
+    files = held.select(el.FILE).distinct().join(todo, el.FILE).join(part.select(el.FILE).distinct(), el.FILE, "left_anti")
+    return keep(files.select(el.FILE, el.DELIVERED))
+
+
 def _current(spark: SparkSession, table: str, name: str, columns: str) -> DataFrame:
     """Rows of ``table/name`` that belong to the latest loaded delivery of their file.
 
-    A redelivery without such rows leaves the partition of the one before in
-    place; the ledger says that it no longer counts.
+    A load that stopped before its entry in the ledger does not count yet.
     """
     rows = spark.read.schema(f"line_no bigint, delivered_at timestamp, {columns}, file_name string").parquet(f"{table}/{name}")
     latest = spark.read.parquet(f"{table}/deliveries").groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
-    return rows.join(latest, on=[el.FILE, el.DELIVERED])
+    return rows.where("line_no is not null").join(latest, on=[el.FILE, el.DELIVERED])
 
 
 def loaded_rows(spark: SparkSession, fmt: el.ExtractFormat, table: str) -> DataFrame:
@@ -253,6 +270,12 @@ def load_subscription_extracts_job(spark: SparkSession, data_dir: str) -> DataFr
                            el.SUBSCRIPTION_FILES, table)
 
 
+def load_activity_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of the activity extract files of ``data_dir``."""
+    table = output_dir(spark, "activity_extracts", data_dir)
+    return load_deliveries(spark, read_extract_table(spark, data_dir, EXTRACT_FILES_TABLE), el.ACTIVITY_FILES, table)
+
+
 def breakeven_scenarios_from_files(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Pricing from raw delivered files: load, derive the extract without the top 100 accounts, model.
 

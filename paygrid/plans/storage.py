@@ -11,6 +11,9 @@ session will not find it.
 
 ``keep`` cuts a plan at an intermediate table: it is written once to the
 shared folder and read back, so a lost executor costs no earlier stage.
+Jobs that write their results open ``temporary_tables``, which deletes the
+intermediate tables of the block at its end.  All others are deleted when the
+application ends, because a lazy result may be read until then.
 """
 
 from __future__ import annotations
@@ -20,12 +23,18 @@ import re
 import tempfile
 import uuid
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "paygrid.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Intermediate tables of the innermost open block of ``temporary_tables``.
+_open_tables: ContextVar[list[str] | None] = ContextVar("open_tables", default=None)
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     try:
@@ -66,12 +75,44 @@ def output_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{output_root(spark)}/{job}/{tag(*inputs)}"
 
 
+def _on_storage(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it names it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def keep(df: DataFrame) -> DataFrame:
     """``df``, written to the shared folder and read back.
 
     Later stages start from the written table.  Each call has a folder of its
-    own under the checkpoint folder, which is cleared like other checkpoints.
+    own under the checkpoint folder.  It is deleted at the end of the block of
+    ``temporary_tables`` around the call, or else of the application.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/paygrid-kept/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/paygrid-kept/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    files, at = _on_storage(spark, path)
+    files.deleteOnExit(at)
+    tables = _open_tables.get()
+    if tables is not None:
+        tables.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``keep`` writes inside the block when it ends, also after an error.
+
+    Results must be written before the end: a DataFrame that still reads an
+    intermediate table fails afterwards.
+    """
+    tables: list[str] = []
+    outer = _open_tables.set(tables)
+    try:
+        yield
+    finally:
+        _open_tables.reset(outer)
+        for path in tables:
+            files, at = _on_storage(spark, path)
+            files.delete(at, True)
+            files.cancelDeleteOnExit(at)

@@ -12,7 +12,7 @@ from paygrid.plans.pricing import key_values_subs_query
 from paygrid.operators import pricing as pr
 from paygrid.operators import profiles as pf
 from paygrid.plans import concentration, extracts, jobs, segments
-from paygrid.plans.storage import output_dir
+from paygrid.plans.storage import checkpoint_root, output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import SUBSCRIPTIONS
 
@@ -106,6 +106,37 @@ def test_loader_drops_rows_and_bad_lines_that_a_redelivery_replaced(spark):
     assert seen == [(0, ["bad_number"]), (1, []), (0, ["field_count"])]
 
 
+def test_a_redelivery_without_valid_rows_clears_the_stored_ones(spark):
+    # made-up extract file: a good line and a bad one at first, then neither, then a good line again
+    header, out = el.SUBSCRIPTION_FILES.header, os.path.join(tempfile.mkdtemp(prefix="loader-"), "t")
+    stored = []
+    for day, bodies in ((5, ["SP1,Print,2,1", "SP1,Print,x,1"]), (6, []), (7, ["SP2,Print,2,1"])):
+        lines = [("subs_extract_ffffffffff.csv", n, line, datetime.datetime(2026, 1, day)) for n, line in enumerate([header, *bodies], 1)]
+        frame = spark.createDataFrame(lines, "file_name string, line_no bigint, line string, delivered_at timestamp")
+        current = jobs.load_deliveries(spark, frame, el.SUBSCRIPTION_FILES, out)
+        tables = [spark.read.parquet(f"{out}/{name}").where("line_no is not null").count() for name in ("rows", "quarantine")]
+        stored.append((current.count(), *tables))
+    assert stored == [(1, 1, 1), (0, 0, 0), (1, 1, 0)]
+
+
+def test_loading_an_empty_table_gives_empty_tables(spark):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    schema = "file_name string, line_no bigint, line string, delivered_at timestamp"
+    spark.createDataFrame([], schema).write.parquet(f"{folder}/extract_files.parquet")
+    for _ in range(2):
+        assert jobs.load_extract_files_job(spark, folder).count() == 0
+        assert jobs.load_activity_extracts_job(spark, folder).count() == 0
+
+
+def test_jobs_leave_no_intermediate_table(spark, tiny_dir):
+    kept = os.path.join(checkpoint_root(spark), "paygrid-kept")
+    before = set(os.listdir(kept)) if os.path.exists(kept) else set()
+    assert jobs.segment_subscribers_job(spark, tiny_dir).count() > 0
+    assert jobs.segment_statistics_job(spark, tiny_dir).count() > 0
+    assert jobs.load_extract_files_job(spark, tiny_dir).count() > 0
+    assert set(os.listdir(kept)) <= before
+
+
 def test_loading_in_any_order_of_runs_gives_the_same_summary(spark):
     # made-up extract files: one delivered twice, one with bad lines only, one of another name
     early, late = (datetime.datetime(2026, 1, day, 8, 0) for day in (5, 9))

@@ -49,13 +49,17 @@ def test_ranges_follow_the_key_order_with_awkward_keys(spark, monkeypatch):
     assert 0 <= min(seen) and max(seen) < n
 
 
-def test_running_totals_over_many_ranges_equal_one_window(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 5)
+def test_running_totals_over_many_ranges_equal_one_window(spark):
     rnd = random.Random(3)
-    rows = [(rnd.choice([0, 0, 0, 1, 2, 50]), f"id{rnd.randint(0, 30)}'", rnd.randint(0, 9)) for _ in range(300)]
+    rows = [(rnd.choice([0, 0, 0, 1, 2, 50]), f"id{rnd.randint(0, 30)}'", rnd.choice([None, *range(10)])) for _ in range(300)]
     df = spark.createDataFrame(rows, "v long, s string, w long").withColumn("i", F.monotonically_increasing_id())
     order = [-F.col("v"), F.col("s"), F.col("i")]
-    got = {r["i"]: r["w_before"] for r in ranking.running_totals(df, order, ["w"]).collect()}
+    # small partitions would be merged into one
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["i"]: r["w_before"] for r in ranking.running_totals(df, order, ["w"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     whole = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     want = {r["i"]: r["b"] for r in df.select("i", F.coalesce(F.sum("w").over(whole), F.lit(0)).alias("b")).collect()}
     assert got == want
