@@ -1,14 +1,11 @@
-"""Joining large tables to small per-key tables, with the small side's size checked.
-
-Tables with one row per segment (box-plot fences, per-segment totals) join
-the rows of a segment on the segment alone.  A shuffle join on such a key
-puts every row of a segment into one task, and one segment may hold a third
-of the rows; broadcasting the small table keeps the large side where it is.
-A broadcast is only safe when the table really is small, so the table is
-fetched with a row limit first: within the limit it comes back as a local
-table (its lineage ends there, and it is computed once) and is broadcast;
-beyond it the join stays a shuffle join, which adaptive execution can split
-when a key is skewed.
+"""Joining large tables to per-key tables whose keys may be hot.
+
+Tables with one row per segment or file (box-plot fences, latest deliveries)
+join the rows of a segment on the segment alone, and one segment may hold a
+third of the rows.  The per-key table is therefore repeated under a few salts
+and written once: Spark then knows its size and broadcasts it when it is
+small.  When it is not, rows shuffle on key and salt, so that a hot key is
+spread over tasks.
 """
 
 from __future__ import annotations
@@ -16,21 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a per-key table may have to be broadcast.
-BROADCAST_MAX_ROWS = 100_000
+from paygrid.plans.storage import keep
 
+# Parts into which the rows of one key are dealt when they shuffle.
+SALTS = 32
+_SALT = "_salt"
 
-def bounded_small(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``small`` as a local table and True if it has at most ``max_rows`` rows, else unchanged and False."""
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return small, False
-    spark = small.sparkSession
-    return spark.createDataFrame(rows, small.schema), True
 
+def join_spread(big: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """``big`` joined to ``small`` (``how``: inner, left, left_semi or left_anti), the rows of each key spread by salt.
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``big`` joined to ``small``; ``small`` is broadcast if its size check passes."""
-    table, fits = bounded_small(small, max_rows)
-    return big.join(F.broadcast(table) if fits else table, on=on, how=how)
+    A row's salt is a hash of all its columns, so a repeated task deals its
+    rows as before; exact copies of a row stay together.
+    """
+    keys = [on] if isinstance(on, str) else on
+    salted = keep(small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    dealt = big.withColumn(_SALT, F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))
+    return dealt.join(salted, on=[*keys, _SALT], how=how).drop(_SALT)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paygrid.plans.storage import keep
 from paygrid.functions import to_whole
 from paygrid.operators import redistribute as rd
-from paygrid.operators.joins import bounded_small, join_small
+from paygrid.operators.joins import join_spread
 from paygrid.operators.quantiles import histogram, quantiles
 from paygrid.operators.ranking import cumulative_histogram
 from paygrid.sources.tables import ExtractSpec
@@ -33,12 +33,15 @@ def rollup(adjusted: DataFrame, keys: list[str], value: str = rd.ADJUSTED) -> Da
     return adjusted.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def _quartiles(values: DataFrame, probs: dict[str, float], hist: DataFrame | None = None) -> DataFrame:
-    """One row per segment with the requested type-7 quantiles as columns (``hist``: the values' histogram)."""
-    if hist is None:
-        hist = histogram(values, VALUE, groups=(SEGMENT,))
+def _histogram(values: DataFrame) -> DataFrame:
+    """How often each value occurs per segment, written once for all that reads it."""
+    return keep(histogram(values, VALUE, groups=(SEGMENT,)))
+
+
+def _quartiles(hist: DataFrame, probs: dict[str, float]) -> DataFrame:
+    """One row per segment of a histogram with the requested type-7 quantiles as columns."""
     cum = cumulative_histogram(hist, VALUE, "n", groups=(SEGMENT,))
-    spark = values.sparkSession
+    spark = hist.sparkSession
     prob_rows = spark.createDataFrame([(k, float(p)) for k, p in probs.items()], "stat string, prob double")
     segs = cum.ranges.select(SEGMENT).distinct()
     req = segs.crossJoin(F.broadcast(prob_rows))
@@ -47,11 +50,15 @@ def _quartiles(values: DataFrame, probs: dict[str, float], hist: DataFrame | Non
 
 
 def summary(values: DataFrame) -> DataFrame:
-    """Per segment: rounded median and mean, sum and row count of ``value``."""
-    med = _quartiles(values, {"median": 0.5})
-    agg = values.groupBy(SEGMENT).agg(
-        F.sum(VALUE).cast("bigint").alias("sum_ad_revenue"),
-        F.count(F.lit(1)).alias("n"),
+    """Per segment: rounded median and mean, sum and row count of ``value``.
+
+    All four come from the segment's histogram, so the rows are read once.
+    """
+    hist = _histogram(values)
+    med = _quartiles(hist, {"median": 0.5})
+    agg = hist.groupBy(SEGMENT).agg(
+        F.sum(F.col(VALUE) * F.col("n")).cast("bigint").alias("sum_ad_revenue"),
+        F.sum("n").alias("n"),
     )
     return agg.join(med, on=SEGMENT).select(
         SEGMENT,
@@ -62,9 +69,9 @@ def summary(values: DataFrame) -> DataFrame:
     )
 
 
-def fences(values: DataFrame, hist: DataFrame | None = None) -> DataFrame:
-    """Per segment: n, q1, median, q3 and the whisker fences q1 - 1.5 IQR, q3 + 1.5 IQR."""
-    q = _quartiles(values, {"q1": 0.25, "median": 0.5, "q3": 0.75}, hist)
+def fences(hist: DataFrame) -> DataFrame:
+    """Per segment of a histogram: q1, median, q3 and the whisker fences q1 - 1.5 IQR, q3 + 1.5 IQR."""
+    q = _quartiles(hist, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         SEGMENT, "q1", "median", "q3",
@@ -80,14 +87,11 @@ def box_stats(values: DataFrame) -> DataFrame:
     written once, so the values are not aggregated for the fences and again for
     the whiskers.
     """
-    hist = keep(histogram(values, VALUE, groups=(SEGMENT,)))
-    fc = fences(values, hist)
+    hist = _histogram(values)
+    fc = keep(fences(hist))
     v = F.col(VALUE)
     inside = (v >= F.col("_low_fence")) & (v <= F.col("_high_fence"))
-    fc, fits = bounded_small(fc)
-    if fits:
-        fc = F.broadcast(fc)
-    stats = hist.join(fc, on=SEGMENT).groupBy(SEGMENT).agg(
+    stats = join_spread(hist, fc, on=SEGMENT).groupBy(SEGMENT).agg(
         F.sum("n").alias("n"),
         F.min(F.when(v >= F.col("_low_fence"), v)).cast("bigint").alias("whisker_low"),
         F.max(F.when(v <= F.col("_high_fence"), v)).cast("bigint").alias("whisker_high"),
@@ -98,10 +102,14 @@ def box_stats(values: DataFrame) -> DataFrame:
 
 
 def outliers(values: DataFrame, id_col: str) -> DataFrame:
-    """The values drawn as outlier points, with their ids; repeated values repeated."""
-    fc = fences(values).select(SEGMENT, "_low_fence", "_high_fence")
+    """The values drawn as outlier points, with their ids; repeated values repeated.
+
+    The values may come from a rollup, so they are written once for the fences and the result.
+    """
+    values = keep(values.select(SEGMENT, id_col, VALUE))
+    fc = fences(_histogram(values)).select(SEGMENT, "_low_fence", "_high_fence")
     v = F.col(VALUE)
-    return join_small(values, fc, on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
+    return join_spread(values, fc, on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
         .select(SEGMENT, id_col, VALUE)
 
 

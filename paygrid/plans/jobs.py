@@ -22,6 +22,7 @@ from paygrid.operators import pricing as pr
 from paygrid.operators import profiles as pf
 from paygrid.operators import redistribute as rd
 from paygrid.operators import segments as sg
+from paygrid.operators.joins import join_spread
 from paygrid.operators.reshape import scenario_long
 from paygrid.plans.concentration import SEGMENT_DIVIDER
 from paygrid.plans.storage import keep, output_dir, temporary_tables
@@ -186,7 +187,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, fmt: el.ExtractFormat
         if not started or not new.isEmpty():
             latest = new.unionByName(done).groupBy(el.FILE).agg(F.max(el.DELIVERED).alias(el.DELIVERED))
             todo = keep(new.join(latest, on=[el.FILE, el.DELIVERED], how="left_semi"))
-            parsed = el.parse(lines.join(todo, on=[el.FILE, el.DELIVERED]), fmt)
+            parsed = el.parse(join_spread(lines, todo, on=[el.FILE, el.DELIVERED]), fmt)
             for status, name, cols in (("loaded", "rows", fmt.names), ("rejected", "quarantine", [el.LINE, "reason"])):
                 part = parsed.where(F.col("status") == status).select(*el.KEY, *cols)
                 if started:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paygrid.operators.joins import join_small
+from paygrid.operators.joins import join_spread
 
 FILE = "file_name"
 DELIVERED = "delivered_at"
@@ -83,12 +83,11 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's latest delivery.
 
     One aggregate gives the latest delivery time per file name (map-side
-    combined, a row per file); the lines are joined to it.  The per-file
-    table is broadcast after a size check, so the lines of a large file are
-    not shuffled into one task.
+    combined, a row per file); the lines are joined to it.  The join
+    spreads the lines of a large file, so they never shuffle into one task.
     """
     latest = lines.groupBy(FILE).agg(F.max(DELIVERED).alias("_latest"))
-    return join_small(lines, latest, on=FILE).where(F.col(DELIVERED) == F.col("_latest")).drop("_latest")
+    return join_spread(lines, latest, on=FILE).where(F.col(DELIVERED) == F.col("_latest")).drop("_latest")
 
 
 def cleaned_text(line: Column, line_no: Column) -> Column:

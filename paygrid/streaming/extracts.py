@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paygrid.operators.joins import join_small
+from paygrid.operators.joins import join_spread
 from paygrid.plans.storage import output_dir
 from paygrid.sources import extract_lines as el
 from paygrid.sources.tables import EXTRACT_FILES_TABLE, read_extract_table, stream_path
@@ -24,7 +24,7 @@ from paygrid.streaming.state import FILES_PER_BATCH, batch_writer, progress_dir,
 def current_rows(parsed: DataFrame, fmt: el.ExtractFormat, status: str = "loaded") -> DataFrame:
     """Rows of the latest delivery of every file among the parsed batches, with the given status."""
     latest = parsed.groupBy(el.FILE).agg(F.max(el.DELIVERED).alias("_latest"))
-    cur = join_small(parsed, latest, on=el.FILE).where(F.col(el.DELIVERED) == F.col("_latest"))
+    cur = join_spread(parsed, latest, on=el.FILE).where(F.col(el.DELIVERED) == F.col("_latest"))
     cur = cur.where(F.col("status") == status)
     if status == "loaded":
         return cur.select(*el.KEY, *fmt.names)
