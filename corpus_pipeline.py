@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paygrid.llm import exact_copies, mixing, near_copies, packing, quality
 from paygrid.llm.tokens import tokenizer_path
-from paygrid.plans.storage import keep
+from paygrid.plans.storage import keep, temporary_tables
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the folder's ``documents``."""
+    """All stages over the folder's ``documents``; what a stage wrote on its way is deleted with its end."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
+        with temporary_tables(spark):
+            docs = keep(stage(spark, docs, sf_dir), result=True)
     return docs

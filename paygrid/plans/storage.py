@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_CONF = "paygrid.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Intermediate tables of the innermost open block of ``temporary_tables``.
-_open_tables: ContextVar[list[str] | None] = ContextVar("open_tables", default=None)
+# Intermediate tables of the open blocks of ``temporary_tables``, the innermost last.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -81,21 +81,22 @@ def _on_storage(spark: SparkSession, path: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, result: bool = False) -> DataFrame:
     """``df``, written to the shared folder and read back.
 
     Later stages start from the written table.  Each call has a folder of its
     own under the checkpoint folder.  It is deleted at the end of the block of
-    ``temporary_tables`` around the call, or else of the application.
+    ``temporary_tables`` around the call, or else of the application.  The
+    ``result`` of such a block outlives it and belongs to the next block outside.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/paygrid-kept/{uuid.uuid4().hex}"
     df.write.parquet(path)
     files, at = _on_storage(spark, path)
     files.deleteOnExit(at)
-    tables = _open_tables.get()
-    if tables is not None:
-        tables.append(path)
+    owners = _open_blocks.get()[:-1] if result else _open_blocks.get()
+    if owners:
+        owners[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -103,15 +104,15 @@ def keep(df: DataFrame) -> DataFrame:
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Delete the tables that ``keep`` writes inside the block when it ends, also after an error.
 
-    Results must be written before the end: a DataFrame that still reads an
+    Results must be written before the end, by ``keep(..., result=True)`` or elsewhere: a DataFrame that still reads an
     intermediate table fails afterwards.
     """
     tables: list[str] = []
-    outer = _open_tables.set(tables)
+    outer = _open_blocks.set((*_open_blocks.get(), tables))
     try:
         yield
     finally:
-        _open_tables.reset(outer)
+        _open_blocks.reset(outer)
         for path in tables:
             files, at = _on_storage(spark, path)
             files.delete(at, True)
