@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from paygrid.llm.components import components
 from paygrid.llm.rows import repeated, row_key
 from paygrid.llm.words import mix, slices, windows, word_hashes
-from paygrid.plans.storage import keep
+from paygrid.plans.storage import keep, temporary_tables
 
 WINDOW_WORDS = 5
 BANDS = 24
@@ -287,7 +287,15 @@ def near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     as only member.  Texts that are null, empty or only white space have an
     empty set and stay alone.  Rows that repeat a doc_id are separate
     documents; a null doc_id never names a group that has another id.
+
+    The groups are written once.  The sets and signatures written on the way,
+    about as large as the texts, are deleted before this returns.
     """
+    with temporary_tables(docs.sparkSession):
+        return keep(_grouped(docs, percent), result=True)
+
+
+def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     sketch = keep(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), row_key().alias("row_key")).mapInArrow(
         _sketch, "doc_id long, text_hash long, row_key long, n_shingles long, set_id binary, bands array<long>, signature binary"))
     nodes = keep(sketch.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"), F.min("signature").alias("signature")))
