Segment statistics: write shared totals, cookie revenue and histograms once

Symptom: segment_statistics_job scanned each extract again for nearly every table it wrote, and summed up revenue per cookie four times.
Evidence: on 7.8 million input rows (0.07 GB) the job read 83.5 million rows and wrote 323 MB of shuffle; four stages of 80 MB each were the same sum per cookie.
Fix: revenue totals, revenue per cookie, value histograms and box fences are written once and handed to the operators that need them; each extract is scanned three times.
Effect: at 1 GB of input CPU 1286 -> 567 s, shuffle 3.31 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 2.37 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4686 -> 2123 s, shuffle 22.30 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 43.53 -> 14.24 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1231 -> 597 s, shuffle 2.85 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 6.57 -> 2.14 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -78,13 +78,14 @@ def adjusted_value(rev: Column, tracked: Column, untracked: Column) -> Column:
 
 
 def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool = True,
-                            carry: tuple[str, ...] = ()) -> DataFrame:
+                            carry: tuple[str, ...] = (), totals: DataFrame | None = None) -> DataFrame:
     """Complete rows with ``share_of_rev`` = r/T and ``adjusted_total_revenue``.
 
     The one-row totals are broadcast to the complete rows, so the rows are not
-    shuffled.  ``share_of_rev`` is NULL when T = 0.
+    shuffled.  ``share_of_rev`` is NULL when T = 0.  Every result that reads these
+    rows sums up the table again, unless it is given the written ``revenue_totals``.
     """
-    totals = revenue_totals(df, spec).select("_tracked", "_untracked")
+    totals = (revenue_totals(df, spec) if totals is None else totals).select("_tracked", "_untracked")
     rev = F.col(spec.revenue_col)
     out = clean_rows(df, spec, carry).crossJoin(F.broadcast(totals))
     cols = [F.col(c) for c in spec.columns]
@@ -99,9 +100,10 @@ def distribute_null_revenue(df: DataFrame, spec: ExtractSpec, keep_share: bool =
     return out.select(*cols)
 
 
-def adjusted_rows(df: DataFrame, spec: ExtractSpec, carry: tuple[str, ...] = ()) -> DataFrame:
+def adjusted_rows(df: DataFrame, spec: ExtractSpec, carry: tuple[str, ...] = (),
+                  totals: DataFrame | None = None) -> DataFrame:
     """Complete rows with their adjusted revenue, without the share column."""
-    return distribute_null_revenue(df, spec, keep_share=False, carry=carry)
+    return distribute_null_revenue(df, spec, keep_share=False, carry=carry, totals=totals)
 
 
 def adjusted_rows_given(df: DataFrame, spec: ExtractSpec, tracked: int, untracked: int,

@@ -33,7 +33,7 @@ def rollup(adjusted: DataFrame, keys: list[str], value: str = rd.ADJUSTED) -> Da
     return adjusted.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
 
-def _histogram(values: DataFrame) -> DataFrame:
+def value_counts(values: DataFrame) -> DataFrame:
     """How often each value occurs per segment, written once for all that reads it."""
     return keep(histogram(values, VALUE, groups=(SEGMENT,)))
 
@@ -49,12 +49,13 @@ def _quartiles(hist: DataFrame, probs: dict[str, float]) -> DataFrame:
     return q.groupBy(SEGMENT).agg(*[F.max(F.when(F.col("stat") == k, F.col("value"))).alias(k) for k in probs])
 
 
-def summary(values: DataFrame) -> DataFrame:
+def summary(values: DataFrame, hist: DataFrame | None = None) -> DataFrame:
     """Per segment: rounded median and mean, sum and row count of ``value``.
 
-    All four come from the segment's histogram, so the rows are read once.
+    All four come from the segment's histogram, so the rows are read once, or
+    not at all if their ``value_counts`` are given as ``hist``.
     """
-    hist = _histogram(values)
+    hist = value_counts(values) if hist is None else hist
     med = _quartiles(hist, {"median": 0.5})
     agg = hist.groupBy(SEGMENT).agg(
         F.sum(F.col(VALUE) * F.col("n")).cast("bigint").alias("sum_ad_revenue"),
@@ -80,15 +81,16 @@ def fences(hist: DataFrame) -> DataFrame:
     )
 
 
-def box_stats(values: DataFrame) -> DataFrame:
+def box_stats(values: DataFrame, hist: DataFrame | None = None, fc: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics per segment: n, quartiles, whiskers and outlier count.
 
     Quartiles and whiskers read the same per-segment histogram; it is
     written once, so the values are not aggregated for the fences and again for
-    the whiskers.
+    the whiskers.  ``hist`` and ``fc`` are the ``value_counts`` and their written
+    ``fences``, if they are there already.
     """
-    hist = _histogram(values)
-    fc = keep(fences(hist))
+    hist = value_counts(values) if hist is None else hist
+    fc = keep(fences(hist)) if fc is None else fc
     v = F.col(VALUE)
     inside = (v >= F.col("_low_fence")) & (v <= F.col("_high_fence"))
     stats = join_spread(hist, fc, on=SEGMENT).groupBy(SEGMENT).agg(
@@ -101,15 +103,18 @@ def box_stats(values: DataFrame) -> DataFrame:
         SEGMENT, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
-def outliers(values: DataFrame, id_col: str) -> DataFrame:
+def outliers(values: DataFrame, id_col: str, fc: DataFrame | None = None) -> DataFrame:
     """The values drawn as outlier points, with their ids; repeated values repeated.
 
     The values may come from a rollup, so they are written once for the fences and the result.
+    With the ``fences`` given as ``fc``, they are read only once and not written.
     """
-    values = keep(values.select(SEGMENT, id_col, VALUE))
-    fc = fences(_histogram(values)).select(SEGMENT, "_low_fence", "_high_fence")
+    values = values.select(SEGMENT, id_col, VALUE)
+    if fc is None:
+        values = keep(values)
+        fc = fences(value_counts(values))
     v = F.col(VALUE)
-    return join_spread(values, fc, on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
+    return join_spread(values, fc.select(SEGMENT, "_low_fence", "_high_fence"), on=SEGMENT).where((v < F.col("_low_fence")) | (v > F.col("_high_fence"))) \
         .select(SEGMENT, id_col, VALUE)
 
 
@@ -137,7 +142,10 @@ def row_values(adjusted: DataFrame, spec: ExtractSpec) -> DataFrame:
 
 
 def axis_limits(category: DataFrame, cookies: DataFrame) -> DataFrame:
-    """Upper axis limit of the four box plots: data max + 10, or the fixed zoom limit."""
+    """Upper axis limit of the four box plots: data max + 10, or the fixed zoom limit.
+
+    Reads only the distinct values, so ``value_counts`` do as well as the rows.
+    """
     cat_max = category.agg(F.max(VALUE).alias("m"))
     act_max = cookies.agg(F.max(VALUE).alias("m"))
     spark = category.sparkSession

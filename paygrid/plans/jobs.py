@@ -70,26 +70,34 @@ def segment_subscribers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ segment statistics
 
 def segment_statistics(spark: SparkSession, subscriptions: DataFrame, cookies: DataFrame, out: str) -> DataFrame:
-    """Box statistics, outliers and summaries of both segmentations, written beside each other."""
+    """Box statistics, outliers and summaries of both segmentations, written beside each other.
+
+    What several tables need is written once: revenue totals, the revenue per cookie, histograms and fences.
+    """
     with temporary_tables(spark):
-        subs = rd.adjusted_rows(subscriptions, SUBSCRIPTIONS)
-        cook = rd.adjusted_rows(cookies, ACTIVITY)
+        subs = rd.adjusted_rows(subscriptions, SUBSCRIPTIONS, totals=keep(rd.revenue_totals(subscriptions, SUBSCRIPTIONS)))
+        cook = rd.adjusted_rows(cookies, ACTIVITY, totals=keep(rd.revenue_totals(cookies, ACTIVITY)))
         cat_values = sg.category_values(subs, SUBSCRIPTIONS)
-        act_values = sg.cookie_values(cook, ACTIVITY)
-        limits = sg.axis_limits(cat_values, act_values)
+        act_values = keep(sg.cookie_values(cook, ACTIVITY))
+        row_counts = sg.value_counts(sg.row_values(subs, SUBSCRIPTIONS))
+        # the plotted categories are two of the summarised ones
+        cat_counts = row_counts.where(F.col(sg.SEGMENT).isin(rd.PRINT, rd.DIGITAL))
+        act_counts = sg.value_counts(act_values)
+        cat_fences, act_fences = keep(sg.fences(cat_counts)), keep(sg.fences(act_counts))
+        _write(sg.axis_limits(cat_counts, act_counts), f"{out}/box_axis_limits")
+        limits = spark.read.parquet(f"{out}/box_axis_limits")
         full = limits.where(F.col("plot").endswith("_full")).select(
             F.regexp_replace("plot", "_full$", "").alias("segmentation"), F.col("y_upper").alias("y_upper_full"))
-        box = sg.box_stats(cat_values).withColumn("segmentation", F.lit("category")).unionByName(
-            sg.box_stats(act_values).withColumn("segmentation", F.lit("activity")))
+        box = sg.box_stats(cat_values, cat_counts, cat_fences).withColumn("segmentation", F.lit("category")).unionByName(
+            sg.box_stats(act_values, act_counts, act_fences).withColumn("segmentation", F.lit("activity")))
         box = box.join(full, on="segmentation", how="left").select(
             "segmentation", sg.SEGMENT, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers",
             "y_upper_full")
         _write(box, f"{out}/box_stats")
-        _write(sg.outliers(cat_values, "splus_id"), f"{out}/box_outliers_category")
-        _write(sg.outliers(act_values, "rc_cookie"), f"{out}/box_outliers_activity")
-        _write(sg.summary(sg.row_values(subs, SUBSCRIPTIONS)), f"{out}/aggregate_values_category")
+        _write(sg.outliers(cat_values, "splus_id", cat_fences), f"{out}/box_outliers_category")
+        _write(sg.outliers(act_values, "rc_cookie", act_fences), f"{out}/box_outliers_activity")
+        _write(sg.summary(sg.row_values(subs, SUBSCRIPTIONS), row_counts), f"{out}/aggregate_values_category")
         _write(sg.summary(sg.row_values(cook, ACTIVITY)), f"{out}/aggregate_values_activity")
-        _write(limits, f"{out}/box_axis_limits")
     return spark.read.parquet(f"{out}/box_stats")
 
 

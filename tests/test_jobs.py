@@ -42,6 +42,39 @@ def test_segment_statistics_job(spark, small_dir):
         assert r.y_upper_full == limits[f"{r.segmentation}_full"]
 
 
+def test_segment_statistics_scan_each_extract_three_times(spark):
+    # made-up extracts with missing values, repeated rows and a label that is not plotted
+    subs = [("SP1", "Print", 1, 10), ("SP1", "Print", 1, 10), ("SP2", "Print", 2, 900), ("SP3", "Digital", 3, 7),
+            ("SP4", "print", 4, 5000), (None, "Untracked", 5, 40), ("SP5", None, 6, 3), ("SP6", "Digital", 7, None)]
+    subs += [(f"SP{i}", "Print", 1, i) for i in range(10, 30)]
+    cookies = [("C1", "low", 5), ("C1", "low", 5), ("C1", "high", 8), (None, None, 9), ("C2", None, 1), ("C3", "low", None), ("C4", "low", 800)]
+    cookies += [(f"C{i}", "low", i) for i in range(10, 30)]
+    folder = tempfile.mkdtemp(prefix="statistics-")
+    spark.createDataFrame(subs, SUBSCRIPTION_SCHEMA).write.parquet(f"{folder}/subscriber_revenue.parquet")
+    spark.createDataFrame(cookies, "rc_cookie string, activity string, total_revenue long").write.parquet(f"{folder}/cookie_activity.parquet")
+
+    read, counted = [], []
+    for name in ("subscriber_revenue", "cookie_activity"):
+        table, rows = spark.read.parquet(f"{folder}/{name}.parquet"), spark.sparkContext.accumulator(0)
+
+        def count(batches, rows=rows):
+            for batch in batches:
+                rows.add(batch.num_rows)
+                yield batch
+
+        counted.append(table.mapInArrow(count, table.schema))
+        read.append(rows)
+    box = jobs.segment_statistics(spark, *counted, f"{folder}/out")
+    assert [rows.value for rows in read] == [3 * len(subs), 3 * len(cookies)]
+
+    for segmentation in ("category", "activity"):
+        stats = box.where(F.col("segmentation") == segmentation).drop("segmentation", "y_upper_full")
+        assert _same(stats, getattr(segments, f"box_stats_{segmentation}_query")(spark, folder))
+    for name in ("box_outliers_category", "box_outliers_activity", "aggregate_values_category", "aggregate_values_activity", "box_axis_limits"):
+        written = spark.read.parquet(f"{folder}/out/{name}")
+        assert written.count() > 0 and _same(written, getattr(segments, f"{name}_query")(spark, folder))
+
+
 def test_breakeven_scenario_job_replaces_tables(spark, small_dir):
     wide = jobs.breakeven_scenario_job(spark, small_dir, seed=5)
     first = sorted(wide.collect())
