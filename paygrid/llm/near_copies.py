Near copies: leave out bands of one document before they are shuffled

Symptom: the shuffle of op1_near_copies grew faster than its input, to the power 1.17 from 0.10 to 0.51 GB.
Evidence: to join the bands that documents share, 149 MB of band rows were shuffled on 0.51 GB and 95 of 100 then dropped; on 0.10 GB that join was a broadcast.
Fix: the bit map of fixed size that already finds wanted texts now also finds rows of shared bands where they lie; a row tests one word of it in place, and the map stays below 16 MB, where its broadcast would double.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1244 -> 780 s, shuffle 0.55 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.88 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7753 -> 3076 s, shuffle 6.27 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 24.28 -> 24.29 GB, longest task 140 -> 45 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 1399 -> 1016 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -51,8 +51,9 @@ TILE_BYTES = 8 << 20
 _COLUMNS = 8192
 # Signatures that are compared with each other at a time, on average.
 TILE_SIGNATURES = 512
-# Size of the bit map that finds wanted texts before they are shuffled: 16 MB.
-_MAP_BITS = 1 << 27
+# Size of the bit map that finds wanted rows before they are shuffled: 15 MB.
+# A broadcast table of more than 16 MB would take 32 MB.
+_MAP_BITS = 120 << 20
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, SIGNATURE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SLICE = 4096
@@ -302,8 +303,8 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     members = nodes.select(F.explode("bands").alias("band"), "set_id")
     shared = keep(members.groupBy("band").count().where("count > 1"))
     order = F.expr("concat(substring(signature, 1 + pmod(band, 128)), signature)")
-    # most bands are of one node only; what follows reads the others
-    members = keep(members.join(shared, "band"))
+    # most bands are of one node only; they are left out where they lie, and what follows reads the others
+    members = keep(_likely_rows(members, shared, "band").join(shared, "band"))
     buckets = members.join(nodes.select("set_id", "signature"), "set_id")
     # only a bucket of more than one block may be cut between partitions
     cut = F.when(F.col("count") > BLOCK, F.col("place"))
@@ -324,25 +325,25 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     return out.select("doc_id", "n_shingles", group.alias("component_id"), F.col("doc_id").eqNullSafe(group).alias("kept"), "row_key")
 
 
-def _likely_rows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` that may be ``wanted``, found where they lie; most others never move.
+def _likely_rows(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` columns may be those of a ``wanted`` row, found where they lie; most others never move.
 
-    The wanted rows' hashes mark bits of a map of fixed size (16 MB, whatever the
+    The wanted rows' hashes mark bits of a map of fixed size (15 MB, whatever the
     input), so the more rows are wanted, the more others pass with them.
     """
-    def bit(*key: str):
-        return F.pmod(F.xxhash64(*key), F.lit(_MAP_BITS)).alias("bit")
-
-    marks = wanted.select(bit("id", "hash")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("marks"))
-    placed = texts.withColumn("bit", bit("doc_id", "text_hash")).withColumn("bucket", F.expr("bitmap_bucket_number(bit)")).withColumn("at", F.expr("bitmap_bit_position(bit)"))
-    byte = "cast(conv(hex(substring(marks, cast(at div 8 as int) + 1, 1)), 16, 10) as int)"
-    return placed.join(F.broadcast(marks), "bucket").where(F.expr(f"getbit({byte}, cast(at % 8 as int)) = 1")).select(*texts.columns)
+    bit = F.pmod(F.xxhash64(*key), F.lit(_MAP_BITS)).alias("bit")
+    marks = wanted.select(bit).groupBy(F.expr("bitmap_bucket_number(bit)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("marks"))
+    placed = rows.withColumn("bit", bit).withColumn("bucket", F.expr("bitmap_bucket_number(bit)")).withColumn("at", F.expr("cast(bitmap_bit_position(bit) as int)"))
+    # a row reads one 64-bit word in place; to read a byte of the binary value, it would copy all 4 KB of it
+    words = marks.select("bucket", F.expr("transform(sequence(0, 511), i -> cast(conv(hex(substring(marks, 8 * i + 1, 8)), 16, -10) as bigint))").alias("words"))
+    marked = F.expr("getbit(words[at div 64], 56 - at % 64 div 8 * 8 + at % 8) = 1")
+    return placed.join(F.broadcast(words), "bucket").where(marked).select(*rows.columns)
 
 
 def _read_sets(docs: DataFrame, nodes: DataFrame, ids: DataFrame) -> DataFrame:
     """The full sets with these identifiers, each read from one document that has it."""
     wanted = keep(nodes.join(ids, "set_id").select("set_id", F.col("first.doc_id").alias("id"), F.col("first.text_hash").alias("hash")))
-    texts = _likely_rows(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), wanted)
+    texts = _likely_rows(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), wanted.select(F.col("id").alias("doc_id"), F.col("hash").alias("text_hash")), "doc_id", "text_hash")
     found = texts.join(wanted.hint("shuffle_hash"), texts["doc_id"].eqNullSafe(wanted["id"]) & (texts["text_hash"] == wanted["hash"]))
     # a repeated row would give its set twice
     return keep(found.select("set_id", "text").mapInArrow(_full_sets, "set_id binary, members binary").groupBy("set_id").agg(F.min("members").alias("members")))
