@@ -56,7 +56,9 @@ TILE_SIGNATURES = 512
 _MAP_BITS = 120 << 20
 
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, SIGNATURE_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SLICE = 4096
+# Hashes multiplied at a time, and text whose signatures are computed together.
+_SLICE = 1 << 15
+SKETCH_BYTES = 128 << 10
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -65,35 +67,41 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(hashes[lo:hi])
 
 
-def _minima(values: np.ndarray) -> np.ndarray:
-    least = np.full(SIGNATURE_MINIMA, 2**64 - 1, dtype=np.uint64)
-    for lo in range(0, len(values), _SLICE):
-        part = values[lo:lo + _SLICE]
-        for k, factor in enumerate(_MULTIPLIERS):
-            least[k] = min(least[k], (part * factor).min())
-    return least
+def _minima(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A row per text that has windows: the least product of their hashes with each multiplier."""
+    starts = at[:-1][np.diff(at) > 0]
+    least = np.full((SIGNATURE_MINIMA, len(starts)), 2**64 - 1, dtype=np.uint64)
+    for lo in range(0, len(hashes), _SLICE):
+        part = hashes[lo:lo + _SLICE]
+        texts = slice(np.searchsorted(starts, lo, side="right") - 1, np.searchsorted(starts, lo + len(part)))
+        first = np.maximum(starts[texts] - lo, 0)
+        for of_texts, factor in zip(least[:, texts], _MULTIPLIERS):
+            np.minimum(of_texts, np.minimum.reduceat(part * factor, first), out=of_texts)
+    return least.T
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rotate = np.arange(BANDS, dtype=np.uint64)
-    for batch in slices(batches):
+    for batch in slices(batches, most=SKETCH_BYTES):
+        hashes, at = windows(*word_hashes(batch.column("text"), fold_case=True), WINDOW_WORDS)
+        least = mix(_minima(hashes, at))
+        rows = least[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS)
+        keys = np.arange(BANDS, dtype=np.uint64)
+        for r in range(BAND_ROWS):
+            keys = mix(keys + rows[:, :, r])
+        low = (least & np.uint64(15)).astype(np.uint8)
+        sketches = zip(keys.view(np.int64), low[:, ::2] << 4 | low[:, 1::2])
         out: dict[str, list] = {"n": [], "set_id": [], "bands": [], "signature": []}
-        for values in _sets(batch.column("text")):
+        for lo, hi in zip(at[:-1], at[1:]):
+            values = np.unique(hashes[lo:hi])
             out["n"].append(len(values))
             if not len(values):
                 for name in ("set_id", "bands", "signature"):
                     out[name].append(None)
                 continue
-            ident = np.array([values.sum(), mix(values).sum()])
-            least = mix(_minima(values))
-            rows = least[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS)
-            key = rotate
-            for r in range(BAND_ROWS):
-                key = mix(key + rows[:, r])
-            low = (least & np.uint64(15)).astype(np.uint8)
-            out["set_id"].append(ident.tobytes())
-            out["bands"].append(key.view(np.int64))
-            out["signature"].append((low[::2] << 4 | low[1::2]).tobytes())
+            bands, signature = next(sketches)
+            out["set_id"].append(np.array([values.sum(), mix(values).sum()]).tobytes())
+            out["bands"].append(bands)
+            out["signature"].append(signature.tobytes())
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "text_hash", "row_key")), pa.array(out["n"], pa.int64()), pa.array(out["set_id"], pa.binary()), pa.array(out["bands"], pa.list_(pa.int64())), pa.array(out["signature"], pa.binary())],
                                          names=["doc_id", "text_hash", "row_key", "n_shingles", "set_id", "bands", "signature"])
 
