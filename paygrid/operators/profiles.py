Compare extracts: shuffle only rows of groups whose checksums differ

Symptom: compare_subscription_extracts wrote 98 MB of shuffle for 32 MB of input, though the two extracts differ in 100 rows.
Evidence: 3.59 of 3.60 million rows were shuffled with all their columns, to be counted and dropped as equal.
Fix: both tables are first compared by 128-bit checksums of 32,768 groups of rows; only rows of differing groups are shuffled and counted. At most that many group numbers are broadcast, at any table size.
Effect: at 1 GB of input CPU 321 -> 176 s, shuffle 0.99 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.65 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 235 -> 35 MB; at 6 GB of input CPU 1048 -> 589 s, shuffle 5.92 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 3.87 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 805 -> 36 MB; with hot keys, at 1 GB of input CPU 311 -> 437 s, shuffle 0.97 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 236 MB.

@@ -41,14 +41,29 @@ def duplicate_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
+# Groups of rows whose checksums are compared; as many rows at most are broadcast, whatever the size of the tables.
+CHECKED_GROUPS = 1 << 15
+
+
 def differing_rows(full: DataFrame, reduced: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct rows that occur a different number of times in two tables, with both counts (NULLs equal).
 
-    Both tables go through one aggregate, so many copies of a row shrink to one before the shuffle.
+    Most rows of two such tables agree, so both are read twice: first for checksums of groups of rows, dealt by hash,
+    then for the rows of the groups that differ.  Only those are shuffled and counted, many copies of a row as one.
+    Checksums have 128 bits, so a difference that leaves them equal is not to be expected.
     """
     both = full.select(*cols, F.lit(1).alias("_full"), F.lit(0).alias("_reduced")).unionAll(
         reduced.select(*cols, F.lit(0).alias("_full"), F.lit(1).alias("_reduced")))
-    counted = both.groupBy(*cols).agg(F.sum("_full").alias("full_copies"), F.sum("_reduced").alias("excl_copies"))
+    # hashes skip NULLs, so they also take in which columns are NULL
+    values = [*cols, *[F.col(c).isNull() for c in cols]]
+    hashes = [F.xxhash64(*values), F.xxhash64(F.lit(1), *values)]
+    grouped = both.withColumn("_group", F.pmod(hashes[0], F.lit(CHECKED_GROUPS)))
+    # sums of 32-bit halves don't overflow
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = [F.sum((F.col("_full") - F.col("_reduced")) * half).alias(f"_sum_{i}") for i, half in enumerate(halves)]
+    differing = grouped.groupBy("_group").agg(*sums).where(" or ".join(f"_sum_{i} != 0" for i in range(len(sums)))).select("_group")
+    counted = grouped.join(F.broadcast(differing), "_group").groupBy(*cols).agg(
+        F.sum("_full").alias("full_copies"), F.sum("_reduced").alias("excl_copies"))
     return counted.where(F.col("full_copies") != F.col("excl_copies"))
 
 

@@ -35,3 +35,20 @@ def test_top_removal_splits_a_group_of_copies(spark):
     df = spark.createDataFrame(rows, "splus_id string, product_category_end string, impressions bigint, total_revenue bigint")
     out = Counter(tuple(r) for r in pf.without_top_accounts(df, SUBSCRIPTIONS, top=3).collect())
     assert out == Counter([("a", "Print", 1, 50)] * 2 + [("c", "Digital", 3, 10), (None, "Untracked", 5, 7)])
+
+
+def test_differing_rows_are_found_before_rows_are_shuffled(spark):
+    # made-up rows: copies, missing values in different columns, and numbers or texts in swapped places
+    same = [(f"s{i}", "Print", i, 2 * i) for i in range(500)] + [("a", "Print", 1, 1)] * 3 + [(None, None, None, None)] * 2
+    full = same + [("a", None, 5, None), (None, "b", 1, 2), ("c", "Digital", 3, 4), ("d", "d", 0, 0), ("d", "d", 0, 0), (None, None, None, None)]
+    reduced = same + [("a", None, None, 5), ("b", None, 1, 2), ("c", "Digital", 4, 3), ("e", "e", 0, 0), ("e", "e", 0, 0), ("a", "Print", 1, 1)]
+    schema = "splus_id string, product_category_end string, impressions bigint, total_revenue bigint"
+    tables = [spark.createDataFrame(rows, schema) for rows in (full, reduced)]
+    found = pf.differing_rows(*tables, list(SUBSCRIPTIONS.columns))
+    a, b = Counter(full), Counter(reduced)
+    assert Counter(map(tuple, found.collect())) == Counter((*row, a[row], b[row]) for row in a | b if a[row] != b[row])
+    assert pf.differing_rows(tables[0], tables[0], list(SUBSCRIPTIONS.columns)).count() == 0
+    assert pf.differing_rows(tables[0], tables[0].limit(0), list(SUBSCRIPTIONS.columns)).count() == len(a)
+    # rows of equal groups are dropped by a broadcast join below the shuffle on the columns
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("hashpartitioning(splus_id") < plan.index("BroadcastHashJoin")
